@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.segments import CHURNED, Thresholds
-from shoplens.plans import imports, quality, retention, sales
+from shoplens.plans import identity, imports, quality, retention, sales, sketches, stand_in, storage
 from shoplens.sources.csv import export_result
 from shoplens.sources.tables import read_shop, read_table, run_folder
 
@@ -288,3 +288,96 @@ def refreshed_rfm_segments_job(spark: SparkSession, tables_dir: str) -> DataFram
     lines = _store(lines, f"{folder}/order_lines")
     report = retention.rfm_segments(customers, lines, REFRESH_DATE)
     return export_result(report, f"{folder}/segments", retention.segment_order())
+
+
+# Seed of the stand-in data streams; any fixed value gives repeatable draws.
+SEED = 42
+# Namespace of the shop's catalog tables.
+SHOP_NAMESPACE = "shop"
+
+
+def approx_monthly_buyers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_monthly_buyers(read_table(spark, tables_dir, "order_lines"))
+
+
+def approx_product_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_product_reach(read_table(spark, tables_dir, "order_lines"))
+
+
+def approx_top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_products(read_table(spark, tables_dir, "order_lines"), 0.01)
+
+
+def spend_percentiles_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shop = read_shop(spark, tables_dir)
+    segments = retention.rfm_segments(shop.customers, shop.order_lines, REPORT_DATE)
+    return sketches.spend_percentiles_by_segment(segments)
+
+
+def customer_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_identity_groups(
+        read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "customer_imports")
+    )
+
+
+def weighted_sample_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stand_in.weighted_sample_customers(read_table(spark, tables_dir, "order_lines"), 10_000, SEED)
+
+
+def assign_basket_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stand_in.assign_basket_sizes(read_table(spark, tables_dir, "order_lines"), SEED)
+
+
+def assign_signup_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stand_in.assign_signup_dates(read_table(spark, tables_dir, "customers"), REPORT_DATE, SEED)
+
+
+def assign_pareto_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shop = read_shop(spark, tables_dir)
+    return stand_in.assign_pareto_weights(shop.customers, shop.products, SEED)
+
+
+def expand_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stand_in.expand_rows(read_table(spark, tables_dir, "order_lines"))
+
+
+def renumber_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stand_in.renumber_order_lines(read_table(spark, tables_dir, "order_lines"), 1)
+
+
+def snap_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stand_in.snap_prices(read_table(spark, tables_dir, "products"))
+
+
+def price_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stand_in.price_snapshots(read_table(spark, tables_dir, "products"), Decimal("0.97"))
+
+
+def clip_text_to_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clip_text_to_schema(read_table(spark, tables_dir, "customers"))
+
+
+def revenue_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shop = read_shop(spark, tables_dir)
+    return sales.revenue_reconciliation(shop.customers, shop.products, shop.order_lines)
+
+
+def create_shop_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog setup of the shop namespace under the shared folder."""
+    return storage.create_shop_schema(spark, SHOP_NAMESPACE, run_folder(spark, "shop_namespace"))
+
+
+def reload_shop_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guarded reload of the shop namespace from the stored tables."""
+    storage.create_shop_schema(spark, SHOP_NAMESPACE, run_folder(spark, "shop_namespace"))
+    return storage.reload_shop_tables(spark, SHOP_NAMESPACE, _shop_dict(spark, tables_dir))
+
+
+def export_tables_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.export_tables_csv(_shop_dict(spark, tables_dir), run_folder(spark, "export_tables_csv"))
+
+
+def write_lines_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.write_lines_by_month(
+        read_table(spark, tables_dir, "order_lines"), run_folder(spark, "order_lines_by_month")
+    )

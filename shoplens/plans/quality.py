@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import clip_text
 from shoplens.operators.rows import distinct_by_key, distinct_lines, keep_first, with_flag_exists
 from shoplens.schema import MAX_LENGTHS, PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
 
@@ -137,25 +138,24 @@ FROM f WHERE NOT coalesce(hc, false) OR NOT coalesce(hp, false)
 """
 
 
+def over_length(df: DataFrame, table_name: str) -> DataFrame:
+    """Cells of one table longer than their declared length, in code points, as stored."""
+    key = PRIMARY_KEYS[table_name]
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.char_length(c).cast("int").alias("char_length"),
+                 F.lit(n).alias("max_length"))
+        for c, n in MAX_LENGTHS[table_name].items()
+    ])
+    rows = distinct_by_key(df, key).select(F.col(key).alias("row_id"), F.explode(cells).alias("v"))
+    return rows.where(F.col("v.char_length") > F.col("v.max_length")).select(
+        F.lit(table_name).alias("table_name"), "row_id", "v.column_name", "v.char_length",
+        "v.max_length",
+    )
+
+
 def check_lengths(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Text values longer than their declared length, in code points, as stored."""
-    parts = []
-    for name, df in (("customers", customers), ("products", products)):
-        key = PRIMARY_KEYS[name]
-        limits = MAX_LENGTHS[name]
-        cells = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.char_length(c).cast("int").alias("char_length"),
-                     F.lit(n).alias("max_length"))
-            for c, n in limits.items()
-        ])
-        rows = distinct_by_key(df, key).select(F.col(key).alias("row_id"), F.explode(cells).alias("v"))
-        parts.append(
-            rows.where(F.col("v.char_length") > F.col("v.max_length")).select(
-                F.lit(name).alias("table_name"), "row_id", "v.column_name", "v.char_length",
-                "v.max_length",
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    """Text values longer than their declared length, for customers and products."""
+    return over_length(customers, "customers").unionByName(over_length(products, "products"))
 
 
 CHECK_LENGTHS_SQL = " UNION ALL ".join(
@@ -314,3 +314,20 @@ def data_quality_report(customers: DataFrame, products: DataFrame, lines: DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "check_name", F.col("violations").cast("bigint"))
+
+
+def clip_text_to_schema(customers: DataFrame) -> DataFrame:
+    """Customers with text cut to the declared lengths (code points); nothing trimmed."""
+    limits = MAX_LENGTHS["customers"]
+    return distinct_by_key(customers, "customer_id").select(
+        *[clip_text(f.name, limits[f.name]).alias(f.name) if f.name in limits else F.col(f.name)
+          for f in SCHEMAS["customers"].fields]
+    )
+
+
+CLIP_TEXT_TO_SCHEMA_SQL = """
+SELECT DISTINCT customer_id, substring(first_name, 1, 50) AS first_name,
+       substring(last_name, 1, 50) AS last_name, substring(email, 1, 100) AS email,
+       substring(country, 1, 50) AS country, signup_date
+FROM customers
+"""

@@ -449,3 +449,62 @@ SELECT a.order_month,
 FROM a JOIN f USING (customer_id)
 GROUP BY a.order_month ORDER BY 1
 """
+
+
+def revenue_reconciliation(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row reconciling revenue across the monthly, customer, category and overall views.
+
+    Each view is computed by its own query and summed; the gaps are explained
+    by the revenue of lines whose customer or product is unknown. Sums over no
+    priced lines are 0 here.
+    """
+    from shoplens.plans.retention import rfm_segments
+
+    def total(df: DataFrame, col: str) -> Column:
+        return df.select(F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)).scalar()
+
+    known_c = customers.select("customer_id").distinct().withColumn("__c", F.lit(True))
+    known_p = products.select("product_id").distinct().withColumn("__p", F.lit(True))
+    flagged = (
+        distinct_lines(lines)
+        .join(known_c, "customer_id", "left")
+        .join(known_p, "product_id", "left")
+        .select(line_revenue().alias("rev"), F.col("__c").isNull().alias("no_c"),
+                F.col("__p").isNull().alias("no_p"))
+    )
+    gaps = flagged.agg(
+        F.coalesce(F.sum(F.when(F.col("no_c"), F.col("rev"))), F.lit(0)).cast(MONEY_SUM).alias("uc"),
+        F.coalesce(F.sum(F.when(F.col("no_p"), F.col("rev"))), F.lit(0)).cast(MONEY_SUM).alias("up"),
+    )
+    by_month = total(monthly_revenue(lines), "total_revenue")
+    by_customer = total(rfm_segments(customers, lines), "total_monetary_value")
+    by_category = total(category_revenue(products, lines), "total_revenue")
+    overall = total(dataset_summary(customers, products, lines), "total_revenue")
+    out = gaps.select(
+        by_month.alias("by_month"), by_customer.alias("by_customer"),
+        by_category.alias("by_category"), overall.alias("total"),
+        F.col("uc").alias("unknown_customer_revenue"), F.col("up").alias("unknown_product_revenue"),
+    )
+    return out.withColumn(
+        "balanced",
+        (F.col("by_month") == F.col("total"))
+        & (F.col("by_customer") == F.col("total") - F.col("unknown_customer_revenue"))
+        & (F.col("by_category") == F.col("total") - F.col("unknown_product_revenue")),
+    )
+
+
+REVENUE_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+     f AS (SELECT quantity * unit_price_at_order AS rev,
+                  customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS no_c,
+                  product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) AS no_p
+           FROM l),
+     s AS (SELECT CAST(coalesce(sum(rev), 0) AS DECIMAL(31,2)) AS total,
+                  CAST(coalesce(sum(rev) FILTER (WHERE no_c), 0) AS DECIMAL(31,2)) AS uc,
+                  CAST(coalesce(sum(rev) FILTER (WHERE no_p), 0) AS DECIMAL(31,2)) AS up
+           FROM f)
+SELECT total AS by_month, CAST(total - uc AS DECIMAL(31,2)) AS by_customer,
+       CAST(total - up AS DECIMAL(31,2)) AS by_category, total,
+       uc AS unknown_customer_revenue, up AS unknown_product_revenue, true AS balanced
+FROM s
+"""

@@ -37,7 +37,7 @@ def describe_tables(spark: SparkSession, db: str) -> DataFrame:
     """One row per column of the shop tables as the catalog reports it."""
     rows = []
     for table in SHOP_TABLES:
-        for position, col in enumerate(spark.catalog.listColumns(table, db), start=1):
+        for position, col in enumerate(spark.catalog.listColumns(f"`{db}`.`{table}`"), start=1):
             rows.append((table, col.name, col.dataType, position))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, position int"
