@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.segments import CHURNED, Thresholds
-from shoplens.plans import identity, imports, quality, retention, sales, sketches, stand_in, storage
+from shoplens.plans import (
+    identity,
+    imports,
+    incremental,
+    quality,
+    retention,
+    sales,
+    sketches,
+    stand_in,
+    storage,
+)
+from shoplens.streaming import landing
 from shoplens.sources.csv import export_result
 from shoplens.sources.tables import read_shop, read_table, run_folder
 
@@ -381,3 +392,44 @@ def write_lines_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.write_lines_by_month(
         read_table(spark, tables_dir, "order_lines"), run_folder(spark, "order_lines_by_month")
     )
+
+
+def _line_landing(spark: SparkSession, tables_dir: str, purpose: str) -> landing.LandingStream:
+    """The landed order-line rows of ``tables_dir`` as a file stream with its own output folder."""
+    return landing.LandingStream(
+        source=tables_dir, file_filter="line_imports.parquet", output=run_folder(spark, purpose)
+    )
+
+
+def stream_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed lines into the typed line table (checkpointed, restartable)."""
+    stream = _line_landing(spark, tables_dir, "stream_line_ingest")
+    landing.run_landing_stream(spark, stream)
+    return landing.current_lines(spark, stream)
+
+
+def stream_monthly_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stream = _line_landing(spark, tables_dir, "stream_monthly_revenue")
+    landing.run_landing_stream(spark, stream)
+    return landing.stream_monthly_revenue(spark, stream)
+
+
+def stream_customer_recency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stream = _line_landing(spark, tables_dir, "stream_customer_recency")
+    landing.run_landing_stream(spark, stream)
+    return landing.stream_customer_recency(spark, stream)
+
+
+def stream_dedupe_line_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stream = _line_landing(spark, tables_dir, "stream_dedupe_line_imports")
+    landing.run_landing_stream(spark, stream)
+    return landing.line_versions(spark, stream)
+
+
+def incremental_rfm_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer summary kept current by merging one landing day at a time."""
+    return incremental.incremental_rfm_state(
+        read_table(spark, tables_dir, "order_lines"),
+        read_table(spark, tables_dir, "line_imports"),
+        run_folder(spark, "incremental_rfm_state"),
+    )

@@ -67,9 +67,7 @@ def _checked(raw: DataFrame, parsed: dict[str, Column]) -> DataFrame:
         F.array(*[F.when(F.col(f"__p_{c}").isNull(), F.lit(c)) for c in parsed]),
         lambda x: x.isNotNull(),
     )
-    rows = distinct_by_key(raw, ["file_name", "row_no"]).select(
-        *POSITION, *[expr.alias(f"__p_{c}") for c, expr in parsed.items()]
-    )
+    rows = raw.select(*POSITION, *[expr.alias(f"__p_{c}") for c, expr in parsed.items()])
     return rows.withColumn("failed_columns", failed)
 
 
@@ -80,8 +78,8 @@ def _split(checked: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame
     return valid, quarantine
 
 
-def import_line_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse landed order-line rows: (valid typed rows, quarantined rows with failing fields)."""
+def parse_line_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse landed order-line rows as they come (no deduplication): (valid, quarantined)."""
     t = {c: strip_space(F.col(c)) for c in LINE_COLUMNS}
     parsed = {
         "order_item_id": parse_id(t["order_item_id"]),
@@ -95,6 +93,14 @@ def import_line_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(_checked(landed, parsed), LINE_COLUMNS)
 
 
+def import_line_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse landed order-line rows: (valid typed rows, quarantined rows with failing fields).
+
+    Repeated landing rows (same file and row number) give one row.
+    """
+    return parse_line_rows(distinct_by_key(landed, ["file_name", "row_no"]))
+
+
 def import_customer_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse landed customer rows: (valid typed, trimmed rows, quarantined rows)."""
     t = {c: strip_space(F.col(c)) for c in CUSTOMER_COLUMNS}
@@ -104,7 +110,8 @@ def import_customer_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         **{c: parse_text(t[c], limits[c]) for c in ("first_name", "last_name", "email", "country")},
         "signup_date": parse_date(t["signup_date"]),
     }
-    return _split(_checked(landed, parsed), CUSTOMER_COLUMNS)
+    rows = distinct_by_key(landed, ["file_name", "row_no"])
+    return _split(_checked(rows, parsed), CUSTOMER_COLUMNS)
 
 
 def latest_versions(valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -147,3 +154,83 @@ def upsert_customers(customers: DataFrame, landed: DataFrame) -> tuple[DataFrame
     """(merged customers, quarantined landed rows); unchanged customers stay as stored."""
     valid, quarantine = import_customer_files(landed)
     return merge_latest(customers, valid, "customer_id", CUSTOMER_COLUMNS), quarantine
+
+
+def _trimmed_sql(col: str) -> str:
+    return rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
+
+
+def _valid_lines_sql(source: str = "line_imports") -> str:
+    """DuckDB statement of the valid landed line rows (one per landing row)."""
+    t = {c: _trimmed_sql(c) for c in LINE_COLUMNS}
+    return f"""
+SELECT file_name, row_no, received_at,
+  CASE WHEN regexp_full_match({t['order_item_id']}, '[0-9]+') THEN TRY_CAST({t['order_item_id']} AS BIGINT) END AS order_item_id,
+  CASE WHEN regexp_full_match({t['order_id']}, '[0-9]+') THEN TRY_CAST({t['order_id']} AS BIGINT) END AS order_id,
+  CASE WHEN regexp_full_match({t['customer_id']}, '[0-9]+') THEN TRY_CAST({t['customer_id']} AS BIGINT) END AS customer_id,
+  CASE WHEN regexp_full_match({t['product_id']}, '[0-9]+') THEN TRY_CAST({t['product_id']} AS BIGINT) END AS product_id,
+  CASE WHEN regexp_full_match({t['quantity']}, '-?[0-9]+') THEN TRY_CAST({t['quantity']} AS INTEGER) END AS quantity,
+  CASE WHEN regexp_full_match({t['unit_price_at_order']}, '-?[0-9]{{1,8}}([.][0-9]{{1,2}})?')
+       THEN TRY_CAST({t['unit_price_at_order']} AS DECIMAL(10,2)) END AS unit_price_at_order,
+  CASE WHEN regexp_full_match({t['order_date']}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST({t['order_date']} AS DATE) END AS order_date
+FROM (SELECT DISTINCT * FROM {source})
+"""
+
+
+IMPORT_LINE_FILES_SQL = f"""
+SELECT * FROM ({_valid_lines_sql()})
+WHERE order_item_id IS NOT NULL AND order_id IS NOT NULL AND customer_id IS NOT NULL
+  AND product_id IS NOT NULL AND quantity IS NOT NULL AND unit_price_at_order IS NOT NULL
+  AND order_date IS NOT NULL
+"""
+
+
+def _text_ok_sql(col: str, n: int) -> str:
+    t = _trimmed_sql(col)
+    return (f"CASE WHEN {t} <> '' AND upper({t}) <> 'NULL' AND length({t}) <= {n} "
+            f"THEN {t} END AS {col}")
+
+
+IMPORT_CUSTOMER_FILES_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, row_no, received_at,
+    CASE WHEN regexp_full_match({_trimmed_sql('customer_id')}, '[0-9]+')
+         THEN TRY_CAST({_trimmed_sql('customer_id')} AS BIGINT) END AS customer_id,
+    {_text_ok_sql('first_name', 50)}, {_text_ok_sql('last_name', 50)},
+    {_text_ok_sql('email', 100)}, {_text_ok_sql('country', 50)},
+    CASE WHEN regexp_full_match({_trimmed_sql('signup_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST({_trimmed_sql('signup_date')} AS DATE) END AS signup_date
+  FROM (SELECT DISTINCT * FROM customer_imports))
+WHERE customer_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+  AND email IS NOT NULL AND country IS NOT NULL AND signup_date IS NOT NULL
+"""
+
+LATEST_LANDED_LINES_SQL = f"""
+SELECT order_item_id, order_id, customer_id, product_id, quantity, unit_price_at_order,
+       order_date, received_at
+FROM ({IMPORT_LINE_FILES_SQL})
+QUALIFY row_number() OVER (PARTITION BY order_item_id
+                           ORDER BY received_at DESC, file_name DESC, row_no DESC) = 1
+"""
+
+UPSERT_ORDER_LINES_SQL = f"""
+WITH landed AS ({LATEST_LANDED_LINES_SQL})
+SELECT order_item_id, order_id, customer_id, product_id, quantity, unit_price_at_order, order_date
+FROM landed
+UNION ALL
+SELECT * FROM (SELECT DISTINCT * FROM order_lines)
+WHERE order_item_id NOT IN (SELECT order_item_id FROM landed)
+"""
+
+UPSERT_CUSTOMERS_SQL = f"""
+WITH landed AS (
+  SELECT customer_id, first_name, last_name, email, country, signup_date
+  FROM ({IMPORT_CUSTOMER_FILES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY customer_id
+                             ORDER BY received_at DESC, file_name DESC, row_no DESC) = 1)
+SELECT * FROM landed
+UNION ALL
+SELECT * FROM (SELECT DISTINCT * FROM customers)
+WHERE customer_id NOT IN (SELECT customer_id FROM landed)
+"""

@@ -36,6 +36,7 @@ from shoplens.functions.segments import (
     thresholds_from_struct,
 )
 from shoplens.operators.rows import distinct_by_key, distinct_lines
+from shoplens.plans.imports import UPSERT_CUSTOMERS_SQL, UPSERT_ORDER_LINES_SQL
 
 MONEY_SUM = "decimal(31,2)"
 
@@ -472,3 +473,67 @@ def campaign_members(
         "campaign_id", "customer_id", "customer_segment", "recency_days", "order_frequency",
         "total_monetary_value",
     )
+
+
+def _thresholds_sql(default: Thresholds = STANDARD) -> dict[str, str]:
+    return {
+        "vip_orders": f"coalesce(th.vip_orders, {default.vip_orders})",
+        "vip_spend": f"coalesce(th.vip_spend, {default.vip_spend})",
+        "loyal_orders": f"coalesce(th.loyal_orders, {default.loyal_orders})",
+        "active_days": f"coalesce(th.active_days, {default.active_days})",
+        "churn_days": f"coalesce(th.churn_days, {default.churn_days})",
+    }
+
+
+_T = _thresholds_sql()
+
+CAMPAIGN_MEMBERS_SQL = f"""
+WITH camp AS (SELECT DISTINCT ON (campaign_id) campaign_id, as_of,
+                     list_distinct(target_segments) AS targets, thresholds AS th FROM campaigns),
+     l AS (SELECT DISTINCT * FROM order_lines),
+     c AS (SELECT DISTINCT customer_id FROM customers),
+     m AS (SELECT camp.campaign_id, camp.targets, camp.th, l.customer_id,
+                  CAST(date_diff('day', max(l.order_date), camp.as_of) AS INTEGER) AS recency_days,
+                  count(DISTINCT l.order_id) AS order_frequency,
+                  CAST(sum(l.quantity * l.unit_price_at_order) AS DECIMAL(31,2)) AS total_monetary_value
+           FROM camp JOIN l ON l.order_date <= camp.as_of JOIN c ON c.customer_id = l.customer_id
+           GROUP BY camp.campaign_id, camp.as_of, camp.targets, camp.th, l.customer_id),
+     s AS (SELECT *, CASE
+             WHEN order_frequency >= {_T['vip_orders']} AND total_monetary_value >= {_T['vip_spend']} THEN 'VIP'
+             WHEN order_frequency >= {_T['loyal_orders']} AND recency_days <= {_T['active_days']} THEN 'Loyal'
+             WHEN recency_days > {_T['churn_days']} THEN 'Churned'
+             WHEN recency_days > {_T['active_days']} THEN 'At Risk'
+             ELSE 'New / Low Engagement' END AS customer_segment
+           FROM m)
+SELECT campaign_id, customer_id, customer_segment, recency_days, order_frequency, total_monetary_value
+FROM s WHERE list_contains(targets, customer_segment)
+"""
+
+MONTHLY_SEGMENT_SNAPSHOTS_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+     c AS (SELECT DISTINCT customer_id FROM customers),
+     d AS (SELECT last_day(m) AS as_of FROM (
+             SELECT unnest(generate_series(date_trunc('month', min(order_date)),
+                                           date_trunc('month', max(order_date)),
+                                           INTERVAL 1 MONTH)) AS m FROM l)),
+     m AS (SELECT d.as_of, l.customer_id,
+                  CAST(date_diff('day', max(l.order_date), d.as_of) AS INTEGER) AS recency_days,
+                  count(DISTINCT l.order_id) AS order_frequency,
+                  CAST(sum(l.quantity * l.unit_price_at_order) AS DECIMAL(31,2)) AS total_monetary_value
+           FROM d JOIN l ON l.order_date <= d.as_of JOIN c ON c.customer_id = l.customer_id
+           GROUP BY d.as_of, l.customer_id)
+SELECT strftime(as_of, '%Y-%m') AS snapshot_month, {_segment_case_sql(STANDARD)} AS customer_segment,
+       count(*) AS customers, CAST(sum(total_monetary_value) AS DECIMAL(31,2)) AS total_monetary_value
+FROM m GROUP BY 1, 2
+"""
+
+
+def _refreshed_segments_sql() -> str:
+    body = rfm_segments_sql("2025-09-03").replace("FROM order_lines", "FROM merged_lines").replace(
+        "FROM customers", "FROM merged_customers"
+    )
+    return (f"WITH merged_lines AS ({UPSERT_ORDER_LINES_SQL}), "
+            f"merged_customers AS ({UPSERT_CUSTOMERS_SQL}) SELECT * FROM ({body})")
+
+
+REFRESHED_RFM_SEGMENTS_SQL = _refreshed_segments_sql()

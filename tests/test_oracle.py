@@ -4,7 +4,8 @@ import pytest
 
 from oracle import assert_same, duck
 from shoplens import jobs
-from shoplens.plans import quality, retention, sales
+from shoplens.plans import imports, incremental, quality, retention, sales, stand_in
+from shoplens.streaming import landing
 
 CASES = {
     "monthly_revenue": (jobs.monthly_revenue_job, sales.MONTHLY_REVENUE_SQL),
@@ -40,8 +41,27 @@ CASES = {
     "filter_valid_references": (jobs.filter_valid_references_job, quality.FILTER_VALID_REFERENCES_SQL),
     "dedupe_products": (jobs.dedupe_products_job, quality.DEDUPE_PRODUCTS_SQL),
     "dedupe_basket_lines": (jobs.dedupe_basket_lines_job, quality.DEDUPE_BASKET_LINES_SQL),
+    "expand_rows": (jobs.expand_rows_job, stand_in.EXPAND_ROWS_SQL),
+    "renumber_order_lines": (jobs.renumber_order_lines_job, stand_in.RENUMBER_ORDER_LINES_SQL),
+    "snap_prices": (jobs.snap_prices_job, stand_in.SNAP_PRICES_SQL),
+    "price_snapshot": (jobs.price_snapshot_job, stand_in.PRICE_SNAPSHOT_SQL),
+    "clip_text_to_schema": (jobs.clip_text_to_schema_job, quality.CLIP_TEXT_TO_SCHEMA_SQL),
+    "revenue_reconciliation": (jobs.revenue_reconciliation_job, sales.REVENUE_RECONCILIATION_SQL),
+    "import_line_files": (jobs.import_line_files_job, imports.IMPORT_LINE_FILES_SQL),
+    "import_customer_files": (jobs.import_customer_files_job, imports.IMPORT_CUSTOMER_FILES_SQL),
+    "upsert_order_lines": (jobs.upsert_order_lines_job, imports.UPSERT_ORDER_LINES_SQL),
+    "upsert_customers": (jobs.upsert_customers_job, imports.UPSERT_CUSTOMERS_SQL),
+    "refreshed_rfm_segments": (jobs.refreshed_rfm_segments_job, retention.REFRESHED_RFM_SEGMENTS_SQL),
+    "campaign_members": (jobs.campaign_members_job, retention.CAMPAIGN_MEMBERS_SQL),
+    "monthly_segment_snapshots": (jobs.monthly_segment_snapshots_job, retention.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
+    "stream_line_ingest": (jobs.stream_line_ingest_job, landing.STREAM_LINE_INGEST_SQL),
+    "stream_monthly_revenue": (jobs.stream_monthly_revenue_job, landing.STREAM_MONTHLY_REVENUE_SQL),
+    "stream_customer_recency": (jobs.stream_customer_recency_job, landing.STREAM_CUSTOMER_RECENCY_SQL),
+    "stream_dedupe_line_imports": (jobs.stream_dedupe_line_imports_job, landing.STREAM_DEDUPE_LINE_IMPORTS_SQL),
 }
 
+SLOW = {"incremental_rfm_state": (jobs.incremental_rfm_state_job, incremental.INCREMENTAL_RFM_STATE_SQL)}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -52,3 +72,12 @@ def test_matches_duckdb(spark, data_root, name, folder):
     job, sql = CASES[name]
     con = duck(tables)
     assert_same(job(spark, str(tables)), con, sql)
+
+
+@pytest.mark.parametrize("name", sorted(SLOW))
+def test_slow_matches_duckdb(spark, data_root, name):
+    tables = data_root / "odd"
+    if not tables.exists():
+        pytest.skip("no odd tables")
+    job, sql = SLOW[name]
+    assert_same(job(spark, str(tables)), duck(tables), sql)
