@@ -65,7 +65,7 @@ def reload_shop_tables(spark: SparkSession, namespace: str, tables: dict[str, Da
     if clean:
         for name in SHOP_TABLES:
             target = f"`{namespace}`.`{name}`"
-            if not spark.catalog.tableExists(name, namespace):
+            if not spark.catalog.tableExists(f"`{namespace}`.`{name}`"):
                 recreate_tables(spark, namespace)
             replace_table_contents(distinct[name], target)
     return spark.createDataFrame(
