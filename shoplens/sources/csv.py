@@ -20,9 +20,14 @@ _COMMON = {
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "nullValue": "",
 }
 
+# On read, Spark turns a field equal to nullValue into null, and it sees both
+# an unquoted empty field and a quoted "" as empty text. A nullValue that
+# never occurs in text (NUL) leaves the empty unquoted field as the only null,
+# so "" reads back as the empty string.
+_READ_NULL = "\u0000"
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST"
@@ -39,6 +44,7 @@ def read_csv(
         .option("enforceSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", _READ_NULL)
         .option("emptyValue", "")
         .option("mode", mode)
         .csv(path)
@@ -58,6 +64,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
     )
