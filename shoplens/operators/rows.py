@@ -66,16 +66,45 @@ def missing_references(
     return child.join(parent.select(*on), on=on, how="left_anti")
 
 
-def with_flag_exists(
+# Most rows a key table may hold to be broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    ``df`` is checkpointed first (computed once, lineage cut), then counted;
+    above the bound Spark plans an ordinary shuffle join, with adaptive skew
+    handling.
+    """
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def missing_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """Distinct ``child_key`` values absent from ``parent_key`` (null keys count as absent).
+
+    Both sides shrink to their distinct keys (combined map-side) before the
+    anti join, so a hot key in ``child`` moves one row, not all of its rows.
+    """
+    used = child.select(F.col(child_key).alias("__k")).distinct()
+    known = parent.select(F.col(parent_key).alias("__k")).distinct()
+    return used.join(known, "__k", "left_anti")
+
+
+def with_missing_flag(
     child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, flag: str
 ) -> DataFrame:
-    """Add a boolean ``flag``: does ``child_key`` occur among ``parent_key`` values.
+    """Add a boolean ``flag``: is ``child_key`` absent from ``parent``'s ``parent_key`` values.
 
-    A left join on the parent's distinct keys: one output row per child row.
+    The child rows meet only the (small, size-checked) set of missing keys,
+    so the fact table is never shuffled on its skewed reference key.
     """
-    keys = parent.select(F.col(parent_key).alias("__pk")).distinct().withColumn("__hit", F.lit(True))
-    joined = child.join(keys, child[child_key] == keys["__pk"], "left")
-    return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__pk", "__hit")
+    missing = checked_broadcast(
+        missing_keys(child, parent, child_key, parent_key).withColumn("__hit", F.lit(True))
+    )
+    joined = child.join(missing, child[child_key].eqNullSafe(missing["__k"]), "left")
+    return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__k", "__hit")
 
 
 def sum_or_zero(c: Column) -> Column:

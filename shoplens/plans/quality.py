@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import clip_text
-from shoplens.operators.rows import distinct_by_key, distinct_lines, keep_first, with_flag_exists
+from shoplens.operators.rows import distinct_by_key, distinct_lines, keep_first, with_missing_flag
 from shoplens.schema import MAX_LENGTHS, PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
 
 ShopTables = dict[str, DataFrame]
@@ -113,12 +113,12 @@ def check_unique_email(customers: DataFrame) -> DataFrame:
 
 def check_foreign_keys(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct lines whose customer or product is missing: 'customer', 'product' or 'both'."""
-    flagged = with_flag_exists(distinct_lines(lines), customers, "customer_id", "customer_id", "__c")
-    flagged = with_flag_exists(flagged, products, "product_id", "product_id", "__p")
+    flagged = with_missing_flag(distinct_lines(lines), customers, "customer_id", "customer_id", "__c")
+    flagged = with_missing_flag(flagged, products, "product_id", "product_id", "__p")
     missing = (
-        F.when(~F.col("__c") & ~F.col("__p"), F.lit("both"))
-        .when(~F.col("__c"), F.lit("customer"))
-        .when(~F.col("__p"), F.lit("product"))
+        F.when(F.col("__c") & F.col("__p"), F.lit("both"))
+        .when(F.col("__c"), F.lit("customer"))
+        .when(F.col("__p"), F.lit("product"))
     )
     return flagged.select("order_item_id", "customer_id", "product_id", missing.alias("missing")).where(
         F.col("missing").isNotNull()
@@ -213,9 +213,14 @@ FROM f JOIN c USING (customer_id) WHERE f.first_order_date < c.signup_date
 
 
 def filter_valid_references(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct lines whose customer and product both exist (semi joins; no line repeats)."""
-    kept = distinct_lines(lines).join(customers.select("customer_id"), "customer_id", "left_semi")
-    return kept.join(products.select("product_id"), "product_id", "left_semi").select(
+    """Distinct lines whose customer and product both exist; no line repeats.
+
+    Lines meet only the small sets of missing keys (anti joins), not the
+    dimension tables, so the skewed reference keys are never shuffled.
+    """
+    flagged = with_missing_flag(distinct_lines(lines), customers, "customer_id", "customer_id", "__c")
+    flagged = with_missing_flag(flagged, products, "product_id", "product_id", "__p")
+    return flagged.where(~F.col("__c") & ~F.col("__p")).select(
         *[f.name for f in SCHEMAS["order_lines"].fields]
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import format_money, line_revenue, month_label
-from shoplens.operators.rows import distinct_by_key, distinct_lines
+from shoplens.operators.rows import distinct_by_key, distinct_lines, with_missing_flag
 from shoplens.plans.retention import rfm_segments
 
 MONEY_SUM = "decimal(31,2)"
@@ -462,14 +462,9 @@ def revenue_reconciliation(customers: DataFrame, products: DataFrame, lines: Dat
     def total(df: DataFrame, col: str) -> Column:
         return df.select(F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)).scalar()
 
-    known_c = customers.select("customer_id").distinct().withColumn("__c", F.lit(True))
-    known_p = products.select("product_id").distinct().withColumn("__p", F.lit(True))
-    flagged = (
-        distinct_lines(lines)
-        .join(known_c, "customer_id", "left")
-        .join(known_p, "product_id", "left")
-        .select(line_revenue().alias("rev"), F.col("__c").isNull().alias("no_c"),
-                F.col("__p").isNull().alias("no_p"))
+    flagged = with_missing_flag(distinct_lines(lines), customers, "customer_id", "customer_id", "no_c")
+    flagged = with_missing_flag(flagged, products, "product_id", "product_id", "no_p").select(
+        line_revenue().alias("rev"), "no_c", "no_p"
     )
     gaps = flagged.agg(
         F.coalesce(F.sum(F.when(F.col("no_c"), F.col("rev"))), F.lit(0)).cast(MONEY_SUM).alias("uc"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_label
-from shoplens.operators.rows import distinct_lines, missing_references
+from shoplens.operators.rows import distinct_lines, with_missing_flag
 from shoplens.plans.quality import over_length
 from shoplens.schema import PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
 from shoplens.sources.catalog import (
@@ -37,8 +37,9 @@ def _violating_rows(name: str, distinct: DataFrame, tables: dict[str, DataFrame]
     conflicted = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(key)
     bad = [distinct.where(any_null), distinct.join(conflicted, key, "left_semi")]
     if name == "order_lines":
-        bad.append(missing_references(distinct, tables["customers"], "customer_id"))
-        bad.append(missing_references(distinct, tables["products"], "product_id"))
+        flagged = with_missing_flag(distinct, tables["customers"], "customer_id", "customer_id", "__c")
+        flagged = with_missing_flag(flagged, tables["products"], "product_id", "product_id", "__p")
+        bad.append(flagged.where(F.col("__c") | F.col("__p")).drop("__c", "__p"))
     else:
         long_ids = over_length(distinct, name).select(F.col("row_id").alias(key))
         bad.append(distinct.join(long_ids, key, "left_semi"))

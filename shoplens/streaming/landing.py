@@ -80,11 +80,15 @@ def _versions_in_batch(valid: DataFrame) -> DataFrame:
 
 def _handle_batch(stream: LandingStream):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, quarantine = parse_line_rows(batch)
         part = f"batch={batch_id}"
+        # parse once: the three outputs read the stored parse of this batch
+        parsed_path = f"{stream.output}/parsed/{part}"
+        valid, quarantine = parse_line_rows(batch)
         quarantine.write.mode("overwrite").parquet(f"{stream.output}/quarantine/{part}")
-        _latest_in_batch(valid).write.mode("overwrite").parquet(f"{stream.output}/lines/{part}")
-        _versions_in_batch(valid).write.mode("overwrite").parquet(f"{stream.output}/versions/{part}")
+        valid.write.mode("overwrite").parquet(parsed_path)
+        parsed = batch.sparkSession.read.parquet(parsed_path)
+        _latest_in_batch(parsed).write.mode("overwrite").parquet(f"{stream.output}/lines/{part}")
+        _versions_in_batch(parsed).write.mode("overwrite").parquet(f"{stream.output}/versions/{part}")
 
     return handle
 
