@@ -35,7 +35,7 @@ from shoplens.functions.segments import (
     segment_label,
     thresholds_from_struct,
 )
-from shoplens.operators.rows import distinct_by_key, distinct_lines
+from shoplens.operators.rows import checked_broadcast, distinct_by_key, distinct_lines
 from shoplens.plans.imports import UPSERT_CUSTOMERS_SQL, UPSERT_ORDER_LINES_SQL
 
 MONEY_SUM = "decimal(31,2)"
@@ -245,7 +245,8 @@ ORDER BY total_monetary_value DESC NULLS LAST, customer_id
 def inactive_customers(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Customers with no order line at all, for onboarding outreach."""
     people = distinct_by_key(customers, "customer_id")
-    return people.join(lines.select("customer_id"), "customer_id", "left_anti").select(
+    buyers = lines.select("customer_id").distinct()
+    return people.join(buyers, "customer_id", "left_anti").select(
         "customer_id", full_name().alias("customer_name"), "email", "signup_date"
     )
 
@@ -351,7 +352,8 @@ def rfm_at_snapshots(
     with_first = per_order_day.withColumn(
         "first_day", F.min("order_date").over(Window.partitionBy("customer_id", "order_id"))
     )
-    days = _date_to_snapshot(valid.select("order_date").distinct(), index)
+    # one row per calendar day: bounded by the calendar span, checked before broadcasting
+    days = checked_broadcast(_date_to_snapshot(valid.select("order_date").distinct(), index))
     tagged = with_first.join(days, "order_date")
     activity = tagged.groupBy("customer_id", "snap").agg(
         F.count_if(F.col("order_date") == F.col("first_day")).alias("new_orders"),

@@ -15,8 +15,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import format_money, line_revenue, month_label
-from shoplens.operators.rows import distinct_by_key, distinct_lines, with_missing_flag
+from shoplens.functions.columns import div_half_up, format_money, line_revenue, month_label
+from shoplens.operators.rows import checked_broadcast, distinct_by_key, distinct_lines, with_missing_flag
 from shoplens.plans.retention import rfm_segments
 
 MONEY_SUM = "decimal(31,2)"
@@ -143,9 +143,17 @@ ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST
 """
 
 
+def _catalog(products: DataFrame, *columns: str) -> DataFrame:
+    """One row per product with ``columns``, broadcast when its size allows.
+
+    Lines meet the catalog at line grain here; a broadcast catalog keeps the
+    skewed product_id from ever being a shuffle key of the fact table.
+    """
+    return checked_broadcast(distinct_by_key(products, "product_id").select("product_id", *columns))
+
+
 def _lines_with_category(products: DataFrame, lines: DataFrame) -> DataFrame:
-    catalog = distinct_by_key(products, "product_id").select("product_id", "category")
-    return distinct_lines(lines).join(catalog, "product_id")
+    return distinct_lines(lines).join(_catalog(products, "category"), "product_id")
 
 
 def monthly_category_revenue(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -212,7 +220,7 @@ def monthly_average_order_value(lines: DataFrame) -> DataFrame:
     monthly = monthly_revenue(lines)
     return monthly.withColumn(
         "avg_order_value",
-        F.round(F.col("total_revenue") / F.col("total_orders"), 2).cast(MONEY_SUM),
+        div_half_up(F.col("total_revenue"), F.col("total_orders"), 2, MONEY_SUM),
     )
 
 
@@ -255,11 +263,7 @@ FROM s GROUP BY line_count ORDER BY line_count
 
 def order_price_vs_catalog(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product, paid price over current catalog price: min, max, mean and out-of-band counts."""
-    catalog = (
-        distinct_by_key(products, "product_id")
-        .where(F.col("unit_price") != 0)
-        .select("product_id", "unit_price")
-    )
+    catalog = _catalog(products.where(F.col("unit_price") != 0), "unit_price")
     priced = distinct_lines(lines).where(F.col("unit_price_at_order").isNotNull())
     ratio = (F.col("unit_price_at_order") / F.col("unit_price")).cast("double")
     return (
@@ -295,7 +299,7 @@ GROUP BY product_id
 
 def enrich_lines_with_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line of a known product with name, category, catalog price and line revenue."""
-    catalog = distinct_by_key(products, "product_id")
+    catalog = _catalog(products, "product_name", "category", "unit_price")
     return distinct_lines(lines).join(catalog, "product_id").select(
         "order_item_id", "order_id", "customer_id", "product_id", "quantity",
         "unit_price_at_order", "order_date", "product_name", "category", "unit_price",
