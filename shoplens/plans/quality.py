@@ -336,3 +336,47 @@ SELECT DISTINCT customer_id, substring(first_name, 1, 50) AS first_name,
        substring(country, 1, 50) AS country, signup_date
 FROM customers
 """
+
+
+CHECK_UNIQUE_EMAIL_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, email FROM customers WHERE email IS NOT NULL)
+SELECT min(email) AS email, count(DISTINCT customer_id) AS customer_count,
+       list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM c GROUP BY strip_accents(lower(email))
+HAVING count(DISTINCT customer_id) >= 2
+"""
+
+
+def any_null_sql(table: str) -> str:
+    """DuckDB condition: a row of ``table`` has a null in some declared column."""
+    return " OR ".join(f"{f.name} IS NULL" for f in SCHEMAS[table].fields)
+
+
+def _report_sql() -> str:
+    parts = []
+    for t, k in PRIMARY_KEYS.items():
+        parts.append(f"SELECT '{t}', 'null_rows', count(*) FROM {t} WHERE {any_null_sql(t)}")
+        parts.append(f"SELECT '{t}', 'repeated_rows', (SELECT count(*) FROM {t}) - "
+                     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))")
+        parts.append(f"SELECT '{t}', 'conflicting_keys', count(*) FROM (SELECT {k} FROM "
+                     f"(SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) > 1)")
+    parts.append(f"SELECT 'customers', 'repeated_emails', coalesce(sum(customer_count), 0) "
+                 f"FROM ({CHECK_UNIQUE_EMAIL_SQL})")
+    for t, limits in MAX_LENGTHS.items():
+        cond = " OR ".join(f"length({c}) > {n}" for c, n in limits.items())
+        parts.append(f"SELECT '{t}', 'over_length', count(DISTINCT {PRIMARY_KEYS[t]}) FROM {t} WHERE {cond}")
+    parts.append(f"SELECT 'customers', 'signup_after_first_order', count(*) FROM ({CHECK_SIGNUP_BEFORE_ORDER_SQL})")
+    parts.append(f"SELECT 'products', 'repeated_names', (SELECT count(*) FROM (SELECT DISTINCT * FROM products)) - "
+                 f"(SELECT count(*) FROM ({DEDUPE_PRODUCTS_SQL}))")
+    parts.append(f"SELECT 'order_lines', 'missing_customer', count(*) FROM ({CHECK_FOREIGN_KEYS_SQL}) "
+                 f"WHERE missing IN ('customer', 'both')")
+    parts.append(f"SELECT 'order_lines', 'missing_product', count(*) FROM ({CHECK_FOREIGN_KEYS_SQL}) "
+                 f"WHERE missing IN ('product', 'both')")
+    parts.append(f"SELECT 'order_lines', 'inconsistent_orders', count(*) FROM ({CHECK_ORDER_CONSISTENCY_SQL})")
+    parts.append("SELECT 'order_lines', 'negative_quantity', count(*) FROM "
+                 "(SELECT DISTINCT * FROM order_lines) WHERE quantity < 0")
+    body = " UNION ALL ".join(f"({p})" for p in parts)
+    return f"SELECT col0 AS table_name, col1 AS check_name, CAST(col2 AS BIGINT) AS violations FROM ({body}) AS r(col0, col1, col2)"
+
+
+DATA_QUALITY_REPORT_SQL = _report_sql()

@@ -506,3 +506,15 @@ SELECT total AS by_month, CAST(total - uc AS DECIMAL(31,2)) AS by_customer,
        uc AS unknown_customer_revenue, up AS unknown_product_revenue, true AS balanced
 FROM s
 """
+
+
+FORMAT_REVENUE_SQL = """
+WITH m AS (SELECT strftime(order_date, '%Y-%m') AS order_month,
+                  CAST(sum(quantity * unit_price_at_order) AS DECIMAL(31,2)) AS r
+           FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1)
+SELECT order_month,
+       CASE WHEN r < 0 THEN '-$' || format('{:,.2f}', -r) ELSE '$' || format('{:,.2f}', r) END
+         AS money_text,
+       CAST(r AS VARCHAR) AS plain_text
+FROM m
+"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_label
 from shoplens.operators.rows import distinct_lines, with_missing_flag
-from shoplens.plans.quality import over_length
-from shoplens.schema import PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
+from shoplens.plans.quality import any_null_sql, over_length
+from shoplens.schema import MAX_LENGTHS, PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
 from shoplens.sources.catalog import (
     create_namespace,
     describe_tables,
@@ -102,3 +102,45 @@ def write_lines_by_month(lines: DataFrame, path: str) -> DataFrame:
     )
     back = lines.sparkSession.read.parquet(path)
     return back.groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+CREATE_SHOP_SCHEMA_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', '{f.name}', '{f.dataType.simpleString()}', {i})"
+    for t in SHOP_TABLES
+    for i, f in enumerate(SCHEMAS[t].fields, start=1)
+) + ") AS c(table_name, column_name, data_type, position)"
+
+EXPORT_TABLES_CSV_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM (SELECT DISTINCT * FROM {t})"
+    for t in SHOP_TABLES
+)
+
+WRITE_LINES_BY_MONTH_SQL = """
+SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS rows
+FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1
+"""
+
+
+def _reload_sql() -> str:
+    def bad(t: str) -> str:
+        k = PRIMARY_KEYS[t]
+        conds = [any_null_sql(t),
+                 f"{k} IN (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) > 1)"]
+        if t == "order_lines":
+            conds.append("customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)")
+            conds.append("product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)")
+        else:
+            conds += [f"coalesce(length({c}) > {n}, false)" for c, n in MAX_LENGTHS[t].items()]
+        return " OR ".join(f"coalesce({c}, true)" if "IN (" in c else f"({c})" for c in conds)
+
+    counts = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, {i} AS o, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE {bad(t)}) AS violations"
+        for i, t in enumerate(SHOP_TABLES)
+    )
+    return (f"WITH c AS ({counts}) SELECT table_name, CAST(rows AS BIGINT) AS rows, "
+            f"CAST(violations AS BIGINT) AS violations, "
+            f"(SELECT sum(violations) FROM c) = 0 AS written FROM c")
+
+
+RELOAD_SHOP_TABLES_SQL = _reload_sql()

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same, duck
 from shoplens import jobs
-from shoplens.plans import imports, incremental, quality, retention, sales, stand_in
+from shoplens.plans import imports, incremental, quality, retention, sales, stand_in, storage
 from shoplens.streaming import landing
 
 CASES = {
@@ -58,6 +58,13 @@ CASES = {
     "stream_monthly_revenue": (jobs.stream_monthly_revenue_job, landing.STREAM_MONTHLY_REVENUE_SQL),
     "stream_customer_recency": (jobs.stream_customer_recency_job, landing.STREAM_CUSTOMER_RECENCY_SQL),
     "stream_dedupe_line_imports": (jobs.stream_dedupe_line_imports_job, landing.STREAM_DEDUPE_LINE_IMPORTS_SQL),
+    "format_revenue": (jobs.format_revenue_job, sales.FORMAT_REVENUE_SQL),
+    "check_unique_email": (jobs.check_unique_email_job, quality.CHECK_UNIQUE_EMAIL_SQL),
+    "data_quality_report": (jobs.data_quality_report_job, quality.DATA_QUALITY_REPORT_SQL),
+    "create_shop_schema": (jobs.create_shop_schema_job, storage.CREATE_SHOP_SCHEMA_SQL),
+    "export_tables_csv": (jobs.export_tables_csv_job, storage.EXPORT_TABLES_CSV_SQL),
+    "write_lines_by_month": (jobs.write_lines_by_month_job, storage.WRITE_LINES_BY_MONTH_SQL),
+    "reload_shop_tables": (jobs.reload_shop_tables_job, storage.RELOAD_SHOP_TABLES_SQL),
 }
 
 SLOW = {"incremental_rfm_state": (jobs.incremental_rfm_state_job, incremental.INCREMENTAL_RFM_STATE_SQL)}
