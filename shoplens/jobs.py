@@ -188,8 +188,8 @@ def _shop_dict(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder`` (replacing it) and return the stored table."""
-    df.write.mode("overwrite").parquet(folder)
+    """Write ``df`` as Parquet to the new ``folder`` and return the stored table."""
+    df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

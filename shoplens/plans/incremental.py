@@ -11,9 +11,10 @@ start from the stored order lines, step i the i-th landing day):
 * ``summary``: the recomputed summary of every customer a day touched (a
   customer left without lines gets a tombstone).
 
-A day reads only the earlier steps, so re-applying day i rewrites exactly the
-files it wrote the first time: the state does not change. The current
-summary is the latest step's row per customer.
+Every write is a new committed attempt of its step (nothing is overwritten).
+A day reads only the earlier steps, so re-applying day i writes an attempt
+identical to its first one: the state does not change. The current summary
+is the latest step's row per customer.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import line_revenue
 from shoplens.operators.rows import distinct_lines
 from shoplens.plans.imports import LINE_COLUMNS, UPSERT_ORDER_LINES_SQL, import_line_files
+from shoplens.sources.versions import new_attempt, read_committed, write_attempt
 
 MONEY_SUM = "decimal(31,2)"
 _GRAIN = ["customer_id", "order_id", "order_date"]
@@ -59,10 +61,10 @@ class SummaryState:
         self.folder = folder
 
     def _write(self, df: DataFrame, log: str, step: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/{log}/step={step}")
+        write_attempt(df, f"{self.folder}/{log}", "step", step)
 
     def _read(self, log: str, before: int | None = None) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.folder}/{log}")
+        df = read_committed(self.spark, f"{self.folder}/{log}", "step")
         return df if before is None else df.where(F.col("step") < before)
 
     def start(self, lines: DataFrame) -> None:
@@ -136,8 +138,9 @@ def incremental_rfm_state(lines: DataFrame, landed: DataFrame, folder: str) -> D
     state.start(lines)
     valid, _ = import_line_files(landed)
     valid = valid.withColumn("__day", F.to_date("received_at"))
-    valid.write.mode("overwrite").partitionBy("__day").parquet(f"{folder}/landed")
-    staged = spark.read.parquet(f"{folder}/landed")
+    staging = f"{folder}/landed/{new_attempt()}"
+    valid.write.mode("errorifexists").partitionBy("__day").parquet(staging)
+    staged = spark.read.parquet(staging)
     for step, day in enumerate(landing_days(staged), start=1):
         state.apply(step, staged.where(F.col("__day") == F.lit(day)).drop("__day"))
     return state.current()

@@ -16,6 +16,7 @@ from shoplens.sources.catalog import (
     replace_table_contents,
 )
 from shoplens.sources.csv import read_csv, write_csv
+from shoplens.sources.versions import read_committed, write_attempt
 
 
 def create_shop_schema(spark: SparkSession, namespace: str, location: str | None = None) -> DataFrame:
@@ -64,11 +65,8 @@ def reload_shop_tables(spark: SparkSession, namespace: str, tables: dict[str, Da
         counts.append((name, int(stats), int(violations)))
     clean = all(v == 0 for _, _, v in counts)
     if clean:
-        for name in SHOP_TABLES:
-            target = f"`{namespace}`.`{name}`"
-            if not spark.catalog.tableExists(f"`{namespace}`.`{name}`"):
-                recreate_tables(spark, namespace)
-            replace_table_contents(distinct[name], target)
+        for name in SHOP_TABLES:  # dimensions first, then the order lines
+            replace_table_contents(spark, namespace, name, distinct[name])
     return spark.createDataFrame(
         [(n, r, v, clean) for n, r, v in counts],
         "table_name string, rows bigint, violations bigint, written boolean",
@@ -86,24 +84,35 @@ def export_tables_csv(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+LINES_BY_MONTH = "table"
+
+
 def write_lines_by_month(lines: DataFrame, path: str) -> DataFrame:
-    """Store the distinct lines partitioned by order month, replacing earlier contents.
+    """Store the distinct lines partitioned by order month as the new contents of ``path``.
 
-    Returns the rows per partition, read back from the stored table. Monthly
-    reports that filter on ``order_month`` then read only their partitions.
+    Each write is a new committed version (see ``shoplens.sources.versions``);
+    :func:`read_lines_by_month` sees only the latest, so earlier contents are
+    replaced without deleting files. Returns the rows per month partition,
+    read back from the stored version.
     """
     stored = distinct_lines(lines).withColumn("order_month", month_label("order_date"))
     # range partitioning keeps each task to a few months and splits a busy month
-    (
-        stored.repartitionByRange("order_month", "order_item_id")
-        .write.mode("overwrite")
-        .partitionBy("order_month")
-        .parquet(path)
+    write_attempt(
+        stored.repartitionByRange("order_month", "order_item_id"), path, LINES_BY_MONTH,
+        "order_lines", partition_by=["order_month"],
     )
-    back = lines.sparkSession.read.parquet(path)
+    back = read_lines_by_month(lines.sparkSession, path)
     return back.groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def read_lines_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The latest stored version of the month-partitioned lines (``order_month`` included).
+
+    A filter on ``order_month`` prunes partitions.
+    """
+    return read_committed(spark, path, LINES_BY_MONTH).drop(LINES_BY_MONTH)
+
+
 CREATE_SHOP_SCHEMA_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"('{t}', '{f.name}', '{f.dataType.simpleString()}', {i})"
     for t in SHOP_TABLES

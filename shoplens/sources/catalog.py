@@ -3,6 +3,11 @@
 The shop's database DDL becomes a namespace and three typed Parquet tables.
 Spark's built-in catalog has no primary keys or NOT NULL enforcement, so the
 constraints are checks (see ``shoplens.plans.quality``) run before a reload.
+
+Tables are external: each (re)creation points the table at a new folder
+under the namespace location. Dropping an external table removes only its
+catalog entry, so replacing a table never deletes files, and a reader of the
+old folder is never cut off mid-read.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shoplens.schema import SCHEMAS, SHOP_TABLES
+from shoplens.sources.versions import new_attempt
 
 
 def _ddl_columns(schema: T.StructType) -> str:
@@ -24,13 +30,23 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.catalog.setCurrentDatabase(name)
 
 
+def namespace_location(spark: SparkSession, db: str) -> str:
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/")
+
+
+def _point_table(spark: SparkSession, db: str, table: str, folder: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
+    spark.sql(
+        f"CREATE TABLE `{db}`.`{table}` ({_ddl_columns(SCHEMAS[table])}) USING parquet "
+        f"LOCATION '{folder}'"
+    )
+
+
 def recreate_tables(spark: SparkSession, db: str) -> None:
-    """Drop the three shop tables if present and create them empty and typed."""
+    """Drop the three shop tables if present and create them empty and typed, at new folders."""
+    root = namespace_location(spark, db)
     for table in SHOP_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
-        spark.sql(
-            f"CREATE TABLE `{db}`.`{table}` ({_ddl_columns(SCHEMAS[table])}) USING parquet"
-        )
+        _point_table(spark, db, table, f"{root}/{table}/{new_attempt()}")
 
 
 def describe_tables(spark: SparkSession, db: str) -> DataFrame:
@@ -44,7 +60,8 @@ def describe_tables(spark: SparkSession, db: str) -> DataFrame:
     )
 
 
-def replace_table_contents(df: DataFrame, table: str) -> None:
-    """Overwrite a catalog table with ``df``, columns matched by name in schema order."""
-    target = df.sparkSession.table(table).columns
-    df.select(*target).write.insertInto(table, overwrite=True)
+def replace_table_contents(spark: SparkSession, db: str, table: str, df: DataFrame) -> None:
+    """Make ``db.table`` hold exactly ``df``: write it to a new folder, then repoint the table."""
+    folder = f"{namespace_location(spark, db)}/{table}/{new_attempt()}"
+    df.select(*[f.name for f in SCHEMAS[table].fields]).write.mode("errorifexists").parquet(folder)
+    _point_table(spark, db, table, folder)

@@ -52,7 +52,7 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headed CSV under ``path``, replacing earlier contents.
+    """Write ``df`` as headed CSV to the new folder ``path`` (an existing path is an error).
 
     Text with commas, quotes or line breaks is quoted with inner quotes doubled;
     nulls are empty fields and empty strings ``""``. ``single_file`` coalesces to
@@ -60,7 +60,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -1,10 +1,12 @@
 """Structured Streaming ingest of landed order-line files.
 
 The landing folder is read as a file stream in arrival order. Each
-micro-batch is handled in ``foreachBatch`` and written to its own folder,
-``<out>/<part>/batch=<id>``, with overwrite: if the job stops and restarts
-from its checkpoint, Spark replays the unfinished batch and the rewrite
-replaces its earlier partial output, so no row is lost or applied twice.
+micro-batch is handled in ``foreachBatch``; its outputs go to a new attempt
+folder, ``<out>/<part>/batch=<id>/attempt=<a>``, and become visible together
+when the batch's commit record is written (``shoplens.sources.versions``).
+If the job stops and restarts from its checkpoint, Spark replays the
+unfinished batch with the same rows; readers take one committed attempt per
+batch, so no row is lost or applied twice and nothing is overwritten.
 Nothing is kept in a streaming state store; the current tables are
 aggregates over the batch outputs:
 
@@ -23,7 +25,6 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ from shoplens.plans import imports as _imports
 from shoplens.plans.imports import LINE_COLUMNS, parse_line_rows
 from shoplens.plans.sales import monthly_revenue
 from shoplens.schema import LINE_IMPORTS, ORDER_LINES
+from shoplens.sources.versions import commit_attempt, new_attempt, read_committed, write_attempt
 
 _VERSION_COLUMNS = LINE_COLUMNS
 
@@ -80,15 +82,20 @@ def _versions_in_batch(valid: DataFrame) -> DataFrame:
 
 def _handle_batch(stream: LandingStream):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        # parse once: the three outputs read the stored parse of this batch
-        parsed_path = f"{stream.output}/parsed/{part}"
+        spark = batch.sparkSession
+        attempt = new_attempt()
+
+        def put(df: DataFrame, part: str) -> None:
+            write_attempt(df, f"{stream.output}/{part}", "batch", batch_id, commit=False, attempt=attempt)
+
         valid, quarantine = parse_line_rows(batch)
-        quarantine.write.mode("overwrite").parquet(f"{stream.output}/quarantine/{part}")
-        valid.write.mode("overwrite").parquet(parsed_path)
-        parsed = batch.sparkSession.read.parquet(parsed_path)
-        _latest_in_batch(parsed).write.mode("overwrite").parquet(f"{stream.output}/lines/{part}")
-        _versions_in_batch(parsed).write.mode("overwrite").parquet(f"{stream.output}/versions/{part}")
+        put(quarantine, "quarantine")
+        put(valid, "parsed")
+        # parse once: the two line outputs read the stored parse of this attempt
+        parsed = spark.read.parquet(f"{stream.output}/parsed/batch={batch_id}/attempt={attempt}")
+        put(_latest_in_batch(parsed), "lines")
+        put(_versions_in_batch(parsed), "versions")
+        commit_attempt(spark, stream.output, "batch", batch_id, attempt)
 
     return handle
 
@@ -118,11 +125,8 @@ def run_landing_stream(spark: SparkSession, stream: LandingStream, stop_after_ba
 
 
 def _read_part(spark: SparkSession, stream: LandingStream, part: str) -> DataFrame | None:
-    path = f"{stream.output}/{part}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The committed output ``part`` of every processed micro-batch."""
+    return read_committed(spark, f"{stream.output}/{part}", "batch", commits_root=stream.output)
 
 
 def current_lines(spark: SparkSession, stream: LandingStream) -> DataFrame:

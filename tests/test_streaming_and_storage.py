@@ -101,19 +101,22 @@ def test_lines_by_month(spark, tmp_path):
     path = str(tmp_path / "by_month")
     counts = {r.order_month: r.rows for r in storage.write_lines_by_month(lines, path).collect()}
     assert counts == {"2023-11": 1, "2023-12": 2, "2024-01": 4, "2024-02": 1, "2024-03": 2, "2024-05": 1, "2024-06": 1}
-    back = spark.read.parquet(path)
+    back = storage.read_lines_by_month(spark, path)
     assert back.where(F.date_format("order_date", "yyyy-MM") != F.col("order_month")).count() == 0
-    assert sorted(back.drop("order_month").select(*lines.columns).collect()) == sorted(lines.collect())
-    jan = spark.read.parquet(path).where(F.col("order_month") == "2024-01")
+    assert sorted(back.select(*lines.columns).collect()) == sorted(lines.collect())
+    jan = back.where(F.col("order_month") == "2024-01")
     assert "PartitionFilters: [isnotnull(order_month" in jan._jdf.queryExecution().executedPlan().toString()
+    assert jan.count() == 4
+    # a second write replaces the contents; the first version's files stay untouched
     storage.write_lines_by_month(lines.where(F.col("order_item_id") <= 3), path)
-    assert spark.read.parquet(path).count() == 3
+    assert storage.read_lines_by_month(spark, path).count() == 3
+    assert spark.read.parquet(path).count() == 15
 
 
 def test_monthly_report_reads_partitions(spark, tmp_path):
     _, _, lines = frames(spark)
     path = str(tmp_path / "m")
     storage.write_lines_by_month(lines, path)
-    stored = spark.read.parquet(path).where(F.col("order_month") >= "2024-01").drop("order_month")
+    stored = storage.read_lines_by_month(spark, path).where(F.col("order_month") >= "2024-01").drop("order_month")
     got = [tuple(r) for r in sales.monthly_revenue(stored).collect()]
     assert got[0] == ("2024-01", 3, D("162.99"))
