@@ -433,3 +433,15 @@ def incremental_rfm_state_job(spark: SparkSession, tables_dir: str) -> DataFrame
         read_table(spark, tables_dir, "line_imports"),
         run_folder(spark, "incremental_rfm_state"),
     )
+
+
+def category_segment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories each segment buys, at the reporting date."""
+    shop = read_shop(spark, tables_dir)
+    return retention.category_segment_mix(shop.customers, shop.products, shop.order_lines, REPORT_DATE)
+
+
+def repeat_purchase_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical days between a customer's orders, per segment at the reporting date."""
+    shop = read_shop(spark, tables_dir)
+    return retention.repeat_purchase_gap(shop.customers, shop.order_lines, REPORT_DATE)

@@ -539,3 +539,69 @@ def _refreshed_segments_sql() -> str:
 
 
 REFRESHED_RFM_SEGMENTS_SQL = _refreshed_segments_sql()
+
+
+def category_segment_mix(
+    customers: DataFrame, products: DataFrame, lines: DataFrame, as_of: dt.date | None = None,
+    thresholds: Thresholds = STANDARD,
+) -> DataFrame:
+    """Buyers, units and revenue per (segment, category), and the category's share of the segment.
+
+    Lines reduce to one row per (customer, category) before meeting the
+    segments, so the hot buyer adds a row per category, not per line; lines
+    of unknown customers or products drop out.
+    """
+    segments = rfm_segments(customers, lines, as_of, thresholds).select("customer_id", "customer_segment")
+    catalog = checked_broadcast(distinct_by_key(products, "product_id").select("product_id", "category"))
+    per_customer = distinct_lines(lines).join(catalog, "product_id").groupBy("customer_id", "category").agg(
+        F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("rev"),
+    )
+    mix = per_customer.join(segments, "customer_id").groupBy("customer_segment", "category").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("units").cast("bigint").alias("units_sold"),
+        F.sum("rev").cast(MONEY_SUM).alias("total_revenue"),
+    )
+    segment_total = F.sum("total_revenue").over(Window.partitionBy("customer_segment"))
+    return mix.withColumn(
+        "revenue_share", F.col("total_revenue").cast("double") / segment_total.cast("double")
+    ).orderBy("customer_segment", F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_first())
+
+
+CATEGORY_SEGMENT_MIX_SQL = f"""
+WITH seg AS (SELECT customer_id, customer_segment FROM ({RFM_SEGMENTS_SQL})),
+     l AS (SELECT DISTINCT * FROM order_lines),
+     p AS (SELECT DISTINCT product_id, category FROM products),
+     m AS (SELECT seg.customer_segment, p.category, count(DISTINCT l.customer_id) AS buyers,
+                  CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+                  CAST(sum(l.quantity * l.unit_price_at_order) AS DECIMAL(31,2)) AS total_revenue
+           FROM l JOIN p USING (product_id) JOIN seg USING (customer_id)
+           GROUP BY 1, 2)
+SELECT *, CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER (PARTITION BY customer_segment) AS DOUBLE)
+          AS revenue_share
+FROM m
+"""
+
+
+def repeat_purchase_gap(
+    customers: DataFrame, lines: DataFrame, as_of: dt.date | None = None,
+    thresholds: Thresholds = STANDARD,
+) -> DataFrame:
+    """Per segment: repeat buyers, gaps, and approximate median / p90 days between consecutive order days.
+
+    A gap is the days between two consecutive distinct order dates of one
+    customer. Lines shrink to distinct (customer, day) pairs first; the gap
+    window then runs over one customer's days, a calendar-bounded set.
+    """
+    days = lines.select("customer_id", "order_date").distinct()
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gaps = days.withColumn("gap", F.datediff("order_date", previous)).where(F.col("gap").isNotNull())
+    segments = rfm_segments(customers, lines, as_of, thresholds).select("customer_id", "customer_segment")
+    q = F.percentile_approx(F.col("gap").cast("double"), [0.5, 0.9], 10_000)
+    return gaps.join(segments, "customer_id").groupBy("customer_segment").agg(
+        F.count_distinct("customer_id").alias("repeat_buyers"),
+        F.count(F.lit(1)).alias("gaps"),
+        q.alias("q"),
+    ).select(
+        "customer_segment", "repeat_buyers", "gaps",
+        F.col("q")[0].alias("median_gap_days"), F.col("q")[1].alias("p90_gap_days"),
+    )

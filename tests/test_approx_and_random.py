@@ -212,3 +212,29 @@ def test_identity_groups_chain(spark):
                                   "customer_id long, key string")
     got = {r.customer_id: (r.group_id, r.group_size) for r in identity.connected_groups(links).collect()}
     assert got == {5: (1, 4), 3: (1, 4), 9: (1, 4), 1: (1, 4), 7: (7, 1), 8: (8, 1)}
+
+
+def test_repeat_purchase_gap_rank_error(spark, tables):
+    shop = read_shop(spark, tables)
+    got = {r.customer_segment: r for r in retention.repeat_purchase_gap(shop.customers, shop.order_lines, AS_OF).collect()}
+    segments = {r.customer_id: r.customer_segment for r in retention.rfm_segments(shop.customers, shop.order_lines, AS_OF).collect()}
+    days = {}
+    for r in shop.order_lines.select("customer_id", "order_date").distinct().collect():
+        days.setdefault(r.customer_id, []).append(r.order_date)
+    pooled = {}
+    buyers = {}
+    for cid, ds in days.items():
+        if cid not in segments or len(ds) < 2:
+            continue
+        ds.sort()
+        seg = segments[cid]
+        pooled.setdefault(seg, []).extend((b - a).days for a, b in zip(ds, ds[1:]))
+        buyers[seg] = buyers.get(seg, 0) + 1
+    assert set(got) == set(pooled)
+    for seg, xs in pooled.items():
+        xs.sort()
+        assert got[seg].gaps == len(xs) and got[seg].repeat_buyers == buyers[seg]
+        for q, est in ((0.5, got[seg].median_gap_days), (0.9, got[seg].p90_gap_days)):
+            lo = xs[max(0, math.ceil((q - 0.01) * len(xs)) - 1)]
+            hi = xs[min(len(xs) - 1, math.ceil((q + 0.01) * len(xs)) - 1)]
+            assert lo <= est <= hi
