@@ -596,12 +596,15 @@ def repeat_purchase_gap(
     previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     gaps = days.withColumn("gap", F.datediff("order_date", previous)).where(F.col("gap").isNotNull())
     segments = rfm_segments(customers, lines, as_of, thresholds).select("customer_id", "customer_segment")
+    labelled = gaps.join(segments, "customer_id")
+    # quantile digests per segment only; a distinct count in the same aggregate
+    # would make Spark build one digest per customer first
     q = F.percentile_approx(F.col("gap").cast("double"), [0.5, 0.9], 10_000)
-    return gaps.join(segments, "customer_id").groupBy("customer_segment").agg(
-        F.count_distinct("customer_id").alias("repeat_buyers"),
-        F.count(F.lit(1)).alias("gaps"),
-        q.alias("q"),
-    ).select(
+    spread = labelled.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("gaps"), q.alias("q"))
+    repeaters = labelled.select("customer_segment", "customer_id").distinct().groupBy(
+        "customer_segment"
+    ).agg(F.count(F.lit(1)).alias("repeat_buyers"))
+    return spread.join(repeaters, "customer_segment").select(
         "customer_segment", "repeat_buyers", "gaps",
         F.col("q")[0].alias("median_gap_days"), F.col("q")[1].alias("p90_gap_days"),
     )

@@ -238,3 +238,15 @@ def test_repeat_purchase_gap_rank_error(spark, tables):
             lo = xs[max(0, math.ceil((q - 0.01) * len(xs)) - 1)]
             hi = xs[min(len(xs) - 1, math.ceil((q + 0.01) * len(xs)) - 1)]
             assert lo <= est <= hi
+
+
+def test_sketch_is_exact_for_small_counts(spark):
+    ids = spark.range(1, 301).select(
+        F.col("id").alias("n"), F.explode(F.sequence(F.lit(0), F.col("id") - 1)).alias("v")
+    )
+    got = ids.groupBy("n").agg(sketches.approx_distinct("v").alias("e")).collect()
+    assert len(got) == 300
+    for r in got:
+        if r.n < 100:
+            assert r.e == r.n
+        assert abs(r.e - r.n) <= 0.05 * r.n
