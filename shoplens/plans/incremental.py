@@ -19,16 +19,23 @@ is the latest step's row per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import line_revenue
 from shoplens.operators.rows import distinct_lines
 from shoplens.plans.imports import LINE_COLUMNS, UPSERT_ORDER_LINES_SQL, import_line_files
-from shoplens.sources.versions import new_attempt, read_committed, write_attempt
+from shoplens.sources.versions import commit_attempt, new_attempt, read_committed, write_attempt
 
 MONEY_SUM = "decimal(31,2)"
 _GRAIN = ["customer_id", "order_id", "order_date"]
+# The line log is partitioned by blocks of 2^20 consecutive order_item_ids, so
+# finding the versions a day replaces reads only the blocks its ids fall in.
+ID_BLOCK_BITS = 20
+
+
+def _id_block() -> Column:
+    return F.shiftright(F.col("order_item_id"), ID_BLOCK_BITS).alias("id_block")
 
 
 def _contrib(lines: DataFrame, sign: int) -> DataFrame:
@@ -54,40 +61,60 @@ def _summaries(contrib: DataFrame) -> DataFrame:
 
 
 class SummaryState:
-    """The stored state folder of the incremental customer summary."""
+    """The stored state folder of the incremental customer summary.
+
+    The three logs of a step are written under one attempt id and become
+    visible together when the step's commit record is written.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def _write(self, df: DataFrame, log: str, step: int) -> None:
-        write_attempt(df, f"{self.folder}/{log}", "step", step)
+    def _put(self, df: DataFrame, log: str, step: int, attempt: str,
+             partition_by: list[str] | None = None) -> None:
+        write_attempt(df, f"{self.folder}/{log}", "step", step, partition_by=partition_by,
+                      commit=False, attempt=attempt)
 
     def _read(self, log: str, before: int | None = None) -> DataFrame:
-        df = read_committed(self.spark, f"{self.folder}/{log}", "step")
+        df = read_committed(self.spark, f"{self.folder}/{log}", "step", commits_root=self.folder)
+        if df is None:
+            raise ValueError(f"no committed step in {self.folder}; call start() first")
         return df if before is None else df.where(F.col("step") < before)
 
+    def _written(self, log: str, step: int, attempt: str) -> DataFrame:
+        """This step's own, not yet committed, output of ``log``."""
+        path = f"{self.folder}/{log}/step={step}/attempt={attempt}"
+        return self.spark.read.parquet(path).withColumn("step", F.lit(step))
+
     def start(self, lines: DataFrame) -> None:
         """Step 0: the stored order lines (one row per order_item_id)."""
+        attempt = new_attempt()
         base = distinct_lines(lines).select(
             *LINE_COLUMNS,
             F.lit(None).cast("timestamp").alias("received_at"),
             F.lit(None).cast("string").alias("file_name"),
             F.lit(None).cast("int").alias("row_no"),
         )
-        self._write(base, "lines", 0)
-        self._write(_contrib(base, 1), "contrib", 0)
-        self._write(_summaries(self._read("contrib")), "summary", 0)
+        self._put(base.withColumn("id_block", _id_block()), "lines", 0, attempt, ["id_block"])
+        self._put(_contrib(base, 1), "contrib", 0, attempt)
+        self._put(_summaries(self._written("contrib", 0, attempt)), "summary", 0, attempt)
+        commit_attempt(self.spark, self.folder, "step", 0, attempt)
 
     def apply(self, step: int, landed_valid: DataFrame) -> None:
         """Merge one day's valid landed rows as ``step`` (reads only earlier steps)."""
+        attempt = new_attempt()
         packed = F.struct("received_at", "file_name", "row_no",
                           *[F.col(c) for c in LINE_COLUMNS if c != "order_item_id"])
         day = landed_valid.groupBy("order_item_id").agg(F.max(packed).alias("v")).select(
             "order_item_id", "v.*"
         )
-        ids = day.select("order_item_id")
-        prior_rows = self._read("lines", before=step).join(ids, "order_item_id", "left_semi")
+        ids = day.select("order_item_id", _id_block())
+        # only the id blocks the day touches are read (dynamic partition pruning)
+        stored = self._read("lines", before=step).join(
+            ids.select("id_block").distinct(), "id_block", "left_semi"
+        )
+        prior_rows = stored.drop("id_block").join(ids.select("order_item_id"), "order_item_id", "left_semi")
         rank = F.struct("step", "received_at", "file_name", "row_no",
                         *[F.col(c) for c in LINE_COLUMNS if c != "order_item_id"])
         prior = prior_rows.groupBy("order_item_id").agg(F.max(rank).alias("p")).select(
@@ -104,14 +131,14 @@ class SummaryState:
         replaced = newer.where(F.col("p.step").isNotNull()).select(
             "order_item_id", *[F.col(f"p.{c}").alias(c) for c in LINE_COLUMNS[1:]]
         )
-        delta = _contrib(applied, 1).unionByName(_contrib(replaced, -1))
-        self._write(applied, "lines", step)
-        self._write(delta, "contrib", step)
+        self._put(applied.withColumn("id_block", _id_block()), "lines", step, attempt, ["id_block"])
+        self._put(_contrib(applied, 1).unionByName(_contrib(replaced, -1)), "contrib", step, attempt)
         newer.unpersist()
-        contrib = self._read("contrib")
-        touched = contrib.where(F.col("step") == step).select("customer_id")
-        history = contrib.where(F.col("step") <= step).join(touched.distinct(), "customer_id", "left_semi")
-        self._write(_summaries(history), "summary", step)
+        mine = self._written("contrib", step, attempt)
+        touched = mine.select("customer_id").distinct()
+        history = self._read("contrib", before=step).unionByName(mine).join(touched, "customer_id", "left_semi")
+        self._put(_summaries(history), "summary", step, attempt)
+        commit_attempt(self.spark, self.folder, "step", step, attempt)
 
     def current(self) -> DataFrame:
         """The summary after the last applied step, tombstones dropped."""
