@@ -426,6 +426,13 @@ def stream_dedupe_line_imports_job(spark: SparkSession, tables_dir: str) -> Data
     return landing.line_versions(spark, stream)
 
 
+def stream_late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day, landed lines whose order date is 30 or more days old, and their revenue."""
+    stream = _line_landing(spark, tables_dir, "stream_late_lines")
+    landing.run_landing_stream(spark, stream)
+    return landing.stream_late_lines(spark, stream)
+
+
 def incremental_rfm_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer summary kept current by merging one landing day at a time."""
     return incremental.incremental_rfm_state(

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.columns import line_revenue
 from shoplens.plans import imports as _imports
 from shoplens.plans.imports import LINE_COLUMNS, parse_line_rows
 from shoplens.plans.sales import monthly_revenue
@@ -174,6 +175,32 @@ def stream_customer_recency(spark: SparkSession, stream: LandingStream) -> DataF
     )
 
 
+# A landed line is late when its order date lies this many days or more
+# before the calendar day it first arrived.
+LATE_AFTER_DAYS = 30
+
+
+def stream_late_lines(spark: SparkSession, stream: LandingStream, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per arrival day: distinct line versions that first landed, how many were late, their revenue.
+
+    Repeated landing rows of one version count once, on the day the version
+    first arrived; a restated line is a new version and counts on its own
+    arrival day. It reads the version log the stream already keeps, so the
+    report needs no state of its own. Arrival days are few, so the final
+    aggregate is a map-side combined group by a small key.
+    """
+    versions = line_versions(spark, stream)
+    arrival = F.to_date("first_received_at")
+    days_late = F.datediff(arrival, F.col("order_date"))
+    late = days_late >= late_after_days
+    return versions.groupBy(arrival.alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("landed_lines"),
+        F.count(F.when(late, True)).alias("late_lines"),
+        F.coalesce(F.sum(F.when(late, line_revenue())), F.lit(0)).cast("decimal(31,2)").alias("late_revenue"),
+        F.max(days_late).alias("max_days_late"),
+    )
+
+
 STREAM_LINE_INGEST_SQL = _imports.LATEST_LANDED_LINES_SQL
 
 STREAM_MONTHLY_REVENUE_SQL = f"""
@@ -194,3 +221,15 @@ SELECT order_item_id, order_id, customer_id, product_id, quantity, unit_price_at
 FROM ({_imports.IMPORT_LINE_FILES_SQL})
 GROUP BY order_item_id, order_id, customer_id, product_id, quantity, unit_price_at_order, order_date
 """
+
+STREAM_LATE_LINES_SQL = f"""
+SELECT CAST(first_received_at AS DATE) AS arrival_date, count(*) AS landed_lines,
+       count(*) FILTER (WHERE datediff('day', order_date, CAST(first_received_at AS DATE)) >= {LATE_AFTER_DAYS})
+         AS late_lines,
+       CAST(coalesce(sum(quantity * unit_price_at_order) FILTER (
+         WHERE datediff('day', order_date, CAST(first_received_at AS DATE)) >= {LATE_AFTER_DAYS}), 0)
+         AS DECIMAL(31,2)) AS late_revenue,
+       max(datediff('day', order_date, CAST(first_received_at AS DATE))) AS max_days_late
+FROM ({STREAM_DEDUPE_LINE_IMPORTS_SQL})
+GROUP BY 1
+"""

@@ -66,6 +66,7 @@ CASES = {
     "write_lines_by_month": (jobs.write_lines_by_month_job, storage.WRITE_LINES_BY_MONTH_SQL),
     "reload_shop_tables": (jobs.reload_shop_tables_job, storage.RELOAD_SHOP_TABLES_SQL),
     "category_segment_mix": (jobs.category_segment_mix_job, retention.CATEGORY_SEGMENT_MIX_SQL),
+    "stream_late_lines": (jobs.stream_late_lines_job, landing.STREAM_LATE_LINES_SQL),
 }
 
 SLOW = {"incremental_rfm_state": (jobs.incremental_rfm_state_job, incremental.INCREMENTAL_RFM_STATE_SQL)}
