@@ -1,11 +1,11 @@
 """Row-level table operators: copies, keep-first, reference filters.
 
 Repeated rows of a key are exact copies in the shop tables, so one row per key
-is kept. Order lines are first hash-partitioned by ``order_id``: the
-deduplication and every later aggregate keyed by ``order_id`` (distinct order
-counts per month, customer, category...) then reuse that one shuffle instead
-of shuffling the fact table again. ``order_id`` is never a hot key (an order
-has a handful of lines), unlike ``customer_id``.
+is kept. Copies are dropped with a map-side combined aggregate keyed by the
+line id, so a hot order, customer or a line sent many times is spread over
+many tasks and its copies collapse before the shuffle; later aggregates keyed
+by ``order_id`` or ``customer_id`` combine map-side too and shuffle only
+partial rows.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ def distinct_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with one row per ``order_item_id``, hash-partitioned by ``order_id``.
+    """Order lines with one row per (``order_id``, ``order_item_id``).
 
-    Copies of a line share its ``order_id``, so deduplicating on
-    (order_id, order_item_id) inside the order_id partitioning is exact.
+    Copies of a line share all their values, so this is one row per line.
+    Both ids are the shuffle key: all lines of one order never meet in one task.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return lines.dropDuplicates(["order_id", "order_item_id"])
 
 
 def keep_first(

@@ -1,10 +1,9 @@
 """Customer retention: order summaries, RFM metrics and segments, snapshots.
 
 The per-customer aggregate runs on the order lines before they meet the
-customers table, so the join moves one row per buyer. ``distinct_lines``
-hash-partitions lines by ``order_id``; the distinct-order count per customer
-then needs no second shuffle of the lines, and the hot customer is combined
-map-side (one partial row per task) before its key is shuffled.
+customers table, so the join moves one row per buyer. The distinct-order count
+per customer is combined map-side on (customer, order) and the hot customer on
+its own key (one partial row per task) before either key is shuffled.
 
 Segments at several reporting dates (campaign snapshots, month ends,
 transitions) are computed in one pass: each line is assigned to the first

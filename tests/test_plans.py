@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation, one shuffle of raw lines, pruned scans."""
+"""Physical plans: no Python evaluation, raw lines combined before one shuffle, pruned scans."""
 
 import datetime as dt
 import re
@@ -44,13 +44,20 @@ def test_no_python_in_plans(shop):
         assert not any(node in text for node in PYTHON_NODES), name
 
 
-def test_lines_shuffle_once_on_order_id(shop):
-    for name in ("monthly_revenue", "rfm_segments"):
+def test_lines_combine_before_their_one_shuffle(shop):
+    # copies collapse map-side before the one exchange of line rows, and any
+    # exchange keyed by order_id alone moves partial aggregates, so a hot order
+    # never lands in one task
+    child = r"[^\n]*\n[\s:|]*\+- (?:Object)?HashAggregate\(keys=\[{keys}\], functions=\[partial_"
+    dedupe = r"Exchange hashpartitioning\(order_id#\d+L?, order_item_id#\d+L?, \d+\)" + child.format(
+        keys=r"order_id#\d+L?, order_item_id#\d+L?")
+    by_order = r"Exchange hashpartitioning\(order_id#\d+L?, \d+\)"
+    for name in ("monthly_revenue", "rfm_segments", "product_pairs"):
         text = plan_text(builders(shop)[name])
-        assert text.count("REPARTITION_BY_COL") == 1, name
-        assert re.search(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\), REPARTITION_BY_COL", text), name
-        # the per-order aggregate runs inside the order_id partitioning: no exchange on (x, order_id)
-        assert not re.search(r"Exchange hashpartitioning\(\w+#\d+L?, order_id", text), name
+        assert "REPARTITION_BY_COL" not in text, name
+        assert len(re.findall(dedupe, text)) == 1, name
+        combined = re.findall(by_order + child.format(keys=r"order_id#\d+L?"), text)
+        assert len(re.findall(by_order, text)) == len(combined), name
 
 
 def test_scans_are_pruned_and_filtered(spark, shop):
