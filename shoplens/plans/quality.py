@@ -264,31 +264,47 @@ def _count(df: DataFrame, table: str, check: str) -> DataFrame:
     )
 
 
-def _any_null(df: DataFrame) -> Column:
+def _any_null(columns: list[str]) -> Column:
     cond = F.lit(False)
-    for c in df.columns:
+    for c in columns:
         cond = cond | F.col(c).isNull()
     return cond
 
 
+def _row_profile(df: DataFrame) -> DataFrame:
+    """Each distinct row once with its number of stored copies (combined map-side)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+
+
 def data_quality_report(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Violation counts per shop table and check, zeros included, as one load report."""
+    """Violation counts per shop table and check, zeros included, as one load report.
+
+    Each table is grouped once into its distinct rows with copy counts; null
+    rows, repeated rows, conflicting keys (and repeated product names) are all
+    read off that profile, whose shuffle Spark reuses. Nothing is counted on
+    the driver: the report is one lazy plan.
+    """
     tables = {"customers": customers, "products": products, "order_lines": lines}
     parts = []
     for name in SHOP_TABLES:
         df = tables[name]
         key = PRIMARY_KEYS[name]
-        parts.append(_count(df.where(_any_null(df)), name, "null_rows"))
-        stored = df.select(F.count(F.lit(1))).scalar()
-        distinct = df.distinct().select(F.count(F.lit(1))).scalar()
-        parts.append(
-            df.sparkSession.range(1).select(
-                F.lit(name).alias("table_name"), F.lit("repeated_rows").alias("check_name"),
-                (stored - distinct).alias("violations"),
-            )
-        )
-        conflicts = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        profile = _row_profile(df)
+        stats = profile.agg(
+            F.coalesce(F.sum(F.when(_any_null(df.columns), F.col("__copies"))), F.lit(0))
+            .cast("bigint").alias("null_rows"),
+            (F.coalesce(F.sum("__copies"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        ).select(F.lit(name).alias("table_name"), "null_rows", "repeated_rows")
+        parts.append(stats.unpivot("table_name", ["null_rows", "repeated_rows"], "check_name", "violations"))
+        keys = [key] if isinstance(key, str) else list(key)
+        conflicts = profile.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         parts.append(_count(conflicts, name, "conflicting_keys"))
+        if name == "products":
+            # dedupe_products keeps one distinct row per exact (category, product_name)
+            names = profile.groupBy("category", "product_name").agg(F.count(F.lit(1)).alias("n"))
+            parts.append(names.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations")).select(
+                F.lit("products").alias("table_name"), F.lit("repeated_names").alias("check_name"), "violations"
+            ))
     emails = check_unique_email(customers).agg(
         F.coalesce(F.sum("customer_count"), F.lit(0)).cast("bigint").alias("violations")
     ).select(F.lit("customers").alias("table_name"), F.lit("repeated_emails").alias("check_name"),
@@ -300,13 +316,6 @@ def data_quality_report(customers: DataFrame, products: DataFrame, lines: DataFr
                             name, "over_length"))
     parts.append(_count(check_signup_before_order(customers, lines), "customers",
                         "signup_after_first_order"))
-    kept = dedupe_products(products).select(F.count(F.lit(1))).scalar()
-    parts.append(
-        products.sparkSession.range(1).select(
-            F.lit("products").alias("table_name"), F.lit("repeated_names").alias("check_name"),
-            (products.distinct().select(F.count(F.lit(1))).scalar() - kept).alias("violations"),
-        )
-    )
     fk = check_foreign_keys(customers, products, lines)
     parts.append(_count(fk.where(F.col("missing").isin("customer", "both")), "order_lines",
                         "missing_customer"))
