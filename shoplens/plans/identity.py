@@ -6,8 +6,10 @@ iterated min-label propagation with pointer jumping, all as DataFrame
 aggregates and joins: each round every email takes the smallest label of its
 records, every record the smallest label of its emails, and then the label of
 its label. Each round's labels are checkpointed (lineage stays one round
-long), and the loop stops when no label changes. A popular email is a hot
-key only for a ``min`` aggregate, which Spark combines map-side.
+long), and the loop stops when no label changes: labels only ever decrease
+to another node id, so it always ends, and no round limit can cut a long chain
+of shared emails short. A popular email is a hot key only for a ``min``
+aggregate, which Spark combines map-side.
 """
 
 from __future__ import annotations
@@ -18,9 +20,6 @@ from pyspark.sql import functions as F
 from shoplens.plans.imports import import_customer_files, strip_space
 from shoplens.plans.quality import EMAIL_COLLATION
 
-MAX_ROUNDS = 64
-
-
 def email_links(customers: DataFrame, landed: DataFrame) -> DataFrame:
     """Distinct (customer_id, email key) pairs from stored emails and valid landed rows."""
     valid, _ = import_customer_files(landed)
@@ -37,7 +36,7 @@ def connected_groups(links: DataFrame, node: str = "customer_id", key: str = "ke
     nodes = links.select(node).distinct()
     edges = links.where(F.col(key).isNotNull()).select(node, key).distinct().checkpoint()
     labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
         via_keys = edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("cand"))
         step = labels.join(via_keys, node, "left").select(

@@ -214,6 +214,17 @@ def test_identity_groups_chain(spark):
     assert got == {5: (1, 4), 3: (1, 4), 9: (1, 4), 1: (1, 4), 7: (7, 1), 8: (8, 1)}
 
 
+def test_identity_groups_long_chain(spark):
+    # a path of 500 records, each sharing one key with the next; the smallest id
+    # sits at the far end, so its label must travel the whole chain
+    n = 500
+    ids = list(range(n, 0, -1))
+    rows = [(ids[i], f"k{i}") for i in range(n - 1)] + [(ids[i + 1], f"k{i}") for i in range(n - 1)]
+    links = spark.createDataFrame(rows, "customer_id long, key string")
+    got = {(r.group_id, r.group_size) for r in identity.connected_groups(links).collect()}
+    assert got == {(1, n)}
+
+
 def test_repeat_purchase_gap_rank_error(spark, tables):
     shop = read_shop(spark, tables)
     got = {r.customer_segment: r for r in retention.repeat_purchase_gap(shop.customers, shop.order_lines, AS_OF).collect()}
