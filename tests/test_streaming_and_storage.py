@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, duck
 from shop import frames
 from shoplens.plans import imports, incremental, sales, storage
-from shoplens.schema import CUSTOMERS, SCHEMAS
+from shoplens.schema import CUSTOMERS, LINE_IMPORTS, SCHEMAS
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.tables import read_table
 from shoplens.streaming import landing
@@ -120,3 +120,29 @@ def test_monthly_report_reads_partitions(spark, tmp_path):
     stored = storage.read_lines_by_month(spark, path).where(F.col("order_month") >= "2024-01").drop("order_month")
     got = [tuple(r) for r in sales.monthly_revenue(stored).collect()]
     assert got[0] == ("2024-01", 3, D("162.99"))
+
+
+def test_late_lines_by_hand(spark, tmp_path):
+    # made-up landed rows: a line 30 days late, one 29 days late, a landing row
+    # sent twice, a restated line on a later day and a row that does not parse
+    def row(file, no, at, item, qty, price, order_date):
+        return (file, no, dt.datetime.fromisoformat(at), str(item), "7", "3", "11", qty, price, order_date)
+
+    rows = [
+        row("a.csv", 1, "2025-08-01 09:00:00", 1, "2", "10.00", "2025-07-02"),  # 30 days: late
+        row("a.csv", 2, "2025-08-01 09:00:00", 2, "1", "5.50", "2025-07-03"),   # 29 days: on time
+        row("a.csv", 2, "2025-08-01 09:00:00", 2, "1", "5.50", "2025-07-03"),   # the same row again
+        row("b.csv", 1, "2025-08-02 10:00:00", 1, "3", "10.00", "2025-07-02"),  # restated, 31 days
+        row("b.csv", 2, "2025-08-02 10:00:00", 3, "x", "1.00", "2025-08-02"),   # bad quantity
+    ]
+    src = tmp_path / "landing"
+    src.mkdir()
+    spark.createDataFrame(rows, LINE_IMPORTS).coalesce(1).write.parquet(str(src / "rows"))
+    stream = landing.LandingStream(source=str(src / "rows"), output=str(tmp_path / "out"))
+    _run(spark, stream)
+    got = {r.arrival_date: (r.landed_lines, r.late_lines, r.late_revenue, r.max_days_late)
+           for r in landing.stream_late_lines(spark, stream).collect()}
+    assert got == {
+        dt.date(2025, 8, 1): (2, 1, D("20.00"), 30),
+        dt.date(2025, 8, 2): (1, 1, D("30.00"), 31),
+    }
