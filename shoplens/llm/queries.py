@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     decontamination,
     hilbert_sharding,
+    language_profiles,
     mixing,
     near_duplicates,
+    personal_data,
     quality_ranking,
+    repeated_passages,
 )
 
 
@@ -66,3 +69,37 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hilbert_sharding.hilbert_shards(narrow, ["source", "lang", "n_chars"], shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of the plain finds, all spans."""
+    found = read(spark, tables_dir, "documents").select(
+        "doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda x: ~x["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.withColumn("plain", plain).select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(listed("plain"), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read(spark, tables_dir, "documents")
+    profiles = language_profiles.fit_language_profiles(docs.where(~held_out()))
+    return docs.select(
+        "doc_id", held_out().alias("held_out"),
+        language_profiles.language_of(docs["text"], profiles).alias("found"),
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that an earlier one has."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.drop_repeated_passages(docs)
