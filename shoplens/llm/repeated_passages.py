@@ -23,18 +23,25 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?] )|(?<=\n)")
 
 
-def _fingerprints(long_line: int) -> tuple[Column, Column]:
-    """All lines as (code, position), and those that are window minima or have ``long_line`` words.
+def _fingerprints(long_line: int) -> Column:
+    """(code, position) of the window minima of ``codes``, and of every line of ``long_line`` words.
 
     A code begins with the words of its line, counted down, so a window's minimum is its
     longest line: short ones recur by chance and would match the wrong document.
     """
-    placed = F.transform("codes", lambda code, i: F.struct(code.alias("code"), i.alias("position")))
-    last = F.greatest(F.size("codes") - WINDOW, F.lit(0))
-    minima = F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(F.col("_placed"), i + 1, F.lit(WINDOW))))
-    long = F.filter("_placed", lambda x: _words_of(x["code"]) >= long_line)
-    return placed, F.array_distinct(F.concat(minima, long))
+
+    def lowest(position: Column, offsets: range) -> Column:
+        near = [F.get("codes", position + k) for k in offsets]
+        return F.least(*near) if len(near) > 1 else near[0]
+
+    def place(code: Column, position: Column) -> Column:
+        chosen = _words_of(code) >= long_line
+        for before in range(WINDOW):
+            window = [k for k in range(-before, WINDOW - before) if k]
+            chosen = chosen | (code <= F.coalesce(lowest(position, window), code))
+        return F.struct(code.alias("code"), position.alias("position"), chosen.alias("chosen"))
+
+    return F.filter(F.transform("codes", place), lambda line: line["chosen"])
 
 
 def _code(line: Column) -> Column:
@@ -59,34 +66,41 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     workspace = Workspace(docs.sparkSession, "repeated-passages")
     coded = docs.where("doc_id is not null and text <> ''").select(
         "doc_id", F.transform(lines_of(F.col("text")), _code).alias("codes"))
-    coded = workspace.save(coded.groupBy("doc_id").agg(F.first("codes").alias("codes")), "codes")
-    placed, chosen = _fingerprints(max(2, min_words // (WINDOW - 1)))
-    prints = workspace.save(
-        coded.withColumn("_placed", placed).select("doc_id", F.inline(chosen)), "fingerprints")
-    first = prints.groupBy("code").agg(
-        F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    coded = workspace.save(coded, "codes")
+    long_line = max(2, min_words // (WINDOW - 1))
+    prints = workspace.save(coded.select("doc_id", F.inline(_fingerprints(long_line))).drop("chosen"), "prints")
+    first = workspace.save(
+        prints.groupBy("code")
+        .agg(F.min("doc_id").alias("first_doc"), F.min_by("position", "doc_id").alias("first_position"),
+             F.count("*").alias("n"))
+        .where("n > 1").drop("n"), "first")
+    apart = F.col("position") - F.col("first_position")
     matches = (
-        prints.join(first.select("code", "first"), "code")
-        .where("doc_id <> first.doc_id or position <> first.position")
-        .select("doc_id", F.col("first.doc_id").alias("first_doc"),
-                (F.col("position") - F.col("first.position")).alias("shift"))
+        prints.join(first, "code")
+        .select("doc_id", "first_doc",
+                F.when(F.col("doc_id") == F.col("first_doc"), F.abs(apart)).otherwise(apart).alias("shift"))
+        .where("doc_id <> first_doc or shift > 0")
         .distinct()
     )
     aligned = matches.join(coded, "doc_id").join(
         coded.select(F.col("doc_id").alias("first_doc"), F.col("codes").alias("earlier")), "first_doc")
+
+    def compare(code: Column, position: Column) -> Column:
+        there = F.get("earlier", position - F.col("shift"))
+        return F.struct(position.alias("position"), _words_of(code).alias("words"),
+                        there.eqNullSafe(code).alias("same"))
+
     same = aligned.select(
-        "doc_id", "first_doc", "shift", "earlier", F.posexplode("codes").alias("position", "code")
-    ).where(
-        (F.col("position") >= F.col("shift"))
-        & F.get("earlier", F.col("position") - F.col("shift")).eqNullSafe(F.col("code"))
-    ).select("doc_id", "first_doc", "shift", "position", _words_of(F.col("code")).alias("words"))
+        "doc_id", "first_doc", "shift",
+        F.inline(F.filter(F.transform("codes", compare), lambda line: line["same"])))
     alignment = ["doc_id", "first_doc", "shift"]
-    place = F.row_number().over(Window.partitionBy(*alignment).orderBy("position"))
+    place = F.dense_rank().over(Window.partitionBy(*alignment).orderBy("position"))
     return (
         same.withColumn("run", F.col("position") - place)
         .groupBy(*alignment, "run")
         .agg(F.min("position").alias("start"), (F.max("position") + 1).alias("end"),
-             F.sum("words").alias("words"))
+             # Rows that repeat an id repeat every position equally often.
+             F.expr("sum(words) * count(distinct position) div count(*)").alias("words"))
         .where(F.col("words") >= min_words)
         .select("doc_id", "first_doc", "start", "end", "words")
     )
