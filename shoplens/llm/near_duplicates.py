@@ -128,7 +128,9 @@ def near_duplicates(
         if labels is not None:
             current = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
                 "component", F.coalesce("component", "id"))
-        chance = F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.lit(1000)) / 1000
+        # A few orders only, so that most keys of a group agree on the leader.
+        chance = F.pmod(
+            F.xxhash64("id", F.pmod("key", F.lit(16)), F.lit(turn)), F.lit(1000)) / 1000
         order = F.col("weight") * (1 if turn == 0 else 0.6 + chance)
         leaders = (
             current.groupBy("key")

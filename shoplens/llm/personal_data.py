@@ -128,7 +128,7 @@ def _undisguised(text: str) -> Traced:
 def all_spans(text: str | None) -> list[dict]:
     """Plain and disguised finds by start, then kind. Null and empty texts have none.
 
-    A disguised find that overlaps a plain one of its kind is left out.
+    A disguised find that lies within a plain one of its kind is left out.
     """
     text = text or ""
     plain = plain_spans(text)
@@ -137,7 +137,7 @@ def all_spans(text: str | None) -> list[dict]:
         traced = _undisguised(text)
         for start, kind, end in plain_spans(traced.text) if traced.text != text else ():
             start, end = traced.starts[start], traced.ends[end - 1]
-            if not any(k == kind and s < end and start < e for s, k, e in plain):
+            if not any(k == kind and s <= start and end <= e for s, k, e in plain):
                 found.append((start, kind, end, True))
     found.sort(key=lambda x: (x[0], KINDS.index(x[1])))
     return [{"kind": k, "start": s, "end": e, "disguised": d} for s, k, e, d in found]
