@@ -30,6 +30,7 @@ from shoplens.plans import (
 )
 from shoplens.streaming import landing
 from shoplens.sources.csv import export_result
+from shoplens.sources.catalog import create_missing_tables, create_namespace
 from shoplens.sources.tables import read_shop, read_table, run_folder
 
 # The standard reporting date: the first day after the stored order history.
@@ -380,7 +381,8 @@ def create_shop_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reload_shop_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Guarded reload of the shop namespace from the stored tables."""
-    storage.create_shop_schema(spark, SHOP_NAMESPACE, run_folder(spark, "shop_namespace"))
+    create_namespace(spark, SHOP_NAMESPACE, run_folder(spark, "shop_namespace"))
+    create_missing_tables(spark, SHOP_NAMESPACE)
     return storage.reload_shop_tables(spark, SHOP_NAMESPACE, _shop_dict(spark, tables_dir))
 
 
@@ -395,9 +397,13 @@ def write_lines_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _line_landing(spark: SparkSession, tables_dir: str, purpose: str) -> landing.LandingStream:
-    """The landed order-line rows of ``tables_dir`` as a file stream with its own output folder."""
+    """The landed order-line rows of ``tables_dir`` as a file stream with its own output folder.
+
+    The table may be one file or a folder of part files. A stream takes a single file only
+    through a pattern, so the path is written as one that matches just this name.
+    """
     return landing.LandingStream(
-        source=tables_dir, file_filter="line_imports.parquet", output=run_folder(spark, purpose)
+        source=f"{tables_dir.rstrip('/')}/[l]ine_imports.parquet", output=run_folder(spark, purpose)
     )
 
 

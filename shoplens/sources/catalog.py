@@ -49,6 +49,14 @@ def recreate_tables(spark: SparkSession, db: str) -> None:
         _point_table(spark, db, table, f"{root}/{table}/{new_attempt()}")
 
 
+def create_missing_tables(spark: SparkSession, db: str) -> None:
+    """Create those shop tables that do not exist yet; existing ones keep their rows."""
+    root = namespace_location(spark, db)
+    for table in SHOP_TABLES:
+        if not spark.catalog.tableExists(f"`{db}`.`{table}`"):
+            _point_table(spark, db, table, f"{root}/{table}/{new_attempt()}")
+
+
 def describe_tables(spark: SparkSession, db: str) -> DataFrame:
     """One row per column of the shop tables as the catalog reports it."""
     rows = []

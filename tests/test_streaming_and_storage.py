@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from shop import frames
+from shoplens import jobs
 from shoplens.plans import imports, incremental, sales, storage
 from shoplens.schema import CUSTOMERS, LINE_IMPORTS, SCHEMAS
 from shoplens.sources.csv import read_csv, write_csv
@@ -146,3 +147,28 @@ def test_late_lines_by_hand(spark, tmp_path):
         dt.date(2025, 8, 1): (2, 1, D("20.00"), 30),
         dt.date(2025, 8, 2): (1, 1, D("30.00"), 31),
     }
+
+
+def test_stream_job_reads_one_file_and_many(spark, data_root, tmp_path):
+    whole = data_root / "sf0.001"
+    parts = tmp_path / "tables"
+    spark.read.parquet(str(whole / "line_imports.parquet")).repartition(5).write.parquet(
+        str(parts / "line_imports.parquet"))
+    one = jobs.stream_line_ingest_job(spark, str(whole)).collect()
+    many = jobs.stream_line_ingest_job(spark, str(parts)).collect()
+    assert one and sorted(map(str, one)) == sorted(map(str, many))
+
+
+def test_failed_reload_job_keeps_the_stored_rows(spark, data_root, tmp_path):
+    dirty = data_root / "sf0.001"
+    clean = tmp_path / "clean"
+    for name in ("customers", "products", "order_lines"):
+        rows = read_table(spark, str(dirty), name)
+        rows.limit(0).write.parquet(str(clean / f"{name}.parquet"))
+    product = {f.name: None for f in SCHEMAS["products"].fields} | {
+        "product_id": 1, "product_name": "Mug", "category": "Home", "unit_price": D("4.50")}
+    spark.createDataFrame([tuple(product.values())], SCHEMAS["products"]).write.mode("append").parquet(
+        str(clean / "products.parquet"))
+    assert all(r.written for r in jobs.reload_shop_tables_job(spark, str(clean)).collect())
+    assert not any(r.written for r in jobs.reload_shop_tables_job(spark, str(dirty)).collect())
+    assert spark.table(f"{jobs.SHOP_NAMESPACE}.products").count() == 1
