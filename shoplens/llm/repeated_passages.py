@@ -1,21 +1,25 @@
 """Remove passages that repeat across documents by winnowing over line hashes.
 
 A text is cut into lines: at line ends and after sentences, so a passage is also found in
-the middle of a paragraph. From every window of neighbouring lines the smallest hash becomes
-a fingerprint; two documents that share a long enough run share one. Each later fingerprint
-is joined with the first document that has it, the match is extended line by line in both
-directions, and later runs of enough words are deleted. Spark expressions do all of it.
+the middle of a paragraph. Neighbouring lines are hashed in pairs, since single short lines
+recur by chance. The smallest hash of every window of pairs becomes a fingerprint; two
+documents that share a long enough run share one. Each later fingerprint is joined with the
+first document that has it, the match is extended line by line in both directions, and later
+runs of enough words are deleted. Spark expressions do all of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import Workspace
 
-#: Lines per window. A repeated run of this many lines always shares a fingerprint.
-WINDOW = 4
+#: Pairs of lines per window. A repeated run of one line more always shares a fingerprint.
+WINDOW = 3
+
+#: Lines compared on both sides of a match before whole documents are compared.
+NEAR_LINES = 16
 
 
 def lines_of(text: Column) -> Column:
@@ -23,35 +27,61 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?] )|(?<=\n)")
 
 
-def _fingerprints(long_line: int) -> Column:
-    """(code, position) of the window minima of ``codes``, and of every line of ``long_line`` words.
+def _code(line: Column) -> Column:
+    """A hash of the line with its number of words in the upper 13 bits."""
+    plain = F.trim(F.lower(line), F.lit(" \n\t\r"))
+    words = F.least(F.size(F.split(plain, " ")), F.lit(4095))
+    return F.shiftleft(words.cast("long"), 50) + F.shiftrightunsigned(F.xxhash64(plain), 14)
 
-    A code begins with the words of its line, counted down, so a window's minimum is its
-    longest line: short ones recur by chance and would match the wrong document.
-    """
 
-    def lowest(position: Column, offsets: range) -> Column:
-        near = [F.get("codes", position + k) for k in offsets]
-        return F.least(*near) if len(near) > 1 else near[0]
+def _words_of(code: Column) -> Column:
+    return F.shiftright(code, 50)
 
-    def place(code: Column, position: Column) -> Column:
-        chosen = _words_of(code) >= long_line
+
+def _fingerprints(min_words: int) -> Column:
+    """(code, position) of the chosen pairs of lines, and of lines that are long enough alone.
+
+    Chosen are the minima of all windows and, for runs with fewer lines than a window needs,
+    pairs with many words: one pair of such a run has ``min_words / (WINDOW - 1)`` or more.
+    """
+
+    def place(pair: Column, position: Column) -> Column:
+        lowest = F.lit(False)
         for before in range(WINDOW):
-            window = [k for k in range(-before, WINDOW - before) if k]
-            chosen = chosen | (code <= F.coalesce(lowest(position, window), code))
-        return F.struct(code.alias("code"), position.alias("position"), chosen.alias("chosen"))
+            near = [F.get("pairs", position + k) for k in range(-before, WINDOW - before) if k]
+            lowest = lowest | (pair <= F.coalesce(F.least(*near), pair))
+        words = _words_of(F.get("codes", position)) + _words_of(F.get("codes", position + 1))
+        return F.struct(pair.alias("code"), position.alias("position"),
+                        (lowest | (words >= min_words // (WINDOW - 1))).alias("chosen"))
 
-    return F.filter(F.transform("codes", place), lambda line: line["chosen"])
+    def alone(code: Column, position: Column) -> Column:
+        return F.struct(code.alias("code"), position.alias("position"),
+                        (_words_of(code) >= min_words).alias("chosen"))
 
+    return F.filter(F.concat(F.transform("pairs", place), F.transform("codes", alone)),
+                    lambda line: line["chosen"])
 
-def _code(line: Column) -> Column:
-    plain = F.trim(F.lower(line), F.lit(" \n\t\r"))
-    words = F.least(F.size(F.split(plain, " ")), F.lit(4095))
-    return F.shiftleft((F.lit(4095) - words).cast("long"), 50) + F.shiftrightunsigned(F.xxhash64(plain), 14)
 
+def _runs(min_words: int) -> Column:
+    """(start, end, words) of the runs of true values in ``same`` that have enough words.
 
-def _words_of(code: Column) -> Column:
-    return F.lit(4095) - F.shiftright(code, 50)
+    ``same`` tells from line ``offset`` on whether a line matches.
+    """
+
+    def edges(step: int) -> Column:
+        def edge(same: Column, i: Column) -> Column:
+            return F.when(same & ~F.coalesce(F.get("same", i + step), F.lit(False)), i)
+
+        return F.array_compact(F.transform("same", edge))
+
+    def measured(run: Column) -> Column:
+        start, end = F.col("offset") + run["first"], F.col("offset") + run["last"] + 1
+        lines = F.slice("codes", start + 1, end - start)
+        words = F.aggregate(lines, F.lit(0).cast("long"), lambda total, code: total + _words_of(code))
+        return F.struct(start.alias("start"), end.alias("end"), words.alias("words"))
+
+    runs = F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
+    return F.filter(F.transform(runs, measured), lambda run: run["words"] >= min_words)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -67,42 +97,49 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     coded = docs.where("doc_id is not null and text <> ''").select(
         "doc_id", F.transform(lines_of(F.col("text")), _code).alias("codes"))
     coded = workspace.save(coded, "codes")
-    long_line = max(2, min_words // (WINDOW - 1))
-    prints = workspace.save(coded.select("doc_id", F.inline(_fingerprints(long_line))).drop("chosen"), "prints")
+    pair = F.transform(
+        F.slice("codes", 1, F.size("codes") - 1),
+        lambda code, i: F.xxhash64(code, F.get("codes", i + 1)))
+    prints = workspace.save(
+        coded.withColumn("pairs", pair).select("doc_id", F.inline(_fingerprints(min_words))).drop("chosen"),
+        "prints")
     first = workspace.save(
         prints.groupBy("code")
         .agg(F.min("doc_id").alias("first_doc"), F.min_by("position", "doc_id").alias("first_position"),
              F.count("*").alias("n"))
         .where("n > 1").drop("n"), "first")
-    apart = F.col("position") - F.col("first_position")
+    # Within one document the later of the two places is the repeat.
+    itself = F.col("doc_id") == F.col("first_doc")
+    later = F.when(itself, F.greatest("position", "first_position")).otherwise(F.col("position"))
+    earlier = F.when(itself, F.least("position", "first_position")).otherwise(F.col("first_position"))
     matches = (
         prints.join(first, "code")
-        .select("doc_id", "first_doc",
-                F.when(F.col("doc_id") == F.col("first_doc"), F.abs(apart)).otherwise(apart).alias("shift"))
+        .select("doc_id", "first_doc", later.alias("at"), (later - earlier).alias("shift"))
         .where("doc_id <> first_doc or shift > 0")
-        .distinct()
+        .groupBy("doc_id", "first_doc", "shift")
+        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
     )
     aligned = matches.join(coded, "doc_id").join(
         coded.select(F.col("doc_id").alias("first_doc"), F.col("codes").alias("earlier")), "first_doc")
 
-    def compare(code: Column, position: Column) -> Column:
-        there = F.get("earlier", position - F.col("shift"))
-        return F.struct(position.alias("position"), _words_of(code).alias("words"),
-                        there.eqNullSafe(code).alias("same"))
+    def compare(start: Column, end: Column) -> Column:
+        return F.transform(
+            F.slice("codes", start + 1, end - start),
+            lambda code, i: F.get("earlier", start + i - F.col("shift")).eqNullSafe(code))
 
-    same = aligned.select(
-        "doc_id", "first_doc", "shift",
-        F.inline(F.filter(F.transform("codes", compare), lambda line: line["same"])))
-    alignment = ["doc_id", "first_doc", "shift"]
-    place = F.dense_rank().over(Window.partitionBy(*alignment).orderBy("position"))
+    # Most matches end close by. Only those that go on need all lines of a long document.
+    lines = F.size("codes")
+    goes_on = (F.get("near", F.lit(0)) & (F.col("from") > 0)) | (
+        F.element_at("near", -1) & (F.col("to") < lines))
     return (
-        same.withColumn("run", F.col("position") - place)
-        .groupBy(*alignment, "run")
-        .agg(F.min("position").alias("start"), (F.max("position") + 1).alias("end"),
-             # Rows that repeat an id repeat every position equally often.
-             F.expr("sum(words) * count(distinct position) div count(*)").alias("words"))
-        .where(F.col("words") >= min_words)
-        .select("doc_id", "first_doc", "start", "end", "words")
+        aligned.withColumn("from", F.greatest(F.col("low") - NEAR_LINES, F.lit(0)))
+        .withColumn("to", F.least(F.col("high") + 2 + NEAR_LINES, lines))
+        .withColumn("near", compare(F.col("from"), F.col("to")))
+        .select("doc_id", "first_doc", "codes",
+                F.when(goes_on, F.lit(0)).otherwise(F.col("from")).alias("offset"),
+                F.when(goes_on, compare(F.lit(0), lines)).otherwise(F.col("near")).alias("same"))
+        .select("doc_id", "first_doc", F.inline(_runs(min_words)))
+        .distinct()
     )
 
 
