@@ -31,7 +31,7 @@ from shoplens.plans import (
 from shoplens.streaming import landing
 from shoplens.sources.csv import export_result
 from shoplens.sources.catalog import create_missing_tables, create_namespace
-from shoplens.sources.tables import read_shop, read_table, run_folder
+from shoplens.sources.tables import lasting_folder, read_shop, read_table, run_folder
 
 # The standard reporting date: the first day after the stored order history.
 REPORT_DATE = dt.date(2025, 7, 1)
@@ -392,49 +392,51 @@ def export_tables_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_lines_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.write_lines_by_month(
-        read_table(spark, tables_dir, "order_lines"), run_folder(spark, "order_lines_by_month")
+        read_table(spark, tables_dir, "order_lines"), lasting_folder(spark, "order_lines_by_month", tables_dir)
     )
 
 
-def _line_landing(spark: SparkSession, tables_dir: str, purpose: str) -> landing.LandingStream:
-    """The landed order-line rows of ``tables_dir`` as a file stream with its own output folder.
+def _line_landing(spark: SparkSession, tables_dir: str) -> landing.LandingStream:
+    """The landed order-line rows of ``tables_dir`` as a file stream.
+
+    All jobs on the stream share its checkpoint and output, so each landed file is read once.
 
     The table may be one file or a folder of part files. A stream takes a single file only
     through a pattern, so the path is written as one that matches just this name.
     """
     return landing.LandingStream(
-        source=f"{tables_dir.rstrip('/')}/[l]ine_imports.parquet", output=run_folder(spark, purpose)
+        source=f"{tables_dir.rstrip('/')}/[l]ine_imports.parquet", output=lasting_folder(spark, "landed_lines", tables_dir),
     )
 
 
 def stream_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed lines into the typed line table (checkpointed, restartable)."""
-    stream = _line_landing(spark, tables_dir, "stream_line_ingest")
+    stream = _line_landing(spark, tables_dir)
     landing.run_landing_stream(spark, stream)
     return landing.current_lines(spark, stream)
 
 
 def stream_monthly_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = _line_landing(spark, tables_dir, "stream_monthly_revenue")
+    stream = _line_landing(spark, tables_dir)
     landing.run_landing_stream(spark, stream)
     return landing.stream_monthly_revenue(spark, stream)
 
 
 def stream_customer_recency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = _line_landing(spark, tables_dir, "stream_customer_recency")
+    stream = _line_landing(spark, tables_dir)
     landing.run_landing_stream(spark, stream)
     return landing.stream_customer_recency(spark, stream)
 
 
 def stream_dedupe_line_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = _line_landing(spark, tables_dir, "stream_dedupe_line_imports")
+    stream = _line_landing(spark, tables_dir)
     landing.run_landing_stream(spark, stream)
     return landing.line_versions(spark, stream)
 
 
 def stream_late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day, landed lines whose order date is 30 or more days old, and their revenue."""
-    stream = _line_landing(spark, tables_dir, "stream_late_lines")
+    stream = _line_landing(spark, tables_dir)
     landing.run_landing_stream(spark, stream)
     return landing.stream_late_lines(spark, stream)
 
@@ -444,7 +446,7 @@ def incremental_rfm_state_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return incremental.incremental_rfm_state(
         read_table(spark, tables_dir, "order_lines"),
         read_table(spark, tables_dir, "line_imports"),
-        run_folder(spark, "incremental_rfm_state"),
+        lasting_folder(spark, "incremental_rfm_state", tables_dir),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.plans.imports import import_customer_files, strip_space
-from shoplens.plans.quality import EMAIL_COLLATION
+from shoplens.plans.quality import email_match_key
 
 def email_links(customers: DataFrame, landed: DataFrame) -> DataFrame:
     """Distinct (customer_id, email key) pairs from stored emails and valid landed rows."""
@@ -26,7 +26,7 @@ def email_links(customers: DataFrame, landed: DataFrame) -> DataFrame:
     emails = customers.select("customer_id", "email").unionByName(valid.select("customer_id", "email"))
     return (
         emails.where(F.col("customer_id").isNotNull())
-        .select("customer_id", F.collate(strip_space(F.col("email")), EMAIL_COLLATION).alias("key"))
+        .select("customer_id", email_match_key(strip_space(F.col("email"))).alias("key"))
         .distinct()
     )
 

@@ -2,7 +2,7 @@
 
 Instead of recomputing all history every day, the state is a set of stored,
 append-only logs under one folder, each partitioned by ``step`` (0 holds the
-start from the stored order lines, step i the i-th landing day):
+start from the stored order lines; later steps are landing days, in order):
 
 * ``lines``: the line versions each day applied (to find the version a later
   restatement replaces);
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import line_revenue
 from shoplens.operators.rows import distinct_lines
 from shoplens.plans.imports import LINE_COLUMNS, UPSERT_ORDER_LINES_SQL, import_line_files
-from shoplens.sources.versions import commit_attempt, new_attempt, read_committed, write_attempt
+from shoplens.sources.versions import commit_attempt, committed_keys, new_attempt, read_committed, write_attempt
 
 MONEY_SUM = "decimal(31,2)"
 _GRAIN = ["customer_id", "order_id", "order_date"]
@@ -159,17 +159,24 @@ def landing_days(landed_valid: DataFrame) -> list:
 
 
 def incremental_rfm_state(lines: DataFrame, landed: DataFrame, folder: str) -> DataFrame:
-    """Start from the stored lines, merge each landing day in turn, return the final summary."""
+    """Start from the stored lines, merge each landing day in turn, return the final summary.
+
+    A day's step is its calendar number. Steps that ``folder`` already holds are not repeated,
+    so a later run, or one after a failure, merges only the days that are new.
+    """
     spark = lines.sparkSession
     state = SummaryState(spark, folder)
-    state.start(lines)
+    done = committed_keys(spark, folder, "step")
+    if 0 not in done:
+        state.start(lines)
     valid, _ = import_line_files(landed)
     valid = valid.withColumn("__day", F.to_date("received_at"))
     staging = f"{folder}/landed/{new_attempt()}"
     valid.write.mode("errorifexists").partitionBy("__day").parquet(staging)
     staged = spark.read.parquet(staging)
-    for step, day in enumerate(landing_days(staged), start=1):
-        state.apply(step, staged.where(F.col("__day") == F.lit(day)).drop("__day"))
+    for day in landing_days(staged):
+        if day.toordinal() not in done:
+            state.apply(day.toordinal(), staged.where(F.col("__day") == F.lit(day)).drop("__day"))
     return state.current()
 
 

@@ -9,8 +9,12 @@ without removing anything.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.columns import clip_text
 from shoplens.operators.rows import distinct_by_key, distinct_lines, keep_first, with_missing_flag
@@ -18,8 +22,6 @@ from shoplens.schema import MAX_LENGTHS, PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
 
 ShopTables = dict[str, DataFrame]
 
-EMAIL_COLLATION = "UNICODE_CI_AI"
-
 
 def check_not_null(tables: ShopTables) -> DataFrame:
     """Null count of every declared column of the three shop tables (17 rows, zeros included).
@@ -93,9 +95,21 @@ FROM {t} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"""
 )
 
 
-def email_match_key(email: Column) -> Column:
-    """Emails compared ignoring letter case and accents; white space stays significant."""
-    return F.collate(email, EMAIL_COLLATION)
+@F.pandas_udf(T.StringType())
+def email_match_key(emails: pd.Series) -> pd.Series:
+    """Emails as compared: case folded, without accents; white space stays significant.
+
+    Accents are combining marks after decomposition, so é equals e, while letters of
+    their own such as ø and æ stay apart. Spark's collations do not make that difference.
+    """
+
+    def key(email: str | None) -> str | None:
+        if email is None or email.isascii():
+            return email and email.lower()
+        letters = unicodedata.normalize("NFD", email.casefold())
+        return "".join(c for c in letters if not unicodedata.combining(c))
+
+    return emails.map(key)
 
 
 def check_unique_email(customers: DataFrame) -> DataFrame:

@@ -375,10 +375,8 @@ FROM l
 def product_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of different products bought in one order and the number of orders holding both.
 
-    Each order is reduced to its set of distinct products, and only that set
-    is paired, inside the order's own row: orders are small, so the pairs of
-    one order never form a large group, and no join of the table with itself
-    is planned.
+    Each order is reduced to its set of distinct products. Every product of the set then
+    meets those after it, one row at a time, so no row ever holds all pairs of a large order.
     """
     baskets = (
         distinct_lines(lines)
@@ -386,24 +384,12 @@ def product_pairs(lines: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
         .where(F.size("items") >= 2)
     )
-    idx = F.sequence(F.lit(0), F.size("items") - 1)
-    pairs = baskets.select(
-        "order_id",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    idx,
-                    lambda i: F.transform(
-                        F.slice("items", i + 2, F.size("items")),
-                        lambda b: F.struct(F.element_at("items", i + 1).alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("pair"),
+    return (
+        baskets.select("items", F.posexplode("items").alias("place", "product_a"))
+        .select("product_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
     )
-    return pairs.groupBy(
-        F.col("pair.a").alias("product_a"), F.col("pair.b").alias("product_b")
-    ).agg(F.count(F.lit(1)).alias("orders_together"))
 
 
 PRODUCT_PAIRS_SQL = """

@@ -2,9 +2,8 @@
 
 Distinct counts use mergeable HyperLogLog sketches (Apache DataSketches, built
 into Spark): each task builds a small sketch per group, and only sketches
-cross the network. Up to a few hundred distinct values a sketch holds the
-hashed values themselves, so small counts come out exact; beyond that,
-lg_k = 14 gives about 0.8% relative standard error. Quantiles use Spark's
+cross the network; lg_k = 14 gives about 0.8% relative standard error. Groups
+with a small estimate are counted again exactly. Quantiles use Spark's
 Greenwald-Khanna summaries with a rank error of 1 / accuracy.
 """
 
@@ -17,6 +16,8 @@ from shoplens.functions.columns import month_label
 from shoplens.operators.rows import distinct_lines
 
 HLL_LG_K = 14
+# Estimates below this are replaced by exact counts.
+RECOUNT_BELOW = 128
 QUANTILE_ACCURACY = 10_000  # rank error 1e-4
 
 
@@ -25,17 +26,34 @@ def approx_distinct(col: str, lg_k: int = HLL_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
 
 
+def distinct_counts(rows: DataFrame, key: str, counted: dict[str, str]) -> DataFrame:
+    """Per ``key``, the distinct values of columns: ``counted`` maps result names to columns.
+
+    Estimated by sketches; groups with an estimate below ``RECOUNT_BELOW`` are counted exactly.
+    """
+    rows = rows.select(key, *counted.values())
+    sketched = rows.groupBy(key).agg(*[approx_distinct(c).alias(name) for name, c in counted.items()])
+    smallest = F.least(*counted, F.lit(RECOUNT_BELOW))
+    small = sketched.where(smallest < RECOUNT_BELOW).select(F.col(key).alias("__small"))
+    exact = (
+        rows.join(small, F.col(key).eqNullSafe(F.col("__small")), "left_semi")
+        .groupBy(F.col(key).alias("__key"))
+        .agg(*[F.count_distinct(c).cast("double").alias(f"__{name}") for name, c in counted.items()])
+    )
+    return sketched.join(exact, F.col(key).eqNullSafe(F.col("__key")), "left").select(
+        key, *[F.when(F.col(name) < RECOUNT_BELOW, F.col(f"__{name}")).otherwise(F.col(name)).alias(name)
+               for name in counted])
+
+
 def approx_monthly_buyers(lines: DataFrame) -> DataFrame:
     """Per order month: estimated distinct buyers and distinct orders."""
-    return lines.groupBy(month_label("order_date").alias("order_month")).agg(
-        approx_distinct("customer_id").alias("approx_buyers"),
-        approx_distinct("order_id").alias("approx_orders"),
-    )
+    return distinct_counts(lines.withColumn("order_month", month_label("order_date")), "order_month",
+                           {"approx_buyers": "customer_id", "approx_orders": "order_id"})
 
 
 def approx_product_reach(lines: DataFrame) -> DataFrame:
     """Per product: estimated number of distinct buying customers."""
-    return lines.groupBy("product_id").agg(approx_distinct("customer_id").alias("approx_buyers"))
+    return distinct_counts(lines, "product_id", {"approx_buyers": "customer_id"})
 
 
 def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:

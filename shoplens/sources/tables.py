@@ -6,6 +6,7 @@ holding ``<name>.parquet`` datasets, or from the catalog by name.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -76,6 +77,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder where a job keeps its state for the tables in ``tables_dir``.
+
+    The same for every run, so that a restarted job finds its checkpoint and earlier output.
+    """
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/{purpose}-{tables}"
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -61,6 +61,15 @@ def commit_attempt(spark: SparkSession, root: str, key: str, value, attempt: str
     record.write.mode("errorifexists").parquet(f"{root}/{COMMITS}/{key}={value}/{ATTEMPT}={attempt}")
 
 
+def committed_keys(spark: SparkSession, root: str, key: str) -> set:
+    """The ``key`` values (one per step or batch) that have a commit record."""
+    try:
+        commits = spark.read.parquet(f"{root}/{COMMITS}")
+    except AnalysisException:
+        return set()
+    return {row[0] for row in commits.select(key).distinct().collect()}
+
+
 def read_committed(spark: SparkSession, root: str, key: str, commits_root: str | None = None) -> DataFrame | None:
     """All rows of the latest committed attempt of every ``key`` value (``key`` kept, ``attempt`` dropped).
 

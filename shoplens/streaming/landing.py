@@ -12,9 +12,8 @@ aggregates over the batch outputs:
 
 * the typed line table keeps, per ``order_item_id``, the latest valid
   version (received_at, then file_name, then row_no);
-* the version log counts, per distinct parsed line, its landing rows and its
-  first arrival. A landing row (file, row number) lives in one file and every
-  file in exactly one micro-batch, so per-batch counts add up exactly.
+* line versions are counted from the parsed rows of all batches. A landing row
+  (file name, row number) counts once, also when it arrives in several batches.
 
 Reports (monthly revenue, customer recency) are ordinary aggregates over the
 current line table, so they are current after every batch.
@@ -36,8 +35,6 @@ from shoplens.plans.sales import monthly_revenue
 from shoplens.schema import LINE_IMPORTS, ORDER_LINES
 from shoplens.sources.versions import commit_attempt, new_attempt, read_committed, write_attempt
 
-_VERSION_COLUMNS = LINE_COLUMNS
-
 
 @dataclass(frozen=True)
 class LandingStream:
@@ -73,14 +70,6 @@ def _latest_in_batch(valid: DataFrame) -> DataFrame:
     )
 
 
-def _versions_in_batch(valid: DataFrame) -> DataFrame:
-    landing_rows = valid.dropDuplicates(["file_name", "row_no"])
-    return landing_rows.groupBy(*_VERSION_COLUMNS).agg(
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-
-
 def _handle_batch(stream: LandingStream):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -92,10 +81,9 @@ def _handle_batch(stream: LandingStream):
         valid, quarantine = parse_line_rows(batch)
         put(quarantine, "quarantine")
         put(valid, "parsed")
-        # parse once: the two line outputs read the stored parse of this attempt
+        # parse once: the line output reads the stored parse of this attempt
         parsed = spark.read.parquet(f"{stream.output}/parsed/batch={batch_id}/attempt={attempt}")
         put(_latest_in_batch(parsed), "lines")
-        put(_versions_in_batch(parsed), "versions")
         commit_attempt(spark, stream.output, "batch", batch_id, attempt)
 
     return handle
@@ -146,14 +134,14 @@ def current_lines(spark: SparkSession, stream: LandingStream) -> DataFrame:
 
 def line_versions(spark: SparkSession, stream: LandingStream) -> DataFrame:
     """Each distinct parsed line version once, with its first arrival and number of landing rows."""
-    parts = _read_part(spark, stream, "versions")
-    if parts is None:
+    parsed = _read_part(spark, stream, "parsed")
+    if parsed is None:
         return spark.createDataFrame([], T.StructType(
             ORDER_LINES.fields + [T.StructField("first_received_at", T.TimestampType()),
                                   T.StructField("copies", T.LongType())]))
-    return parts.groupBy(*_VERSION_COLUMNS).agg(
-        F.min("first_received_at").alias("first_received_at"),
-        F.sum("copies").cast("bigint").alias("copies"),
+    return parsed.dropDuplicates(["file_name", "row_no"]).groupBy(*LINE_COLUMNS).agg(
+        F.min("received_at").alias("first_received_at"),
+        F.count(F.lit(1)).alias("copies"),
     )
 
 
@@ -185,7 +173,7 @@ def stream_late_lines(spark: SparkSession, stream: LandingStream, late_after_day
 
     Repeated landing rows of one version count once, on the day the version
     first arrived; a restated line is a new version and counts on its own
-    arrival day. It reads the version log the stream already keeps, so the
+    arrival day. It reads the parsed rows the stream already keeps, so the
     report needs no state of its own. Arrival days are few, so the final
     aggregate is a map-side combined group by a small key.
     """

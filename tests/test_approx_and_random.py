@@ -261,3 +261,10 @@ def test_sketch_is_exact_for_small_counts(spark):
         if r.n < 100:
             assert r.e == r.n
         assert abs(r.e - r.n) <= 0.05 * r.n
+
+
+def test_small_distinct_counts_are_exact(spark):
+    rows = spark.range(99 * 3000).selectExpr("id div 99 as g", "id as v")
+    rows = rows.union(spark.range(99).selectExpr("cast(null as bigint)", "id"))
+    counts = sketches.distinct_counts(rows, "g", {"n": "v"})
+    assert [tuple(r) for r in counts.groupBy("n").count().collect()] == [(99.0, 3001)]

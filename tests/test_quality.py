@@ -156,3 +156,12 @@ def test_create_schema_is_repeatable(spark, tmp_path):
     assert a == b and len(a) == 17
     assert ("order_lines", "unit_price_at_order", "decimal(10,2)", 6) in [tuple(r) for r in a]
     assert spark.table("shop_schema_test.order_lines").count() == 0
+
+
+def test_emails_ignore_case_and_accents_only(spark):
+    # addresses made up for the test
+    emails = ["José@x.org", "JOSE\u0301@X.ORG", "jose@x.org", "søren@x.org", "soren@x.org", "æ@x.org", "ae@x.org", None]
+    rows = spark.createDataFrame(list(enumerate(emails)), "id int, email string")
+    keys = [r[0] for r in rows.orderBy("id").select(quality.email_match_key("email")).collect()]
+    assert keys[0] == keys[1] == keys[2]
+    assert len(set(keys[2:])) == 6

@@ -70,6 +70,32 @@ def test_incremental_state_reapply_changes_nothing(spark, data_root, tmp_path):
     assert_same(state.current(), con, incremental.INCREMENTAL_RFM_STATE_SQL)
 
 
+def test_incremental_state_goes_on_where_it_stopped(spark, data_root, tmp_path):
+    tables = str(data_root / "sf0.001")
+    lines = read_table(spark, tables, "order_lines")
+    landed = read_table(spark, tables, "line_imports")
+    one_day, two_days = [landed.where(F.to_date("received_at") <= F.lit(d))
+                         for d in incremental.landing_days(landed)[:2]]
+    incremental.incremental_rfm_state(lines, one_day, str(tmp_path / "a"))
+    resumed = incremental.incremental_rfm_state(lines, two_days, str(tmp_path / "a"))
+    at_once = incremental.incremental_rfm_state(lines, two_days, str(tmp_path / "b"))
+    assert sorted(resumed.collect()) == sorted(at_once.collect())
+    commits = spark.read.parquet(str(tmp_path / "a" / "_commits"))
+    assert commits.count() == commits.select("step").distinct().count() == 3
+
+
+def test_copies_do_not_depend_on_batches(spark, tmp_path):
+    arrived = dt.datetime(2025, 7, 2, 6)
+    rows = [("site01/a.csv", i, arrived, "1", "2", "3", "4", "1", "9.99", "2025-07-01") for i in (1, 2)]
+    for name, part in (("1", rows), ("2", rows[:1])):  # row 1 lands in two files
+        spark.createDataFrame(part, LINE_IMPORTS).coalesce(1).write.parquet(str(tmp_path / "in" / name))
+    for files in (1, 10):
+        stream = landing.LandingStream(source=str(tmp_path / "in" / "*"), output=str(tmp_path / f"out{files}"),
+                                       max_files_per_trigger=files)
+        _run(spark, stream)
+        assert [r.copies for r in landing.line_versions(spark, stream).collect()] == [2]
+
+
 ODD_CUSTOMERS = [
     # made-up customers with text that is hard to round-trip through CSV
     (1, "Zoë", "O'Brien, Jr.", "zoe@example.com", "Côte d'Ivoire", dt.date(2024, 2, 29)),
