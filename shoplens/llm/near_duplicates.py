@@ -27,7 +27,7 @@ from shoplens.llm.storage import Workspace
 
 HASHES_PER_COLLECTION = 8
 MINIMA_PER_HASH = 2
-ROUNDS = 4
+ROUNDS = 6
 
 _SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, "
               "first array<long>, second array<long>")
@@ -74,11 +74,11 @@ def _confirm(shingle_words: int, percent: int):
             for part in text_slices(batch, limit=2 << 20):
                 left = shingle_sets(part.column("text").to_pylist(), shingle_words, WHITESPACE_WORDS)
                 right = shingle_sets(part.column("other").to_pylist(), shingle_words, WHITESPACE_WORDS)
-                keep = []
+                linked = []
                 for a, b in zip(left, right):
                     both = shared(a, b)
-                    keep.append(100 * both >= percent * (len(a) + len(b) - both))
-                yield part.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
+                    linked.append(100 * both >= percent * (len(a) + len(b) - both))
+                yield part.select(["a", "b"]).append_column("linked", pa.array(linked, type=pa.bool_()))
 
     return run
 
@@ -99,9 +99,11 @@ def near_duplicates(
     takes that of equal texts, or null. An empty table gives an empty result.
 
     Texts with equal sets count as one from the start. In each shared table key the
-    members are compared with one leader, never with each other: first the member
-    that shares most keys, then, only where a key still holds several components,
-    other leaders.
+    members are compared with one leader, never with each other. The first round takes
+    each text only through its fullest key, which joins most of a large group at one
+    comparison a text. The next ones take all keys that still hold several components,
+    first with the member that shares most keys as leader, then with others. No two
+    texts are compared twice.
     """
     workspace = Workspace(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", "text")
@@ -116,22 +118,27 @@ def near_duplicates(
         "id", "x", F.explode("second").alias("y")).select("id", F.xxhash64("x", "y").alias("key"))
     full = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = workspace.save(keys.join(full, "key"), "members")
-    weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    members = workspace.save(members.join(weight, "id").select("key", "id", "weight"), "weighted")
+    ranks = workspace.save(
+        members.groupBy("id").agg(
+            F.sum("size").alias("weight"), F.max(F.struct("size", "key")).alias("fullest")), "ranks")
+    members = workspace.save(
+        members.join(ranks, "id").select("key", "id", "weight"), "weighted")
     texts = workspace.save(
-        docs.join(weight.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+        docs.join(ranks.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"]), "texts")
 
-    links, labels = None, None
+    compared, labels = None, None
     for turn in range(ROUNDS):
-        current = members.withColumn("component", F.col("id"))
+        current = members if turn else ranks.select("fullest.key", "id", "weight")
+        current = current.withColumn("component", F.col("id"))
         if labels is not None:
-            current = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+            current = current.drop("component").join(
+                labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
                 "component", F.coalesce("component", "id"))
         # A few orders only, so that most keys of a group agree on the leader.
         chance = F.pmod(
             F.xxhash64("id", F.pmod("key", F.lit(16)), F.lit(turn)), F.lit(1000)) / 1000
-        order = F.col("weight") * (1 if turn == 0 else 0.6 + chance)
+        order = F.col("weight") * (1 if turn < 2 else 0.6 + chance)
         leaders = (
             current.groupBy("key")
             .agg(F.max_by("id", order).alias("leader"),
@@ -144,15 +151,16 @@ def near_duplicates(
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
             .distinct()
         )
-        compared = pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a").join(
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        both = pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a").join(
             texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
         found = workspace.save(
-            compared.select("a", "b", "text", "other")
-            .mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "confirmed")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_components(links, workspace)
+            both.select("a", "b", "text", "other")
+            .mapInArrow(_confirm(shingle_words, percent), "a long, b long, linked boolean"), "compared")
+        compared = found if compared is None else compared.union(found)
+        if not found.where("linked").isEmpty():
+            labels = connected_components(compared.where("linked"), workspace)
 
     named = classes.select("set_a", "set_b", "id")
     if labels is not None:
