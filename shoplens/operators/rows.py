@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,27 +58,22 @@ def filter_valid_references(
     return child.join(parent.select(*on), on=on, how="left_semi")
 
 
-def missing_references(
-    child: DataFrame, parent: DataFrame, on: str | Sequence[str]
-) -> DataFrame:
-    """Rows of ``child`` whose key is absent from ``parent`` (the complement of the above)."""
-    on = [on] if isinstance(on, str) else list(on)
-    return child.join(parent.select(*on), on=on, how="left_anti")
-
-
-# Most rows a key table may hold to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Tasks over which the rows of one hot key spread when a join has to shuffle them.
+SALTS = 32
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+def spread_join(
+    rows: DataFrame, keyed: DataFrame, on: str, row_id: str = "order_item_id", how: str = "inner"
+) -> DataFrame:
+    """Join many ``rows`` to ``keyed``, which holds one row per ``on``.
 
-    ``df`` is checkpointed first (computed once, lineage cut), then counted;
-    above the bound Spark plans an ordinary shuffle join, with adaptive skew
-    handling.
+    Each row goes to one of ``SALTS`` parts of its key, chosen by ``row_id``, and
+    ``keyed`` is repeated once per part. A key with a large share of all rows is
+    thus shared out over tasks at every size. Spark still broadcasts a small ``keyed``.
     """
-    stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    parts = keyed.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    part = F.pmod(F.xxhash64(row_id), F.lit(SALTS)).cast("int")
+    return rows.withColumn("__part", part).join(parts, [on, "__part"], how).drop("__part")
 
 
 def missing_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
@@ -97,16 +92,11 @@ def with_missing_flag(
 ) -> DataFrame:
     """Add a boolean ``flag``: is ``child_key`` absent from ``parent``'s ``parent_key`` values.
 
-    The child rows meet only the (small, size-checked) set of missing keys,
-    so the fact table is never shuffled on its skewed reference key.
+    The child rows meet only the set of missing keys, which is small in sound
+    data, and spread over tasks where it is not. A null key is absent.
     """
-    missing = checked_broadcast(
-        missing_keys(child, parent, child_key, parent_key).withColumn("__hit", F.lit(True))
-    )
-    joined = child.join(missing, child[child_key].eqNullSafe(missing["__k"]), "left")
-    return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__k", "__hit")
-
-
-def sum_or_zero(c: Column) -> Column:
-    """A sum that is 0 rather than null over no values."""
-    return F.coalesce(F.sum(c), F.lit(0))
+    missing = missing_keys(child, parent, child_key, parent_key).select(
+        F.col("__k").alias(child_key), F.lit(True).alias("__hit"))
+    joined = spread_join(child, missing, child_key, how="left")
+    absent = F.col("__hit").isNotNull() | F.col(child_key).isNull()
+    return joined.withColumn(flag, absent).select(*child.columns, flag)

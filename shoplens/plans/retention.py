@@ -34,7 +34,7 @@ from shoplens.functions.segments import (
     segment_label,
     thresholds_from_struct,
 )
-from shoplens.operators.rows import checked_broadcast, distinct_by_key, distinct_lines
+from shoplens.operators.rows import distinct_by_key, distinct_lines, spread_join
 from shoplens.plans.imports import UPSERT_CUSTOMERS_SQL, UPSERT_ORDER_LINES_SQL
 
 MONEY_SUM = "decimal(31,2)"
@@ -351,9 +351,8 @@ def rfm_at_snapshots(
     with_first = per_order_day.withColumn(
         "first_day", F.min("order_date").over(Window.partitionBy("customer_id", "order_id"))
     )
-    # one row per calendar day: bounded by the calendar span, checked before broadcasting
-    days = checked_broadcast(_date_to_snapshot(valid.select("order_date").distinct(), index))
-    tagged = with_first.join(days, "order_date")
+    days = _date_to_snapshot(valid.select("order_date").distinct(), index)
+    tagged = spread_join(with_first, days, "order_date", row_id="order_id")
     activity = tagged.groupBy("customer_id", "snap").agg(
         F.count_if(F.col("order_date") == F.col("first_day")).alias("new_orders"),
         F.sum("rev").alias("rev"),
@@ -551,8 +550,8 @@ def category_segment_mix(
     of unknown customers or products drop out.
     """
     segments = rfm_segments(customers, lines, as_of, thresholds).select("customer_id", "customer_segment")
-    catalog = checked_broadcast(distinct_by_key(products, "product_id").select("product_id", "category"))
-    per_customer = distinct_lines(lines).join(catalog, "product_id").groupBy("customer_id", "category").agg(
+    catalog = distinct_by_key(products, "product_id").select("product_id", "category")
+    per_customer = spread_join(distinct_lines(lines), catalog, "product_id").groupBy("customer_id", "category").agg(
         F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("rev"),
     )
     mix = per_customer.join(segments, "customer_id").groupBy("customer_segment", "category").agg(

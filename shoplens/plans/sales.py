@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import div_half_up, format_money, line_revenue, month_label
-from shoplens.operators.rows import checked_broadcast, distinct_by_key, distinct_lines, with_missing_flag
+from shoplens.operators.rows import distinct_by_key, distinct_lines, spread_join, with_missing_flag
 from shoplens.plans.retention import rfm_segments
 
 MONEY_SUM = "decimal(31,2)"
@@ -144,16 +144,12 @@ ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST
 
 
 def _catalog(products: DataFrame, *columns: str) -> DataFrame:
-    """One row per product with ``columns``, broadcast when its size allows.
-
-    Lines meet the catalog at line grain here; a broadcast catalog keeps the
-    skewed product_id from ever being a shuffle key of the fact table.
-    """
-    return checked_broadcast(distinct_by_key(products, "product_id").select("product_id", *columns))
+    """One row per product with ``columns``."""
+    return distinct_by_key(products, "product_id").select("product_id", *columns)
 
 
 def _lines_with_category(products: DataFrame, lines: DataFrame) -> DataFrame:
-    return distinct_lines(lines).join(_catalog(products, "category"), "product_id")
+    return spread_join(distinct_lines(lines), _catalog(products, "category"), "product_id")
 
 
 def monthly_category_revenue(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -267,7 +263,7 @@ def order_price_vs_catalog(products: DataFrame, lines: DataFrame) -> DataFrame:
     priced = distinct_lines(lines).where(F.col("unit_price_at_order").isNotNull())
     ratio = (F.col("unit_price_at_order") / F.col("unit_price")).cast("double")
     return (
-        priced.join(catalog, "product_id")
+        spread_join(priced, catalog, "product_id")
         .withColumn("ratio", ratio)
         .groupBy("product_id")
         .agg(
@@ -300,7 +296,7 @@ GROUP BY product_id
 def enrich_lines_with_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line of a known product with name, category, catalog price and line revenue."""
     catalog = _catalog(products, "product_name", "category", "unit_price")
-    return distinct_lines(lines).join(catalog, "product_id").select(
+    return spread_join(distinct_lines(lines), catalog, "product_id").select(
         "order_item_id", "order_id", "customer_id", "product_id", "quantity",
         "unit_price_at_order", "order_date", "product_name", "category", "unit_price",
         line_revenue().alias("line_revenue"),

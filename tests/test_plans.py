@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shoplens.operators.rows import with_missing_flag
 from shoplens.plans import quality, retention, sales, sketches, stand_in
 from shoplens.sources.tables import read_shop
 
@@ -67,3 +68,24 @@ def test_scans_are_pruned_and_filtered(spark, shop):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in text
     text = plan_text(sales.monthly_revenue(shop.order_lines))
     assert "customer_id" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_hot_products_spread_when_lines_are_shuffled(spark, shop):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (sales.enrich_lines_with_products(shop.products, shop.order_lines),
+                   sales.order_price_vs_catalog(shop.products, shop.order_lines)):
+            text = plan_text(df)
+            assert "BroadcastHashJoin" not in text
+            assert re.search(r"Exchange hashpartitioning\(product_id#\d+L?, __part#\d+", text)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_missing_flag_counts_null_keys_as_absent(spark):
+    rows = spark.createDataFrame([(1, 10), (2, 11), (3, None)], "order_item_id int, product_id int")
+    known = spark.createDataFrame([(10,), (10,), (None,)], "product_id int")
+    flagged = with_missing_flag(rows, known, "product_id", "product_id", "missing")
+    assert sorted((r.order_item_id, r.missing) for r in flagged.collect()) == [
+        (1, False), (2, True), (3, True)]
