@@ -84,12 +84,6 @@ def format_money(amount: ColumnOrName, grouped: bool = True) -> Column:
     )
 
 
-def text_is_null_marker(text: ColumnOrName) -> Column:
-    """True for text that is empty or spells ``NULL`` in any letter case."""
-    c = _col(text)
-    return (c == F.lit("")) | (F.upper(c) == F.lit("NULL"))
-
-
 def div_half_up(num: ColumnOrName, den: ColumnOrName, scale: int = 2,
                 result: str = "decimal(31,2)") -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, exactly.

@@ -50,14 +50,6 @@ def keep_first(
     return first.select(*[F.col(f"__first.{c}").alias(c) for c in df.columns])
 
 
-def filter_valid_references(
-    child: DataFrame, parent: DataFrame, on: str | Sequence[str]
-) -> DataFrame:
-    """Rows of ``child`` whose key exists in ``parent``; repeated parent keys repeat nothing."""
-    on = [on] if isinstance(on, str) else list(on)
-    return child.join(parent.select(*on), on=on, how="left_semi")
-
-
 #: Tasks over which the rows of one hot key spread when a join has to shuffle them.
 SALTS = 32
 

@@ -114,16 +114,6 @@ def import_customer_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(_checked(rows, parsed), CUSTOMER_COLUMNS)
 
 
-def latest_versions(valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key, the landed row with the latest (received_at, file_name, row_no)."""
-    packed = F.struct(*[F.col(c) for c in POSITION], *[F.col(c) for c in columns if c != key])
-    latest = valid.groupBy(key).agg(F.max(packed).alias("__v"))
-    return latest.select(
-        key, *[F.col(f"__v.{c}").alias(c) for c in POSITION],
-        *[F.col(f"__v.{c}").alias(c) for c in columns if c != key],
-    )
-
-
 def merge_latest(stored: DataFrame, valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Stored rows replaced or extended by the latest valid landed row per key.
 

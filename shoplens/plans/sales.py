@@ -182,14 +182,14 @@ def country_revenue(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Buyers, orders and revenue per customer country as stored; unknown customers dropped.
 
     Lines are first reduced to one row per (customer, order), then joined to
-    the customers' countries; the hot customer is pre-aggregated map-side.
+    the customers' countries; a customer with very many orders spreads over tasks.
     """
     per_order = distinct_lines(lines).groupBy("customer_id", "order_id").agg(
         F.sum(line_revenue()).alias("rev")
     )
     people = distinct_by_key(customers, "customer_id").select("customer_id", "country")
     return (
-        per_order.join(people, "customer_id")
+        spread_join(per_order, people, "customer_id", row_id="order_id")
         .groupBy("country")
         .agg(
             F.count_distinct("customer_id").alias("buyers"),
