@@ -8,8 +8,7 @@ records, every record the smallest label of its emails, and then the label of
 its label. Each round's labels are checkpointed (lineage stays one round
 long), and the loop stops when no label changes: labels only ever decrease
 to another node id, so it always ends, and no round limit can cut a long chain
-of shared emails short. A popular email is a hot key only for a ``min``
-aggregate, which Spark combines map-side.
+of shared emails short. The records of a popular email spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.rows import spread_join
 from shoplens.plans.imports import import_customer_files, strip_space
 from shoplens.plans.quality import email_match_key
 
@@ -34,11 +34,14 @@ def email_links(customers: DataFrame, landed: DataFrame) -> DataFrame:
 def connected_groups(links: DataFrame, node: str = "customer_id", key: str = "key") -> DataFrame:
     """Per node: ``group_id``, the smallest node of its component, and ``group_size``."""
     nodes = links.select(node).distinct()
-    edges = links.where(F.col(key).isNotNull()).select(node, key).distinct().checkpoint()
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
+    edges = links.where(F.col(key).isNotNull()).select(node, key).distinct()
+    # most nodes share no key; they are their own group and take no part in the rounds
+    shared = edges.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    edges = spread_join(edges, shared, key, row_id=node).select(node, key).checkpoint()
+    labels = edges.select(node, F.col(node).alias("label")).distinct().checkpoint()
     while True:
         key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("cand"))
+        via_keys = spread_join(edges, key_min, key, row_id=node).groupBy(node).agg(F.min("kl").alias("cand"))
         step = labels.join(via_keys, node, "left").select(
             node, F.least("label", F.coalesce("cand", "label")).alias("label")
         )
@@ -53,6 +56,7 @@ def connected_groups(links: DataFrame, node: str = "customer_id", key: str = "ke
         labels = jumped
         if changed == 0:
             break
+    labels = nodes.join(labels, node, "left").select(node, F.coalesce("label", node).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col(node).cast("bigint").alias(node), F.col("label").cast("bigint").alias("group_id"),
