@@ -4,6 +4,10 @@ Every text gets two small collections of hashes. A table key combines one hash o
 the first collection with one of the second, so 8 + 8 hashes give 64 tables where
 plain banding computes 64 hashes. Texts that share a key are candidates; a link is
 accepted only after the full shingle sets are compared.
+
+Most members of a large group are joined by comparisons with a few leaders. What then still
+shares a key without being joined is searched exactly: sets that are enough alike have one
+of their rarest shingles in common.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ from shoplens.llm.storage import Workspace
 HASHES_PER_COLLECTION = 8
 MINIMA_PER_HASH = 2
 ROUNDS = 6
+#: Shingles are ranked by how often their slot of this many hash bits occurs. Texts that
+#: share a slot cost comparisons, never links.
+RARITY_BITS = 20
 
 _SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, "
               "first array<long>, second array<long>")
@@ -83,6 +90,80 @@ def _confirm(shingle_words: int, percent: int):
     return run
 
 
+def _count_slots(shingle_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        for batch in batches:
+            for part in text_slices(batch):
+                for values in shingle_sets(part.column("text").to_pylist(), shingle_words, WHITESPACE_WORDS):
+                    np.add.at(counts, values >> np.uint64(64 - RARITY_BITS), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+    return run
+
+
+def _rarest(shingle_words: int, percent: int, counts: np.ndarray):
+    """The rarest shingles of each text, as many as a similar text can lack and one more.
+
+    ``rest`` is the number of shingles from this one on. ``leads`` marks those that suffice
+    for the smaller text of a pair.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                sets = shingle_sets(part.column("text").to_pylist(), shingle_words, WHITESPACE_WORDS)
+                rows, shingles, rests, leads = [], [], [], []
+                for values in sets:
+                    n = len(values)
+                    order = np.argsort(counts[values >> np.uint64(64 - RARITY_BITS)], kind="stable")
+                    long = n + 1 - -(-percent * n // 100)
+                    short = n + 1 - -(-2 * percent * n // (100 + percent))
+                    places = np.arange(min(long, n))
+                    rows.append(len(places))
+                    shingles.append(values[order[: len(places)]])
+                    rests.append(n - places)
+                    leads.append(places < short)
+                owner = pa.array(np.repeat(np.arange(len(sets)), rows))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(owner), part.column("component").take(owner),
+                     pa.array(np.repeat([len(x) for x in sets], rows).astype(np.int64)),
+                     pa.array(np.concatenate(shingles).view(np.int64)),
+                     pa.array(np.concatenate(rests).astype(np.int64)), pa.array(np.concatenate(leads))],
+                    ["id", "component", "size", "shingle", "rest", "leads"])
+
+    return run
+
+
+def _similar_pairs(texts: DataFrame, shingle_words: int, percent: int, workspace: Workspace) -> DataFrame:
+    """All pairs (a, b) of different components that can be linked; ``texts`` has id, component, text.
+
+    With the shingles of all texts in one order, rarest first, let a pair's first common one
+    have ``rest`` shingles from it on in each text: the pair has no more than the smaller
+    ``rest`` in common. So each linked pair meets at a shingle where both rests are large enough.
+    """
+    counts = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+    slots = texts.select("text").mapInArrow(_count_slots(shingle_words), "slot long, n long").groupBy(
+        "slot").agg(F.sum("n").alias("n")).toPandas()
+    counts[slots["slot"].to_numpy(dtype=np.int64)] = slots["n"].to_numpy(dtype=np.int64)
+    rare = workspace.save(
+        texts.mapInArrow(
+            _rarest(shingle_words, percent, counts),
+            "id long, component long, size long, shingle long, rest long, leads boolean"), "rarest")
+    split = rare.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rare = rare.join(split.select("shingle"), "shingle", "left_semi")
+    small, large = rare.where("leads").alias("s"), rare.alias("l")
+    enough = (100 + percent) * F.least("s.rest", "l.rest") >= percent * (F.col("s.size") + F.col("l.size"))
+    return (
+        small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.size") <= F.col("l.size"))
+                   & (F.col("s.component") != F.col("l.component")) & enough)
+        .select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -99,11 +180,13 @@ def near_duplicates(
     takes that of equal texts, or null. An empty table gives an empty result.
 
     Texts with equal sets count as one from the start. In each shared table key the
-    members are compared with one leader, never with each other. The first round takes
-    each text only through its fullest key, which joins most of a large group at one
-    comparison a text. The next ones take all keys that still hold several components,
-    first with the member that shares most keys as leader, then with others. No two
-    texts are compared twice.
+    members are first compared with one leader. The first round takes each text only
+    through its fullest key, which joins most of a large group at one comparison a text.
+    The next ones take all keys that still hold several components, first with the member
+    that shares most keys as leader, then with others. At last the members of keys that
+    hold several components even then are compared with each other wherever their rarest
+    shingles allow a link, so no link between two texts of one key is missed. No two texts
+    are compared twice.
     """
     workspace = Workspace(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", "text")
@@ -128,13 +211,28 @@ def near_duplicates(
         .dropDuplicates(["doc_id"]), "texts")
 
     compared, labels = None, None
+
+    def reached(rows: DataFrame) -> DataFrame:
+        if labels is None:
+            return rows.withColumn("component", F.col("id"))
+        return rows.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal compared, labels
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        both = pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a").join(
+            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+        found = workspace.save(
+            both.select("a", "b", "text", "other")
+            .mapInArrow(_confirm(shingle_words, percent), "a long, b long, linked boolean"), "compared")
+        compared = found if compared is None else compared.union(found)
+        if not found.where("linked").isEmpty():
+            labels = connected_components(compared.where("linked"), workspace)
+
     for turn in range(ROUNDS):
-        current = members if turn else ranks.select("fullest.key", "id", "weight")
-        current = current.withColumn("component", F.col("id"))
-        if labels is not None:
-            current = current.drop("component").join(
-                labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-                "component", F.coalesce("component", "id"))
+        current = reached(members if turn else ranks.select("fullest.key", "id", "weight"))
         # A few orders only, so that most keys of a group agree on the leader.
         chance = F.pmod(
             F.xxhash64("id", F.pmod("key", F.lit(16)), F.lit(turn)), F.lit(1000)) / 1000
@@ -146,21 +244,19 @@ def near_duplicates(
                  F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high")
         )
-        pairs = (
+        compare(
             current.join(leaders, "key").where("component <> leads")
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-            .distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        both = pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a").join(
-            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-        found = workspace.save(
-            both.select("a", "b", "text", "other")
-            .mapInArrow(_confirm(shingle_words, percent), "a long, b long, linked boolean"), "compared")
-        compared = found if compared is None else compared.union(found)
-        if not found.where("linked").isEmpty():
-            labels = connected_components(compared.where("linked"), workspace)
+            .distinct())
+
+    current = reached(members)
+    split = current.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = current.join(split, "key", "left_semi").select("id", "component").distinct()
+    apart = workspace.save(
+        apart.join(texts.withColumnRenamed("doc_id", "id"), "id").select("id", "component", "text"), "apart")
+    if not apart.isEmpty():
+        compare(_similar_pairs(apart, shingle_words, percent, workspace))
 
     named = classes.select("set_a", "set_b", "id")
     if labels is not None:

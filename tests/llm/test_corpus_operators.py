@@ -66,6 +66,17 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    """Pages share 79 percent with every other page and 89 percent with their own copy."""
+    template = [f"shared{k}" for k in range(88)]
+    rows = []
+    for page in range(600):
+        own = [f"pair{page // 2}x{k}" for k in range(6)] + [f"page{page}x{k}" for k in range(6)]
+        rows.append((page, " ".join(template + own), "aa"))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), 1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {page: page // 2 * 2 for page in range(600)}
+
+
 def test_contained_items_are_found(spark, docs):
     inside = " ".join(prose(7).split()[20:50])
     items = spark.createDataFrame(
