@@ -1,11 +1,11 @@
-"""Remove passages that repeat across documents by winnowing over line hashes.
+"""Remove passages that repeat across documents by hashes of their shortest long enough parts.
 
 A text is cut into lines: at line ends and after sentences, so a passage is also found in
-the middle of a paragraph. Neighbouring lines are hashed in pairs, since single short lines
-recur by chance. The smallest hash of every window of pairs becomes a fingerprint; two
-documents that share a long enough run share one. Each later fingerprint is joined with the
-first document that has it, the match is extended line by line in both directions, and later
-runs of enough words are deleted. Spark expressions do all of it.
+the middle of a paragraph. From every line on, the fewest lines that have enough words make
+a window, and so do the fewest lines up to every line. The windows inside a repeated run
+cover all of it, so a line belongs to one exactly when one of its windows occurs earlier.
+No two documents are compared, whichever of them holds how much of a passage. Spark
+expressions do all of it.
 """
 
 from __future__ import annotations
@@ -15,11 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import Workspace
 
-#: Pairs of lines per window. A repeated run of one line more always shares a fingerprint.
-WINDOW = 3
-
-#: Lines compared on both sides of a match before whole documents are compared.
-NEAR_LINES = 16
+#: Lines looked at first for a window; only short lines need more.
+NEAR_LINES = 8
 
 
 def lines_of(text: Column) -> Column:
@@ -38,110 +35,100 @@ def _words_of(code: Column) -> Column:
     return F.shiftright(code, 50)
 
 
-def _fingerprints(min_words: int) -> Column:
-    """(code, position) of the chosen pairs of lines, and of lines that are long enough alone.
-
-    Chosen are the minima of all windows and, for runs with fewer lines than a window needs,
-    pairs with many words: one pair of such a run has ``min_words / (WINDOW - 1)`` or more.
-    """
-
-    def place(pair: Column, position: Column) -> Column:
-        lowest = F.lit(False)
-        for before in range(WINDOW):
-            near = [F.get("pairs", position + k) for k in range(-before, WINDOW - before) if k]
-            lowest = lowest | (pair <= F.coalesce(F.least(*near), pair))
-        words = _words_of(F.get("codes", position)) + _words_of(F.get("codes", position + 1))
-        return F.struct(pair.alias("code"), position.alias("position"),
-                        (lowest | (words >= min_words // (WINDOW - 1))).alias("chosen"))
+def _lines_needed(lines: Column, min_words: int) -> Column:
+    """How many of ``lines``, from the first on, have ``min_words`` words; null if all have fewer."""
+    one_line, words = 1 << 32, F.lit((1 << 32) - 1)
+    return F.aggregate(
+        lines, F.lit(0).cast("long"),
+        lambda total, code: F.when(
+            total.bitwiseAND(words) < min_words, total + one_line + _words_of(code)).otherwise(total),
+        lambda total: F.when(
+            total.bitwiseAND(words) >= min_words, F.shiftright(total, 32).cast("int")))
 
-    def alone(code: Column, position: Column) -> Column:
-        return F.struct(code.alias("code"), position.alias("position"),
-                        (_words_of(code) >= min_words).alias("chosen"))
 
-    return F.filter(F.concat(F.transform("pairs", place), F.transform("codes", alone)),
-                    lambda line: line["chosen"])
+def _ahead(min_words: int) -> Column:
+    """For every line, how many lines from it on make a window. A line has at least one word."""
+    return F.transform("codes", lambda _, i: F.coalesce(*[
+        _lines_needed(F.slice("codes", i + 1, F.lit(most)), min_words) for most in (NEAR_LINES, min_words)]))
 
 
-def _runs(min_words: int) -> Column:
-    """(start, end, words) of the runs of true values in ``same`` that have enough words.
+def _behind(min_words: int) -> Column:
+    """For every line, how many lines up to it make a window."""
 
-    ``same`` tells from line ``offset`` on whether a line matches.
-    """
+    def back(i: Column, most: int) -> Column:
+        start = F.greatest(i + 1 - most, F.lit(0))
+        return F.reverse(F.slice("codes", start + 1, i + 1 - start))
 
-    def edges(step: int) -> Column:
-        def edge(same: Column, i: Column) -> Column:
-            return F.when(same & ~F.coalesce(F.get("same", i + step), F.lit(False)), i)
+    return F.transform("codes", lambda _, i: F.coalesce(*[
+        _lines_needed(back(i, most), min_words) for most in (NEAR_LINES, min_words)]))
 
-        return F.array_compact(F.transform("same", edge))
 
-    def measured(run: Column) -> Column:
-        start, end = F.col("offset") + run["first"], F.col("offset") + run["last"] + 1
-        lines = F.slice("codes", start + 1, end - start)
-        words = F.aggregate(lines, F.lit(0).cast("long"), lambda total, code: total + _words_of(code))
-        return F.struct(start.alias("start"), end.alias("end"), words.alias("words"))
+def _windows() -> Column:
+    """(code, start, end) of all windows, each once."""
 
-    runs = F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
-    return F.filter(F.transform(runs, measured), lambda run: run["words"] >= min_words)
+    def window(start: Column, lines: Column) -> Column:
+        return F.struct(F.xxhash64(F.slice("codes", start + 1, lines)).alias("code"),
+                        start.alias("start"), (start + lines).alias("end"))
 
+    return F.array_compact(F.concat(
+        F.transform("ahead", lambda n, i: F.when(n.isNotNull(), window(i, n))),
+        F.transform("behind", lambda n, i: F.when(F.get("ahead", i + 1 - n) != n, window(i + 1 - n, n)))))
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """(doc_id, first_doc, start, end, words): runs of lines that an earlier place already has.
 
-    Earlier means a smaller ``doc_id`` or the same document further up. ``start`` and ``end``
-    are line numbers from 0, ``end`` exclusive. Lines are equal when they agree but for case
-    and surrounding space. Every repeated run of whole lines with at least ``min_words`` words
-    shares a fingerprint; runs may overlap when they repeat different documents. Null and
-    empty texts and rows without ``doc_id`` have no runs; rows that repeat an id count once.
-    """
+def _runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """The runs (doc_id, first_doc, start, end), and the hashed lines of every document."""
     workspace = Workspace(docs.sparkSession, "repeated-passages")
     coded = docs.where("doc_id is not null and text <> ''").select(
         "doc_id", F.transform(lines_of(F.col("text")), _code).alias("codes"))
     coded = workspace.save(coded, "codes")
-    pair = F.transform(
-        F.slice("codes", 1, F.size("codes") - 1),
-        lambda code, i: F.xxhash64(code, F.get("codes", i + 1)))
-    prints = workspace.save(
-        coded.withColumn("pairs", pair).select("doc_id", F.inline(_fingerprints(min_words))).drop("chosen"),
-        "prints")
+    windows = workspace.save(
+        coded.withColumn("ahead", _ahead(min_words)).withColumn("behind", _behind(min_words))
+        .select("doc_id", F.inline(_windows())), "windows")
     first = workspace.save(
-        prints.groupBy("code")
-        .agg(F.min("doc_id").alias("first_doc"), F.min_by("position", "doc_id").alias("first_position"),
-             F.count("*").alias("n"))
+        windows.groupBy("code").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
         .where("n > 1").drop("n"), "first")
-    # Within one document the later of the two places is the repeat.
-    itself = F.col("doc_id") == F.col("first_doc")
-    later = F.when(itself, F.greatest("position", "first_position")).otherwise(F.col("position"))
-    earlier = F.when(itself, F.least("position", "first_position")).otherwise(F.col("first_position"))
-    matches = (
-        prints.join(first, "code")
-        .select("doc_id", "first_doc", later.alias("at"), (later - earlier).alias("shift"))
-        .where("doc_id <> first_doc or shift > 0")
-        .groupBy("doc_id", "first_doc", "shift")
-        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    )
-    aligned = matches.join(coded, "doc_id").join(
-        coded.select(F.col("doc_id").alias("first_doc"), F.col("codes").alias("earlier")), "first_doc")
-
-    def compare(start: Column, end: Column) -> Column:
-        return F.transform(
-            F.slice("codes", start + 1, end - start),
-            lambda code, i: F.get("earlier", start + i - F.col("shift")).eqNullSafe(code))
-
-    # Most matches end close by. Only those that go on need all lines of a long document.
-    lines = F.size("codes")
-    goes_on = (F.get("near", F.lit(0)) & (F.col("from") > 0)) | (
-        F.element_at("near", -1) & (F.col("to") < lines))
-    return (
-        aligned.withColumn("from", F.greatest(F.col("low") - NEAR_LINES, F.lit(0)))
-        .withColumn("to", F.least(F.col("high") + 2 + NEAR_LINES, lines))
-        .withColumn("near", compare(F.col("from"), F.col("to")))
-        .select("doc_id", "first_doc", "codes",
-                F.when(goes_on, F.lit(0)).otherwise(F.col("from")).alias("offset"),
-                F.when(goes_on, compare(F.lit(0), lines)).otherwise(F.col("near")).alias("same"))
-        .select("doc_id", "first_doc", F.inline(_runs(min_words)))
-        .distinct()
+    # Within one document the first place stays: sorted by code, it has no equal one before it.
+    later = F.filter("places", lambda x, i: (x["first_doc"] < F.col("doc_id")) | F.coalesce(
+        F.get("places", i - 1)["code"] == x["code"], F.lit(False)))
+    found = (
+        windows.join(first, "code").groupBy("doc_id")
+        .agg(F.array_sort(F.collect_set(F.struct("code", "start", "end", "first_doc"))).alias("places"))
+        .select("doc_id", F.array_sort(F.transform(
+            later, lambda x: F.struct(x["first_doc"], x["start"], x["end"]))).alias("places"))
     )
 
+    def edges(step: int, name: str) -> Column:
+        """Starts or ends of windows that do not touch the one before or after them."""
+
+        def edge(x: Column, i: Column) -> Column:
+            near = F.get("places", i + step)
+            touches = (near["start"] <= x["end"]) & (x["start"] <= near["end"])
+            return F.when(~F.coalesce((near["first_doc"] == x["first_doc"]) & touches, F.lit(False)),
+                          F.struct(x["first_doc"].alias("first_doc"), x[name].alias(name)))
+
+        return F.array_compact(F.transform("places", edge))
+
+    runs = F.zip_with(edges(-1, "start"), edges(1, "end"), lambda x, y: F.struct(
+        x["first_doc"].alias("first_doc"), x["start"].alias("start"), y["end"].alias("end")))
+    return found.select("doc_id", F.inline(runs)), coded
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """(doc_id, first_doc, start, end, words): runs of lines that an earlier place already has.
+
+    Earlier means a smaller ``doc_id`` or the same document further up. ``start`` and ``end``
+    are line numbers from 0, ``end`` exclusive. Lines are equal when they agree but for case
+    and surrounding space. Every line of a run of whole lines with at least ``min_words``
+    words that any earlier place has is in a run here; runs overlap when their parts first
+    occur in different documents. Null and empty texts and rows without ``doc_id`` have no
+    runs; rows that repeat an id count once.
+    """
+    runs, coded = _runs(docs, min_words)
+    lines = F.slice("codes", F.col("start") + 1, F.col("end") - F.col("start"))
+    words = F.aggregate(lines, F.lit(0).cast("long"), lambda total, code: total + _words_of(code))
+    return runs.join(coded.dropDuplicates(["doc_id"]), "doc_id").select(
+        "doc_id", "first_doc", "start", "end", words.alias("words"))
+
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with later copies of passages cut from ``text``; ``removed`` lists the runs.
@@ -151,7 +138,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     column of that name in ``docs`` is replaced.
     """
     docs = docs.drop("removed")
-    runs = repeated_runs(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
+    runs = _runs(docs, min_words)[0].groupBy(F.col("doc_id").alias("_id")).agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "first_doc"))).alias("removed"))
     kept = F.filter("_lines", lambda line, i: ~F.exists(
         "removed", lambda run: (run["start"] <= i) & (i < run["end"])))

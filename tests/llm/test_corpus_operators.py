@@ -139,6 +139,31 @@ def test_later_passages_are_cut(spark):
     assert found == {i: t for i, t, _ in rows} | {2: "Other words. Last one.", 6: "Between. "}
 
 
+def test_passages_are_cut_whoever_quotes_them(spark):
+    """Against brute force: an earlier document may hold only a part of what two later ones share."""
+    draw = random.Random(8)
+    lines = [prose(1000 + i, draw.choice([3, 12, 20])).replace(".", "") + "\n" for i in range(12)]
+    rows = []
+    for i in range(60):
+        start = draw.randrange(10)
+        text = f"Start {i}\n" + "".join(lines[start:start + draw.randrange(2, 9)]) + f"End {i}\n"
+        rows.append((i, text + (text if i % 20 == 0 else ""), "x"))
+    split = {i: text.splitlines(keepends=True) for i, text, _ in rows}
+    wanted, seen = {}, set()
+    for i, own in split.items():
+        cut = set()
+        for start, end in sorted(itertools.combinations(range(len(own) + 1), 2)):
+            run = tuple(own[start:end])
+            if sum(len(line.split()) for line in run) >= 50:
+                if run in seen:
+                    cut.update(range(start, end))
+                seen.add(run)
+        wanted[i] = "".join(line for k, line in enumerate(own) if k not in cut)
+    table = spark.createDataFrame(rows, DOCS)
+    assert {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(table).collect()} == wanted
+    assert all(r.words >= 50 for r in repeated_passages.repeated_runs(table).collect())
+
+
 @pytest.mark.parametrize("text, kind, span", [
     ("write to ann [at] mail [dot] example now", "email", "ann [at] mail [dot] example"),
     ("mail аnn@example.org", "email", "аnn@example.org"),
