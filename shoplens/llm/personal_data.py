@@ -38,11 +38,16 @@ _SPELLED = re.compile(rf"\b{_ONE_DIGIT}(?:[ ,-]+{_ONE_DIGIT}){{3,}}\b", re.I)
 _DIGIT_NAME = re.compile(_ONE_DIGIT, re.I)
 _AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
 _DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
+#: A plain "at" before a price or a time is no disguise.
+_PLAIN_AT = r"\s+at\s+(?!\d+\.\d)"
 _ADDRESS = re.compile(
-    rf"[\w.%+-]{{1,64}}(?:@|{_AT}|\s+at\s+)[\w-]{{1,63}}(?:(?:\.|{_DOT}|\s+dot\s+)[\w-]{{1,63}}){{1,8}}", re.I)
+    rf"[\w.%+-]{{1,64}}(?:@|{_AT}|{_PLAIN_AT})[\w-]{{1,63}}(?:(?:\.|{_DOT}|\s+dot\s+)[\w-]{{1,63}}){{1,8}}", re.I)
 _AT_OR_DOT = re.compile(rf"(?P<at>{_AT}|\s+at\s+)|(?P<dot>{_DOT}|\s+dot\s+)", re.I)
 _ODD = re.compile("[" + re.escape("".join(LOOK_ALIKES) + INVISIBLE) + "]")
-_WORDY = re.compile(rf"{_ONE_DIGIT}[ ,-]+{_ONE_DIGIT}|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s", re.I)
+#: Passes every text that ``_SPELLED`` or a disguised ``_ADDRESS`` can match.
+_WORDY = re.compile(
+    rf"{_ONE_DIGIT}[ ,-]+{_ONE_DIGIT}|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|{_PLAIN_AT}[\w-]+\.[\w-]",
+    re.I)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

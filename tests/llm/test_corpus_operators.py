@@ -166,6 +166,7 @@ def test_passages_are_cut_whoever_quotes_them(spark):
 
 @pytest.mark.parametrize("text, kind, span", [
     ("write to ann [at] mail [dot] example now", "email", "ann [at] mail [dot] example"),
+    ("write to ann at mail.example.org now", "email", "ann at mail.example.org"),
     ("mail аnn@example.org", "email", "аnn@example.org"),
     ("card four one one one 1111 1111 1111 ok", "card", "four one one one 1111 1111 1111"),
 ])
@@ -174,6 +175,10 @@ def test_disguised_data_maps_back_to_the_source(text, kind, span):
     assert [text[s["start"]:s["end"]] for s in found] == [span]
 
 
+def test_prices_and_times_are_no_addresses():
+    assert personal_data.all_spans("sold at 9.99 each, open at 3.30pm [at] the gate") == []
+
+
 def test_plain_emails_equal_the_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     draw = random.Random(4)
