@@ -101,6 +101,14 @@ class SummaryState:
         self._put(_summaries(self._written("contrib", 0, attempt)), "summary", 0, attempt)
         commit_attempt(self.spark, self.folder, "step", 0, attempt)
 
+    def unmerged(self, landed_valid: DataFrame) -> DataFrame:
+        """The landed rows that are newer than every merged version of their line."""
+        merged = self._read("lines").groupBy("order_item_id").agg(
+            F.max(F.struct("received_at", "file_name", "row_no")).alias("__merged"))
+        return landed_valid.join(merged, "order_item_id", "left").where(
+            F.col("__merged").isNull() | (F.struct("received_at", "file_name", "row_no") > F.col("__merged"))
+        ).select(*landed_valid.columns)
+
     def apply(self, step: int, landed_valid: DataFrame) -> None:
         """Merge one day's valid landed rows as ``step`` (reads only earlier steps)."""
         attempt = new_attempt()
@@ -161,22 +169,22 @@ def landing_days(landed_valid: DataFrame) -> list:
 def incremental_rfm_state(lines: DataFrame, landed: DataFrame, folder: str) -> DataFrame:
     """Start from the stored lines, merge each landing day in turn, return the final summary.
 
-    A day's step is its calendar number. Steps that ``folder`` already holds are not repeated,
-    so a later run, or one after a failure, merges only the days that are new.
+    Each day becomes a step after the last one in ``folder``. Landed rows that earlier steps
+    merged or outdated are left out, so a later run, or one after a failure, merges only what is new,
+    also when it arrives late for a day that is already merged.
     """
     spark = lines.sparkSession
     state = SummaryState(spark, folder)
     done = committed_keys(spark, folder, "step")
     if 0 not in done:
         state.start(lines)
-    valid, _ = import_line_files(landed)
+    valid = state.unmerged(import_line_files(landed)[0])
     valid = valid.withColumn("__day", F.to_date("received_at"))
     staging = f"{folder}/landed/{new_attempt()}"
     valid.write.mode("errorifexists").partitionBy("__day").parquet(staging)
-    staged = spark.read.parquet(staging)
-    for day in landing_days(staged):
-        if day.toordinal() not in done:
-            state.apply(day.toordinal(), staged.where(F.col("__day") == F.lit(day)).drop("__day"))
+    staged = spark.read.schema(valid.schema).parquet(staging)
+    for step, day in enumerate(landing_days(staged), start=max(done, default=0) + 1):
+        state.apply(step, staged.where(F.col("__day").eqNullSafe(F.lit(day))).drop("__day"))
     return state.current()
 
 

@@ -84,6 +84,19 @@ def test_incremental_state_goes_on_where_it_stopped(spark, data_root, tmp_path):
     assert commits.count() == commits.select("step").distinct().count() == 3
 
 
+def test_incremental_state_takes_late_rows_of_merged_days(spark, data_root, tmp_path):
+    tables = str(data_root / "sf0.001")
+    lines = read_table(spark, tables, "order_lines")
+    landed = read_table(spark, tables, "line_imports")
+    days = incremental.landing_days(landed)[:3]
+    grown = landed.where(F.to_date("received_at") <= F.lit(days[2]))
+    missed = (F.to_date("received_at") == F.lit(days[1])) | (F.col("row_no") % 2 == 0)
+    incremental.incremental_rfm_state(lines, grown.where(~missed), str(tmp_path / "a"))
+    resumed = incremental.incremental_rfm_state(lines, grown, str(tmp_path / "a"))
+    at_once = incremental.incremental_rfm_state(lines, grown, str(tmp_path / "b"))
+    assert sorted(resumed.collect()) == sorted(at_once.collect())
+
+
 def test_copies_do_not_depend_on_batches(spark, tmp_path):
     arrived = dt.datetime(2025, 7, 2, 6)
     rows = [("site01/a.csv", i, arrived, "1", "2", "3", "4", "1", "9.99", "2025-07-01") for i in (1, 2)]
