@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import PLAIN_WORDS, mix, text_slices, word_hashes
 
-#: Terms are counted by 18 bits of their hash, so the lexicon has a fixed size.
-TERM_BITS = 18
-#: Shares of documents that a term of the lexicon may occur in.
+#: Shares of documents that a term of the lexicon may occur in. The lower one bounds the
+#: size of the lexicon: the distinct terms of a mean text divided by it.
 BAND = (0.0003, 0.1)
 PARTS, PARTS_PER_SIZE, DIGITS = 96, 8, 4
 
@@ -26,31 +25,27 @@ _seeds = np.random.Generator(np.random.PCG64(23)).integers(0, 1 << 64, size=PART
 _limits = np.array([(1 << (64 - k // PARTS_PER_SIZE)) - 1 for k in range(PARTS)], dtype=np.uint64)
 
 
-def _slot(terms: np.ndarray) -> np.ndarray:
-    return (terms >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-
-
 def fit_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
-    """Which terms lie within the band, counted over all texts of ``docs``; a table of booleans."""
+    """The sorted hashes of the terms within the band, each counted over all texts of ``docs``."""
 
     def count(batches):
-        counts, rows = np.zeros(1 << TERM_BITS, dtype=np.int64), 0
         for batch in batches:
             for part in text_slices(batch):
-                for words in word_hashes(part.column("text").to_pylist(), PLAIN_WORDS):
-                    counts[np.unique(_slot(words))] += 1
-                    rows += 1
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], rows))], ["slot", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+                texts = word_hashes(part.column("text").to_pylist(), PLAIN_WORDS)
+                terms, counts = np.unique(np.concatenate([np.unique(x) for x in texts]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms.view(np.int64)), pa.array(counts.astype(np.int64))], ["term", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     rows = docs.count()
-    low, high = band[0] * rows, band[1] * rows
-    lexicon = np.zeros(1 << TERM_BITS, dtype=bool)
-    inside = counts.where((F.col("slot") >= 0) & F.col("n").between(low, high)).select("slot").toPandas()
-    lexicon[inside["slot"].to_numpy(dtype=np.int64)] = True
-    return lexicon
+    inside = counts.where(F.col("n").between(band[0] * rows, band[1] * rows)).select("term").toPandas()
+    return np.sort(inside["term"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
+def _within(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(lexicon, terms)
+    at[at == len(lexicon)] = 0
+    return terms[lexicon[at] == terms] if len(lexicon) else terms[:0]
 
 
 def fingerprint_of(words: np.ndarray, lexicon: np.ndarray) -> str:
@@ -59,7 +54,7 @@ def fingerprint_of(words: np.ndarray, lexicon: np.ndarray) -> str:
     A text without any term of the lexicon is hashed by all its terms.
     """
     terms = np.unique(words)
-    kept = terms[lexicon[_slot(terms)]] if len(terms) else terms
+    kept = _within(terms, lexicon)
     terms = kept if len(kept) else terms
     total = np.zeros(PARTS, dtype=np.uint64)
     for start in range(0, len(terms), 4096):

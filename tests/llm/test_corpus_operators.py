@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import (
     chat_format,
@@ -198,6 +199,16 @@ def test_fingerprints_tell_edits_from_other_texts(spark, docs):
     assert same == empty == 1 and missing == 0 and edited > other
 
 
+def test_words_of_one_text_do_not_change_its_fingerprint(spark):
+    shared = [(i, prose(i % 20, 50)) for i in range(100)]
+    rows = [(i, text + "".join(f" only{i}x{k}" for k in range(2000))) for i, text in shared]
+    lexicon = term_fingerprints.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string"), (0.015, 1.0))
+    assert len(lexicon) == len({word.strip(".") for _, text in shared for word in text.split()})
+    found = [spark.createDataFrame(x, "doc_id long, text string").select(
+        "doc_id", term_fingerprints.fingerprint(F.col("text"), lexicon)).collect() for x in (shared, rows)]
+    assert sorted(found[0]) == sorted(found[1])
+
+
 def test_languages_of_unseen_texts(spark):
     alphabets = {"xx": "abcde", "yy": "defgh"}
     rows = []
