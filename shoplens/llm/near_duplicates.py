@@ -36,7 +36,7 @@ ROUNDS = 6
 #: share a slot cost comparisons, never links.
 RARITY_BITS = 20
 
-_SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, "
+_SIGNATURE = ("doc_id long, text_hash long, n_shingles long, set_a long, set_b long, "
               "first array<long>, second array<long>")
 
 
@@ -68,9 +68,9 @@ def _sign(shingle_words: int):
                     for half in (signed[:, :HASHES_PER_COLLECTION], signed[:, HASHES_PER_COLLECTION:])
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(sizes.astype(np.int64)),
+                    [part.column("doc_id").cast(pa.int64()), part.column("text_hash"), pa.array(sizes.astype(np.int64)),
                      pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), *halves],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "first", "second"])
+                    ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "first", "second"])
 
     return run
 
@@ -177,7 +177,8 @@ def near_duplicates(
 
     A null or wordless text has an empty set and no links. Repeated rows give
     repeated result rows. A row without ``doc_id`` never names a component: it
-    takes that of equal texts, or null. An empty table gives an empty result.
+    takes that of equal texts, or null. Different texts that share a ``doc_id`` are
+    grouped each by itself. An empty table gives an empty result.
 
     Texts with equal sets count as one from the start. In each shared table key the
     members are first compared with one leader. The first round takes each text only
@@ -188,14 +189,20 @@ def near_duplicates(
     shingles allow a link, so no link between two texts of one key is missed. No two texts
     are compared twice.
     """
+    return _grouped(docs, shingle_words, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with ``text_hash``, ``set_a`` and ``set_b``, which tell rows of one id apart."""
     workspace = Workspace(docs.sparkSession, "near-duplicates")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = workspace.save(docs.mapInArrow(_sign(shingle_words), _SIGNATURE), "signatures")
     classes = workspace.save(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("id"), F.first("first").alias("first"),
-             F.first("second").alias("second")), "classes")
+        .agg(F.min_by("text_hash", "doc_id").alias("text_hash"), F.min("doc_id").alias("doc_id"),
+             F.first("first").alias("first"), F.first("second").alias("second"))
+        .withColumn("id", F.xxhash64("set_a", "set_b")), "classes")
 
     keys = classes.select("id", F.explode("first").alias("x"), "second").select(
         "id", "x", F.explode("second").alias("y")).select("id", F.xxhash64("x", "y").alias("key"))
@@ -207,8 +214,8 @@ def near_duplicates(
     members = workspace.save(
         members.join(ranks, "id").select("key", "id", "weight"), "weighted")
     texts = workspace.save(
-        docs.join(ranks.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"]), "texts")
+        docs.join(classes.join(ranks, "id", "left_semi").select("id", "doc_id", "text_hash"), ["doc_id", "text_hash"])
+        .select("id", "text").dropDuplicates(["id"]), "texts")
 
     compared, labels = None, None
 
@@ -222,8 +229,8 @@ def near_duplicates(
         nonlocal compared, labels
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        both = pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a").join(
-            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+        both = pairs.join(texts.select(F.col("id").alias("a"), "text"), "a").join(
+            texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
         found = workspace.save(
             both.select("a", "b", "text", "other")
             .mapInArrow(_confirm(shingle_words, percent), "a long, b long, linked boolean"), "compared")
@@ -254,30 +261,38 @@ def near_duplicates(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     apart = current.join(split, "key", "left_semi").select("id", "component").distinct()
     apart = workspace.save(
-        apart.join(texts.withColumnRenamed("doc_id", "id"), "id").select("id", "component", "text"), "apart")
+        apart.join(texts, "id").select("id", "component", "text"), "apart")
     if not apart.isEmpty():
         compare(_similar_pairs(apart, shingle_words, percent, workspace))
 
-    named = classes.select("set_a", "set_b", "id")
+    own = F.struct("doc_id", "id")
+    named = classes.select("set_a", "set_b", "id", "doc_id")
     if labels is not None:
-        named = named.join(labels.withColumnRenamed("node", "id"), "id", "left")
-    else:
-        named = named.withColumn("component", F.col("id"))
-    named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("reached"))
-    component = F.when(F.col("n_shingles") > 0, F.col("reached")).otherwise(F.col("doc_id"))
+        labels = labels.withColumnRenamed("node", "id")
+        first = labels.join(named, "id").groupBy("component").agg(F.min(own).alias("first"))
+        named = named.join(labels.join(first, "component").select("id", "first"), "id", "left")
+        own = F.coalesce("first", own)
+    named = named.select("set_a", "set_b", "id", own.alias("first"))
+    component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    stands = F.coalesce(F.col("first.id") == F.col("id"), F.lit(True))
     return (
-        signed.select("doc_id", "n_shingles", "set_a", "set_b")
+        signed.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b")
         .join(named, ["set_a", "set_b"], "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .withColumn("component_id", component)
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & stands)
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents that stand for their component, with all their columns.
 
-    Cases are as in ``near_duplicates``; of rows that repeat a ``doc_id``, one stays.
+    Cases are as in ``near_duplicates``; of rows that repeat a ``doc_id`` and its text, one
+    stays. Rows without ``doc_id`` are told apart by their texts.
     """
-    kept = near_duplicates(docs, shingle_words, percent).where("kept").select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    kept = _grouped(docs, shingle_words, percent).where("kept").select(
+        F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_text"),
+        F.col("set_a").alias("_set_a"), F.col("set_b").alias("_set_b")).distinct()
+    return (
+        docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]) & (F.xxhash64(docs["text"]) == kept["_text"]))
+        .dropDuplicates(["doc_id", "_set_a", "_set_b"]).select(*docs.columns)
+    )

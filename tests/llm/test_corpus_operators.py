@@ -78,6 +78,14 @@ def test_near_copies_among_pages_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {page: page // 2 * 2 for page in range(600)}
 
 
+def test_different_texts_survive_missing_and_repeated_ids(spark):
+    rows = [(None, prose(1), "aa"), (None, prose(2), "aa"), (None, prose(2), "aa"), (3, prose(3), "aa"),
+            (5, prose(3) + " end", "aa"), (5, prose(4), "aa"), (5, prose(4), "aa"), (5, prose(6), "aa"), (7, None, "aa")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        [(0, prose(1)), (0, prose(2)), (3, prose(3)), (5, prose(4)), (5, prose(6)), (7, "")])
+
+
 def test_contained_items_are_found(spark, docs):
     inside = " ".join(prose(7).split()[20:50])
     items = spark.createDataFrame(
