@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    centroid_clusters,
     decontamination,
     hilbert_sharding,
     language_profiles,
@@ -14,6 +17,7 @@ from shoplens.llm import (
     personal_data,
     quality_ranking,
     repeated_passages,
+    secret_scan,
 )
 
 
@@ -71,22 +75,39 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
+def _listed(spans: Column | str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def _span_report(found: DataFrame, plain: Column, kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of the ``plain`` ones among the spans ``found``, and all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("plain", plain).select(
+        "doc_id", *map(count, kinds),
+        F.sha2(_listed("plain"), 256).alias("base_sha256"), _listed("found").alias("spans"))
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data: counts and a digest of the plain finds, all spans."""
     found = read(spark, tables_dir, "documents").select(
         "doc_id", personal_data.personal_data(F.col("text")).alias("found"))
-    plain = F.filter("found", lambda x: ~x["disguised"])
+    return _span_report(found, F.filter("found", lambda x: ~x["disguised"]), personal_data.KINDS)
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("plain", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: Column | str) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts and a digest of the plain finds, all spans."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs).select("doc_id", F.col("secrets").alias("found"))
+    return _span_report(found, F.filter("found", lambda x: x["kind"] != secret_scan.RANDOM), secret_scan.KINDS)
 
-    return found.withColumn("plain", plain).select(
-        "doc_id", *map(count, personal_data.KINDS),
-        F.sha2(listed("plain"), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sound vector of 64 components with its cluster of 16, after three rounds."""
+    return centroid_clusters.cluster_vectors(read(spark, tables_dir, "embeddings"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
