@@ -87,8 +87,9 @@ def hilbert_shards(
     of their own; an empty table stays empty. Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("curve", "shard", "slot")
-    placed = docs.withColumn("curve", curve_place(docs, columns, bits)).withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    placed = docs.select(
+        "doc_id", F.struct("*").alias("row"), curve_place(docs, columns, bits).alias("curve"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("_part"))
     parts = placed.groupBy("curve", "_part").agg(F.count("*").alias("n"))
     # One row per place of the curve: a bounded table, whatever the size of the corpus.
     places = parts.groupBy("curve").agg(F.sum("n").alias("n"))
@@ -107,5 +108,5 @@ def hilbert_shards(
         .withColumn("_rank", rank)
         .withColumn("shard", F.expr(f"cast(_rank * {shards} div _rows as int)"))
         .withColumn("slot", F.expr(f"_rank - (shard * _rows + {shards - 1}) div {shards}"))
-        .select(*docs.columns, "curve", "shard", "slot")
+        .select("row.*", "curve", "shard", "slot")
     )

@@ -183,7 +183,7 @@ def mix_documents(
     docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, **limits: float
 ) -> DataFrame:
     """The rows of ``docs``, each repeated as often as its rate says; cases as above."""
-    rates = document_rates(docs, labelled, weights, **limits).select(
-        F.col("doc_id").alias("_id"), F.array_repeat(F.lit(1), F.col("copies")).alias("_copies"))
-    return docs.join(rates, docs["doc_id"].eqNullSafe(rates["_id"])).withColumn(
-        "_copy", F.explode("_copies")).select(*docs.columns)
+    rates = document_rates(docs, labelled, weights, **limits).select(F.col("doc_id").alias("id"), "copies")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    repeated = F.explode(F.array_repeat("row", F.col("copies"))).alias("row")
+    return rows.join(rates, F.col("doc_id").eqNullSafe(F.col("id"))).select(repeated).select("row.*")

@@ -31,7 +31,6 @@ from shoplens.llm.storage import Workspace
 
 HASHES_PER_COLLECTION = 8
 MINIMA_PER_HASH = 2
-ROUNDS = 6
 #: Shingles are ranked by how often their slot of this many hash bits occurs. Texts that
 #: share a slot cost comparisons, never links.
 RARITY_BITS = 20
@@ -79,12 +78,15 @@ def _confirm(shingle_words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, limit=2 << 20):
-                left = shingle_sets(part.column("text").to_pylist(), shingle_words, WHITESPACE_WORDS)
-                right = shingle_sets(part.column("other").to_pylist(), shingle_words, WHITESPACE_WORDS)
+                # A text often meets many others in a row; its set is built once for all of them.
+                numbers = pa.chunked_array([part.column("text"), part.column("other")]).dictionary_encode()
+                numbers = numbers.combine_chunks()
+                sets = shingle_sets(numbers.dictionary.to_pylist(), shingle_words, WHITESPACE_WORDS)
+                left, right = numbers.indices.to_numpy().reshape(2, -1)
                 linked = []
                 for a, b in zip(left, right):
-                    both = shared(a, b)
-                    linked.append(100 * both >= percent * (len(a) + len(b) - both))
+                    both = shared(sets[a], sets[b])
+                    linked.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
                 yield part.select(["a", "b"]).append_column("linked", pa.array(linked, type=pa.bool_()))
 
     return run
@@ -143,10 +145,10 @@ def _similar_pairs(texts: DataFrame, shingle_words: int, percent: int, workspace
     have ``rest`` shingles from it on in each text: the pair has no more than the smaller
     ``rest`` in common. So each linked pair meets at a shingle where both rests are large enough.
     """
-    counts = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+    counts = np.zeros(1 << RARITY_BITS, dtype=np.float32)
     slots = texts.select("text").mapInArrow(_count_slots(shingle_words), "slot long, n long").groupBy(
-        "slot").agg(F.sum("n").alias("n")).toPandas()
-    counts[slots["slot"].to_numpy(dtype=np.int64)] = slots["n"].to_numpy(dtype=np.int64)
+        "slot").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    counts[slots.column("slot").to_numpy()] = slots.column("n").to_numpy()
     rare = workspace.save(
         texts.mapInArrow(
             _rarest(shingle_words, percent, counts),
@@ -180,14 +182,12 @@ def near_duplicates(
     takes that of equal texts, or null. Different texts that share a ``doc_id`` are
     grouped each by itself. An empty table gives an empty result.
 
-    Texts with equal sets count as one from the start. In each shared table key the
-    members are first compared with one leader. The first round takes each text only
-    through its fullest key, which joins most of a large group at one comparison a text.
-    The next ones take all keys that still hold several components, first with the member
-    that shares most keys as leader, then with others. At last the members of keys that
-    hold several components even then are compared with each other wherever their rarest
-    shingles allow a link, so no link between two texts of one key is missed. No two texts
-    are compared twice.
+    Texts with equal sets count as one from the start. Each text is first compared with the
+    leader of its fullest table key, which joins most of a large group at one comparison a
+    text, then with the leaders of all its keys that still hold several components. The
+    members of keys that hold several even then are compared with each other wherever their
+    rarest shingles allow a link, so no link between two texts of one key is missed. No two
+    texts are compared twice.
     """
     return _grouped(docs, shingle_words, percent).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -211,68 +211,53 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     ranks = workspace.save(
         members.groupBy("id").agg(
             F.sum("size").alias("weight"), F.max(F.struct("size", "key")).alias("fullest")), "ranks")
-    members = workspace.save(
-        members.join(ranks, "id").select("key", "id", "weight"), "weighted")
     texts = workspace.save(
         docs.join(classes.join(ranks, "id", "left_semi").select("id", "doc_id", "text_hash"), ["doc_id", "text_hash"])
         .select("id", "text").dropDuplicates(["id"]), "texts")
 
-    compared, labels = None, None
-
-    def reached(rows: DataFrame) -> DataFrame:
-        if labels is None:
-            return rows.withColumn("component", F.col("id"))
-        return rows.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-
-    def compare(pairs: DataFrame) -> None:
-        nonlocal compared, labels
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+    def compare(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), "text"), "a").join(
             texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
-        found = workspace.save(
+        return workspace.save(
             both.select("a", "b", "text", "other")
             .mapInArrow(_confirm(shingle_words, percent), "a long, b long, linked boolean"), "compared")
-        compared = found if compared is None else compared.union(found)
-        if not found.where("linked").isEmpty():
-            labels = connected_components(compared.where("linked"), workspace)
-
-    for turn in range(ROUNDS):
-        current = reached(members if turn else ranks.select("fullest.key", "id", "weight"))
-        # A few orders only, so that most keys of a group agree on the leader.
-        chance = F.pmod(
-            F.xxhash64("id", F.pmod("key", F.lit(16)), F.lit(turn)), F.lit(1000)) / 1000
-        order = F.col("weight") * (1 if turn < 2 else 0.6 + chance)
-        leaders = (
-            current.groupBy("key")
-            .agg(F.max_by("id", order).alias("leader"),
-                 F.max_by("component", order).alias("leads"),
-                 F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low <> high")
-        )
-        compare(
-            current.join(leaders, "key").where("component <> leads")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-            .distinct())
-
-    current = reached(members)
+
+    def with_component(labels: DataFrame) -> DataFrame:
+        return members.select("key", "id").join(labels, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+
+    def leader_pairs(rows: DataFrame) -> DataFrame:
+        """Pairs (a, b) of members and the leader of their key, where their components differ."""
+        leaders = rows.groupBy("key").agg(
+            F.max_by("id", "weight").alias("b"), F.max_by("component", "weight").alias("leads"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        return rows.join(leaders, "key").where("component <> leads").select(F.col("id").alias("a"), "b")
+
+    def in_order(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+    # The leader of a text's fullest key has no fuller key itself, so it names the component.
+    stars = compare(leader_pairs(ranks.select("fullest.key", "id", "weight", F.col("id").alias("component"))))
+    labels = stars.where("linked").select(F.col("a").alias("id"), F.col("b").alias("component"))
+    compared = in_order(stars)
+    led = in_order(leader_pairs(with_component(labels).join(ranks.select("id", "weight"), "id"))).distinct()
+    compared = compared.union(compare(led.join(compared, ["a", "b"], "left_anti")))
+    labels = connected_components(compared.where("linked"), workspace).withColumnRenamed("node", "id")
+
+    current = with_component(labels)
     split = current.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = current.join(split, "key", "left_semi").select("id", "component").distinct()
     apart = workspace.save(
-        apart.join(texts, "id").select("id", "component", "text"), "apart")
-    if not apart.isEmpty():
-        compare(_similar_pairs(apart, shingle_words, percent, workspace))
+        current.join(split, "key", "left_semi").select("id", "component").distinct(), "apart")
+    pairs = _similar_pairs(apart.join(texts, "id"), shingle_words, percent, workspace)
+    compared = compared.union(compare(pairs.join(compared, ["a", "b"], "left_anti")))
+    labels = connected_components(compared.where("linked"), workspace).withColumnRenamed("node", "id")
 
     own = F.struct("doc_id", "id")
     named = classes.select("set_a", "set_b", "id", "doc_id")
-    if labels is not None:
-        labels = labels.withColumnRenamed("node", "id")
-        first = labels.join(named, "id").groupBy("component").agg(F.min(own).alias("first"))
-        named = named.join(labels.join(first, "component").select("id", "first"), "id", "left")
-        own = F.coalesce("first", own)
-    named = named.select("set_a", "set_b", "id", own.alias("first"))
+    first = labels.join(named, "id").groupBy("component").agg(F.min(own).alias("first"))
+    named = named.join(labels.join(first, "component").select("id", "first"), "id", "left").select(
+        "set_a", "set_b", "id", F.coalesce("first", own).alias("first"))
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     stands = F.coalesce(F.col("first.id") == F.col("id"), F.lit(True))
     return (
@@ -290,9 +275,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     stays. Rows without ``doc_id`` are told apart by their texts.
     """
     kept = _grouped(docs, shingle_words, percent).where("kept").select(
-        F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_text"),
-        F.col("set_a").alias("_set_a"), F.col("set_b").alias("_set_b")).distinct()
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "set_a", "set_b").distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     return (
-        docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]) & (F.xxhash64(docs["text"]) == kept["_text"]))
-        .dropDuplicates(["doc_id", "_set_a", "_set_b"]).select(*docs.columns)
+        rows.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+        .dropDuplicates(["id", "set_a", "set_b"]).select("row.*")
     )

@@ -52,15 +52,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
 
 
+#: Wanted shares of the languages among all training tokens.
+LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
+
 def by_language(docs: DataFrame) -> DataFrame:
     """Documents as rows labelled with their domain, here the language."""
     return docs.select("doc_id", "text", F.col("lang").alias("domain"))
 
 
 def language_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often to read each document so that small languages gain weight."""
+    """How often to read each document so that languages have their wanted shares."""
     docs = read(spark, tables_dir, "documents")
-    return mixing.document_rates(docs, by_language(docs))
+    return mixing.document_rates(docs, by_language(docs), LANGUAGE_SHARES)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

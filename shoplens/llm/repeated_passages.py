@@ -1,11 +1,15 @@
-"""Remove passages that repeat across documents by hashes of their shortest long enough parts.
+"""Remove passages that repeat across documents by winnowing the hashes of their lines.
 
 A text is cut into lines: at line ends and after sentences, so a passage is also found in
 the middle of a paragraph. From every line on, the fewest lines that have enough words make
-a window, and so do the fewest lines up to every line. The windows inside a repeated run
-cover all of it, so a line belongs to one exactly when one of its windows occurs earlier.
-No two documents are compared, whichever of them holds how much of a passage. Spark
-expressions do all of it.
+a window. The smallest line hash of each window is a fingerprint of the document, so a passage
+that two places share always gives both a fingerprint in common. Only windows around such
+fingerprints are looked at further.
+
+There, matches grow both ways: windows from every line on and up to every line are matched as a
+whole, and those that occur earlier join to runs. They cover all of a repeated passage, so a
+line is cut exactly when it belongs to one. No two documents are compared, whichever of them
+holds how much of a passage. Spark expressions do all of it.
 """
 
 from __future__ import annotations
@@ -16,74 +20,89 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import Workspace
 
 #: Lines looked at first for a window; only short lines need more.
-NEAR_LINES = 8
+NEAR_LINES = 16
+#: Lines with more words count as this many.
+_MOST_WORDS = 4095
 
 
 def lines_of(text: Column) -> Column:
-    """The text as an array of lines that join to exactly the same text."""
-    return F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?] )|(?<=\n)")
-
-
-def _code(line: Column) -> Column:
-    """A hash of the line with its number of words in the upper 13 bits."""
-    plain = F.trim(F.lower(line), F.lit(" \n\t\r"))
-    words = F.least(F.size(F.split(plain, " ")), F.lit(4095))
-    return F.shiftleft(words.cast("long"), 50) + F.shiftrightunsigned(F.xxhash64(plain), 14)
+    """The text as an array of lines that join to exactly the same text; empty ones stay with the line before."""
+    text, mark = F.coalesce(text, F.lit("")), "\x01"
+    marked = text
+    for end in ("\n", ". ", "! ", "? "):
+        marked = F.replace(marked, F.lit(end), F.lit(end + mark))
+    marked = F.replace(marked, F.lit(mark + "\n"), F.lit("\n"))
+    # The same cuts by a slower pattern, for texts that hold the mark themselves.
+    return F.when(text.contains(mark), F.split(text, r"(?<=[.!?] |\n)(?!\n)")).otherwise(F.split(marked, mark))
+
+
+def _codes(text: Column) -> Column:
+    """For every line, a hash with the number of words in the lower 12 bits; case and extra space do not matter."""
+    lines = F.transform(lines_of(F.lower(text)), lambda line: F.trim(
+        F.replace(line, F.lit("\t"), F.lit(" ")), F.lit(" \r\n")))
+    lines = F.transform(lines, lambda line: F.when(
+        line.contains("  "), F.regexp_replace(line, " {2,}", " ")).otherwise(line))
+    return F.transform(lines, lambda line: F.xxhash64(line).bitwiseAND(~_MOST_WORDS) + F.when(line == "", 0).otherwise(
+        F.least(F.size(F.split(line, " ")), F.lit(_MOST_WORDS))))
 
 
 def _words_of(code: Column) -> Column:
-    return F.shiftright(code, 50)
-
-
-def _lines_needed(lines: Column, min_words: int) -> Column:
-    """How many of ``lines``, from the first on, have ``min_words`` words; null if all have fewer."""
-    one_line, words = 1 << 32, F.lit((1 << 32) - 1)
-    return F.aggregate(
-        lines, F.lit(0).cast("long"),
-        lambda total, code: F.when(
-            total.bitwiseAND(words) < min_words, total + one_line + _words_of(code)).otherwise(total),
-        lambda total: F.when(
-            total.bitwiseAND(words) >= min_words, F.shiftright(total, 32).cast("int")))
-
+    return code.bitwiseAND(_MOST_WORDS)
 
-def _ahead(min_words: int) -> Column:
-    """For every line, how many lines from it on make a window. A line has at least one word."""
-    return F.transform("codes", lambda _, i: F.coalesce(*[
-        _lines_needed(F.slice("codes", i + 1, F.lit(most)), min_words) for most in (NEAR_LINES, min_words)]))
 
+def _ahead(codes: Column, min_words: int) -> Column:
+    """For every line, the fewest lines from it on that have ``min_words`` words; null if all have fewer."""
+    one_word = 1 << 32
+    enough = min_words * one_word
+    # Words and lines are counted in one number each, words in its upper half.
+    weights = F.array(F.transform(codes, lambda code: _words_of(code) * one_word + 1))
 
-def _behind(min_words: int) -> Column:
-    """For every line, how many lines up to it make a window."""
+    def needed(weights: Column, start: Column, most: int) -> Column:
+        return F.aggregate(
+            F.slice(weights, start + 1, F.lit(most)), F.lit(0).cast("long"),
+            lambda total, weight: F.when(total < enough, total + weight).otherwise(total),
+            lambda total: F.when(total >= enough, total.bitwiseAND(one_word - 1).cast("int")))
 
-    def back(i: Column, most: int) -> Column:
-        start = F.greatest(i + 1 - most, F.lit(0))
-        return F.reverse(F.slice("codes", start + 1, i + 1 - start))
-
-    return F.transform("codes", lambda _, i: F.coalesce(*[
-        _lines_needed(back(i, most), min_words) for most in (NEAR_LINES, min_words)]))
+    return F.transform(weights, lambda all_weights: F.transform(all_weights, lambda _, i: F.coalesce(
+        *(needed(all_weights, i, most) for most in (NEAR_LINES, min_words, 1 << 30)))))[0]
 
 
 def _windows() -> Column:
-    """(code, start, end) of all windows, each once."""
+    """(code, start, end) of all windows that hold a line of ``shared``, each once."""
 
     def window(start: Column, lines: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice("codes", start + 1, lines)).alias("code"),
-                        start.alias("start"), (start + lines).alias("end"))
+        inside = F.slice("codes", start + 1, lines)
+        return F.when(F.arrays_overlap(inside, "shared"), F.struct(
+            F.xxhash64(inside).alias("code"), start.alias("start"), (start + lines).alias("end")))
 
     return F.array_compact(F.concat(
         F.transform("ahead", lambda n, i: F.when(n.isNotNull(), window(i, n))),
         F.transform("behind", lambda n, i: F.when(F.get("ahead", i + 1 - n) != n, window(i + 1 - n, n)))))
 
 
+def _with_shared_lines(coded: DataFrame) -> DataFrame:
+    """The documents that may hold a repeated window, with ``shared``: fingerprints of others and own repeated lines."""
+    prints = coded.select("doc_id", F.explode("prints").alias("print"))
+    several = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1")
+    shared = prints.join(several, "print", "left_semi").groupBy("doc_id").agg(F.collect_set("print").alias("others"))
+    in_order = F.array(F.array_sort("codes"))  # sorted once, though looked at for every line
+    twice = F.transform(in_order, lambda lines: F.filter(lines, lambda code, i: code == F.get(lines, i - 1)))
+    repeated = F.when(F.size(F.array_distinct("codes")) < F.size("codes"), F.array_distinct(twice[0]))
+    none = F.array().cast("array<long>")
+    return coded.join(shared, "doc_id", "left").withColumn(
+        "shared", F.concat(F.coalesce("others", none), F.coalesce(repeated, none))).where("size(shared) > 0")
+
+
 def _runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
     """The runs (doc_id, first_doc, start, end), and the hashed lines of every document."""
     workspace = Workspace(docs.sparkSession, "repeated-passages")
-    coded = docs.where("doc_id is not null and text <> ''").select(
-        "doc_id", F.transform(lines_of(F.col("text")), _code).alias("codes"))
-    coded = workspace.save(coded, "codes")
+    coded = docs.where("doc_id is not null and text <> ''").select("doc_id", _codes(F.col("text")).alias("codes"))
+    coded = coded.withColumn("ahead", _ahead(F.col("codes"), min_words))
+    smallest = F.transform("ahead", lambda n, i: F.when(n.isNotNull(), F.array_min(F.slice("codes", i + 1, n))))
+    coded = workspace.save(coded.withColumn("prints", F.array_compact(F.array_distinct(smallest))), "codes")
+    behind = F.reverse(_ahead(F.reverse("codes"), min_words))
     windows = workspace.save(
-        coded.withColumn("ahead", _ahead(min_words)).withColumn("behind", _behind(min_words))
-        .select("doc_id", F.inline(_windows())), "windows")
+        _with_shared_lines(coded).withColumn("behind", behind).select("doc_id", F.inline(_windows())), "windows")
     first = workspace.save(
         windows.groupBy("code").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
         .where("n > 1").drop("n"), "first")
@@ -138,16 +157,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     column of that name in ``docs`` is replaced.
     """
     docs = docs.drop("removed")
-    runs = _runs(docs, min_words)[0].groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", "first_doc"))).alias("removed"))
-    kept = F.filter("_lines", lambda line, i: ~F.exists(
-        "removed", lambda run: (run["start"] <= i) & (i < run["end"])))
-    cut = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+    runs = _runs(docs, min_words)[0].groupBy(F.col("doc_id").alias("id")).agg(
+        F.array_sort(F.collect_set(F.struct("start", "end", "first_doc"))).alias("runs"))
+    kept = F.filter(lines_of(F.col("row.text")), lambda line, i: ~F.exists(
+        "runs", lambda run: (run["start"] <= i) & (i < run["end"])))
     none = F.array().cast("array<struct<start:int,end:int,first_doc:bigint>>")
-    return (
-        docs.join(runs, docs["doc_id"] == runs["_id"], "left")
-        .withColumn("_lines", F.when(F.col("removed").isNotNull(), lines_of(F.col("text"))))
-        .withColumn("text", cut)
-        .withColumn("removed", F.coalesce("removed", none))
-        .select(*docs.columns, "removed")
-    )
+    columns = {c: F.col("row")[c] for c in docs.columns} | {
+        "text": F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "")),
+        "removed": F.coalesce("runs", none)}
+    return docs.select("doc_id", F.struct("*").alias("row")).join(
+        runs, F.col("doc_id") == F.col("id"), "left").select(*[c.alias(name) for name, c in columns.items()])

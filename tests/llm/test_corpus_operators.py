@@ -242,3 +242,27 @@ def test_conversations_read_back_exactly(spark):
     assert [tuple(t) for t in found[1].turns] == [(r, t or "") for c, _, r, t in turns if c == 1]
     assert found[1].learned == "</s>é\n" and len(found[2].turns) == 2
     assert chat_format.format_conversations(table.limit(0)).count() == 0
+
+
+def test_extra_columns_of_any_name_stay(spark):
+    names = ["_id", "_text", "_kept", "_part", "_copies", "_rank", "row", "id", "runs"]
+    rows = [(i, prose(i, 30), "aa", *[f"{name}{i}" for name in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {name} string" for name in names))
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
+    for kept in (
+        near_duplicates.drop_near_duplicates(docs), mixing.mix_documents(docs, labelled),
+        repeated_passages.drop_repeated_passages(docs), hilbert_sharding.hilbert_shards(docs, ["doc_id", "lang"], 2),
+    ):
+        assert sorted(kept.select(*docs.columns).distinct().collect()) == rows
+
+
+def test_blank_lines_and_extra_spaces_are_no_words(spark):
+    short = "one short line\n" + "\n" * 55
+    spaced = "a" + " " * 60 + "b\n"
+    passage = "".join(prose(i, 13).replace(".", "") + "\n\n" for i in range(4))
+    rows = [(1, short + spaced + passage, "x"), (2, short + "Other.\n" + spaced, "x"),
+            (3, "New.\n" + passage.replace(" ", "  ").replace("\n\n", "\n") + "End.", "x"), (4, "\x01" + passage, "x")]
+    found = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(
+        spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[1] == rows[0][1] and found[2] == rows[1][1]
+    assert found[3] == "New.\nEnd."
