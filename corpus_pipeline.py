@@ -15,7 +15,7 @@ from shoplens.llm import (
     near_duplicates,
     quality_ranking,
 )
-from shoplens.llm.queries import by_language, held_out, read
+from shoplens.llm.queries import LANGUAGE_SHARES, by_language, held_out, read
 from shoplens.llm.storage import Workspace
 
 
@@ -36,8 +36,8 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of small languages; every document stays at least once."""
-    return mixing.mix_documents(docs, by_language(docs))
+    """Repeat documents until languages have their wanted shares; every document stays at least once."""
+    return mixing.mix_documents(docs, by_language(docs), LANGUAGE_SHARES)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
