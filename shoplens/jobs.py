@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.segments import CHURNED, Thresholds
 from shoplens.plans import (
+    campaigns as campaign_plans,
+    forecasts,
+    history,
     identity,
     imports,
     incremental,
     quality,
+    recommendations,
     retention,
     sales,
     sketches,
@@ -460,3 +464,41 @@ def repeat_purchase_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical days between a customer's orders, per segment at the reporting date."""
     shop = read_shop(spark, tables_dir)
     return retention.repeat_purchase_gap(shop.customers, shop.order_lines, REPORT_DATE)
+
+
+# The date of the repurchase forecast: late enough to learn from, early enough to be judged.
+FORECAST_DATE = dt.date(2025, 4, 1)
+
+
+def repurchase_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each buyer is to order within 90 days of the forecast date."""
+    shop = read_shop(spark, tables_dir)
+    return forecasts.repurchase_forecast(shop.customers, shop.order_lines, FORECAST_DATE)
+
+
+def product_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five products per buyer for upsell mailings."""
+    shop = read_shop(spark, tables_dir)
+    return recommendations.product_recommendations(shop.customers, shop.products, shop.order_lines)
+
+
+def customer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer record; the history and the quarantined rows are stored."""
+    folder = run_folder(spark, "customer_history")
+    versions, quarantine = history.customer_history(
+        read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "customer_imports"))
+    _store(quarantine, f"{folder}/quarantine")
+    return _store(versions, f"{folder}/customer_history")
+
+
+def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue before and after the landed lines, with the reasons of each change."""
+    return history.revenue_restatement(
+        read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "line_imports"))
+
+
+def campaign_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responders and revenue of every campaign in the 30 days around its date."""
+    shop = read_shop(spark, tables_dir)
+    return campaign_plans.campaign_results(
+        read_table(spark, tables_dir, "campaigns"), shop.customers, shop.order_lines)

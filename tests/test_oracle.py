@@ -4,7 +4,18 @@ import pytest
 
 from oracle import assert_same, duck
 from shoplens import jobs
-from shoplens.plans import imports, incremental, quality, retention, sales, stand_in, storage
+from shoplens.plans import (
+    campaigns,
+    history,
+    imports,
+    incremental,
+    quality,
+    recommendations,
+    retention,
+    sales,
+    stand_in,
+    storage,
+)
 from shoplens.streaming import landing
 
 CASES = {
@@ -67,6 +78,10 @@ CASES = {
     "reload_shop_tables": (jobs.reload_shop_tables_job, storage.RELOAD_SHOP_TABLES_SQL),
     "category_segment_mix": (jobs.category_segment_mix_job, retention.CATEGORY_SEGMENT_MIX_SQL),
     "stream_late_lines": (jobs.stream_late_lines_job, landing.STREAM_LATE_LINES_SQL),
+    "product_recommendations": (jobs.product_recommendations_job, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    "customer_history": (jobs.customer_history_job, history.CUSTOMER_HISTORY_SQL),
+    "revenue_restatement": (jobs.revenue_restatement_job, history.REVENUE_RESTATEMENT_SQL),
+    "campaign_results": (jobs.campaign_results_job, campaigns.CAMPAIGN_RESULTS_SQL),
 }
 
 SLOW = {"incremental_rfm_state": (jobs.incremental_rfm_state_job, incremental.INCREMENTAL_RFM_STATE_SQL)}
