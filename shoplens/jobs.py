@@ -409,7 +409,8 @@ def _line_landing(spark: SparkSession, tables_dir: str) -> landing.LandingStream
     through a pattern, so the path is written as one that matches just this name.
     """
     return landing.LandingStream(
-        source=f"{tables_dir.rstrip('/')}/[l]ine_imports.parquet", output=lasting_folder(spark, "landed_lines", tables_dir),
+        source=f"{tables_dir.rstrip('/')}/[l]ine_imports.parquet",
+        output=lasting_folder(spark, "landed_lines", tables_dir, growing=["line_imports"]),
     )
 
 
@@ -450,7 +451,8 @@ def incremental_rfm_state_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return incremental.incremental_rfm_state(
         read_table(spark, tables_dir, "order_lines"),
         read_table(spark, tables_dir, "line_imports"),
-        lasting_folder(spark, "incremental_rfm_state", tables_dir),
+        lasting_folder(
+            spark, "incremental_rfm_state", tables_dir, growing=["line_imports"], fixed=["order_lines"]),
     )
 
 

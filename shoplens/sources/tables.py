@@ -9,9 +9,13 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schema import SCHEMAS
@@ -77,13 +81,43 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def lasting_folder(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+def lasting_folder(
+    spark: SparkSession, purpose: str, tables_dir: str,
+    growing: Sequence[str] = (), fixed: Sequence[str] = (),
+) -> str:
     """The folder where a job keeps its state for the tables in ``tables_dir``.
 
-    The same for every run, so that a restarted job finds its checkpoint and earlier output.
+    The same for every run, so that a restarted job finds its checkpoint and earlier output,
+    until a file that the state was built from is replaced or removed: then the job starts with
+    a new folder. Tables named in ``growing`` may gain files in between, those in ``fixed`` not.
     """
     tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/{purpose}-{tables}"
+    folder = f"{shared_root(spark)}/{purpose}-{tables}"
+    if not growing and not fixed:
+        return folder
+    present = reduce(DataFrame.unionByName, [
+        _files(spark, f"{tables_dir.rstrip('/')}/{name}.parquet").withColumn("fixed", F.lit(name in fixed))
+        for name in (*growing, *fixed)])
+    generation, added = 0, present
+    try:
+        known = spark.read.parquet(f"{folder}/inputs")
+    except AnalysisException:
+        known = None
+    if known is not None:
+        generation = known.agg(F.max("generation")).first()[0]
+        known = known.where(F.col("generation") == generation).select(*present.columns)
+        added = present.join(known, present.columns, "left_anti")
+        if not known.join(present, present.columns, "left_anti").isEmpty() or not added.where("fixed").isEmpty():
+            generation, added = generation + 1, present
+    if not added.isEmpty():
+        added.write.parquet(f"{folder}/inputs/generation={generation}/run={uuid.uuid4().hex}")
+    return f"{folder}/state-{generation}"
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Name, time and size of every file of a stored table; none is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+        "path", "modificationTime", "length")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

@@ -14,7 +14,7 @@ from shoplens import jobs
 from shoplens.plans import imports, incremental, sales, storage
 from shoplens.schema import CUSTOMERS, LINE_IMPORTS, SCHEMAS
 from shoplens.sources.csv import read_csv, write_csv
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import lasting_folder, read_table
 from shoplens.streaming import landing
 
 
@@ -211,3 +211,40 @@ def test_failed_reload_job_keeps_the_stored_rows(spark, data_root, tmp_path):
     assert all(r.written for r in jobs.reload_shop_tables_job(spark, str(clean)).collect())
     assert not any(r.written for r in jobs.reload_shop_tables_job(spark, str(dirty)).collect())
     assert spark.table(f"{jobs.SHOP_NAMESPACE}.products").count() == 1
+
+
+def test_replaced_files_start_new_state(spark, data_root, tmp_path):
+    """Added part files resume the stored state; a file replaced under its name begins anew."""
+    landed = spark.read.schema(LINE_IMPORTS).parquet(str(data_root / "sf0.001/line_imports.parquet"))
+    stored = tmp_path / "tables/line_imports.parquet"
+
+    def put(rows, run, name):
+        rows.coalesce(1).write.parquet(str(tmp_path / run))
+        stored.mkdir(parents=True, exist_ok=True)
+        next((tmp_path / run).glob("*.parquet")).rename(stored / name)
+
+    def folder():
+        return lasting_folder(spark, "landed_lines", str(tmp_path / "tables"), growing=["line_imports"])
+
+    put(landed.where("row_no < 5"), "run1", "a.parquet")
+    first = folder()
+    few = jobs.stream_line_ingest_job(spark, str(tmp_path / "tables")).count()
+    put(landed.where("row_no between 5 and 9"), "run2", "b.parquet")
+    assert folder() == first
+    more = jobs.stream_line_ingest_job(spark, str(tmp_path / "tables")).count()
+    put(landed, "run3", "a.parquet")
+    assert folder() != first
+    every = jobs.stream_line_ingest_job(spark, str(tmp_path / "tables")).collect()
+    whole = jobs.stream_line_ingest_job(spark, str(data_root / "sf0.001")).collect()
+    assert few < more < len(every) and sorted(map(str, every)) == sorted(map(str, whole))
+
+
+def test_state_over_a_fixed_table_ends_with_any_change(spark, tmp_path):
+    def folder():
+        return lasting_folder(spark, "summary", str(tmp_path), fixed=["order_lines"])
+
+    spark.range(3).write.parquet(str(tmp_path / "order_lines.parquet"))
+    first = folder()
+    assert folder() == first
+    spark.range(1).write.mode("append").parquet(str(tmp_path / "order_lines.parquet"))
+    assert folder() != first
