@@ -24,6 +24,7 @@ from shoplens.plans import (
     identity,
     imports,
     incremental,
+    masking,
     quality,
     recommendations,
     retention,
@@ -504,3 +505,43 @@ def campaign_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = read_shop(spark, tables_dir)
     return campaign_plans.campaign_results(
         read_table(spark, tables_dir, "campaigns"), shop.customers, shop.order_lines)
+
+
+def load_valid_shop_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all sound rows into the shop namespace; the rejected ones with their reasons."""
+    folder = run_folder(spark, "shop_namespace")
+    create_namespace(spark, SHOP_NAMESPACE, folder)
+    return storage.load_valid_shop_rows(spark, SHOP_NAMESPACE, _shop_dict(spark, tables_dir))
+
+
+# Session setting with the secret behind the invented names of a staging copy.
+MASKING_SEED = "spark.shoplens.maskingSeed"
+
+
+def masked_staging_copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store copies of the shop tables for staging; names and emails are invented.
+
+    Set ``MASKING_SEED`` to a secret of your own: the one used without it is public.
+    """
+    folder, shop = run_folder(spark, "masked_staging_copy"), read_shop(spark, tables_dir)
+    _store(shop.products.distinct(), f"{folder}/products")
+    _store(shop.order_lines.distinct(), f"{folder}/order_lines")
+    seed = spark.conf.get(MASKING_SEED, "for trial runs only")
+    return _store(masking.masked_customers(shop.customers, seed), f"{folder}/customers")
+
+
+def merge_duplicate_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the records of each person and move their lines; both tables and the merges are stored."""
+    folder, shop = run_folder(spark, "merge_duplicate_customers"), read_shop(spark, tables_dir)
+    landed = read_table(spark, tables_dir, "customer_imports")
+    people = _store(identity.merged_people(shop.customers, landed), f"{folder}/merged_into")
+    lines, _ = imports.upsert_order_lines(shop.order_lines, read_table(spark, tables_dir, "line_imports"))
+    lines = _store(identity.move_lines(lines, people), f"{folder}/order_lines")
+    customers, _ = imports.upsert_customers(shop.customers, landed)
+    return _store(identity.people_with_orders(customers, people, lines), f"{folder}/customers")
+
+
+def product_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of every product in the four weeks after the forecast date, and the stock to hold."""
+    shop = read_shop(spark, tables_dir)
+    return forecasts.product_demand_forecast(shop.products, shop.order_lines, FORECAST_DATE)

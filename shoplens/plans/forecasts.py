@@ -1,4 +1,4 @@
-"""How likely buyers are to order again, learned from how earlier buyers went on."""
+"""Who orders again and how much will be sold, learned from how earlier periods went on."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.rows import distinct_lines
+
 #: Days of recent history in which a buyer's order days are counted.
 RECENT_DAYS = 360
 #: A group's share counts as much as this many customers of the wider group around it.
@@ -61,3 +63,41 @@ def repurchase_forecast(customers: DataFrame, lines: DataFrame, as_of: dt.date,
         .join(F.broadcast(everybody))
         .select("customer_id", F.coalesce("as_recent", "as_often", "overall").alias("p_order"))
     )
+
+
+#: Periods of history behind a demand forecast; with four-week periods one year, so seasons even out.
+DEMAND_PERIODS = 13
+#: Chance that the advised stock covers the demand.
+STOCK_SERVICE = 0.9
+
+
+def product_demand_forecast(products: DataFrame, lines: DataFrame, as_of: dt.date, days: int = 28) -> DataFrame:
+    """(product_id, expected_units, stock_level) for the ``days`` days after ``as_of``.
+
+    ``expected_units`` is a product's mean over the last ``DEMAND_PERIODS`` periods of that length,
+    or over as many as the shop has sold in; returns subtract, and it is never negative. How far
+    demand strays from such a mean is learned by forecasting the latest period from those before
+    it: ``stock_level`` adds the margin, in proportion to the root of the expected units, that
+    would have covered nine of ten products then. Lines after ``as_of`` are never looked at.
+    Without earlier periods there is no margin.
+    """
+    period = F.floor(F.datediff(F.lit(as_of), "order_date") / days).cast("int")
+    known = distinct_lines(lines.where(F.col("order_date") <= F.lit(as_of))).select(
+        "product_id", "quantity", period.alias("period")).where(F.col("period") < DEMAND_PERIODS)
+    periods = F.broadcast(known.agg((F.coalesce(F.max("period"), F.lit(0)) + 1).alias("periods")))
+    latest = F.col("period") == 0
+    sold = known.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(F.when(latest, F.col("quantity"))).alias("latest"))
+    history = products.select("product_id").distinct().join(sold, "product_id", "left").fillna(0).join(periods)
+
+    def mean(units: Column, count: Column) -> Column:
+        return F.greatest(units / F.greatest(count, F.lit(1)), F.lit(0.0))
+
+    expected = mean(F.col("units"), F.col("periods"))
+    before = mean(F.col("units") - F.col("latest"), F.col("periods") - 1)
+    strayed = F.when(F.col("periods") > 1, (F.col("latest") - before) / F.sqrt(before + 1))
+    margin = history.agg(
+        F.greatest(F.coalesce(F.percentile_approx(strayed, STOCK_SERVICE, 10_000), F.lit(0.0)), F.lit(0.0)).alias("margin"))
+    return history.join(F.broadcast(margin)).select(
+        "product_id", expected.alias("expected_units"),
+        (expected + F.col("margin") * F.sqrt(expected + 1)).alias("stock_level"))

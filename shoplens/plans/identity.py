@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.rows import distinct_lines, spread_join
 from shoplens.plans.imports import import_customer_files, strip_space
 from shoplens.plans.quality import email_match_key
 
+
 def email_links(customers: DataFrame, landed: DataFrame) -> DataFrame:
     """Distinct (customer_id, email key) pairs from stored emails and valid landed rows."""
     valid, _ = import_customer_files(landed)
@@ -63,3 +65,34 @@ def connected_groups(links: DataFrame, node: str = "customer_id", key: str = "ke
 def customer_identity_groups(customers: DataFrame, landed: DataFrame) -> DataFrame:
     """One row per customer record (stored or validly landed) with its identity group."""
     return connected_groups(email_links(customers, landed))
+
+
+def merged_people(customers: DataFrame, landed: DataFrame) -> DataFrame:
+    """(customer_id, kept_id): the record that each customer record is merged into.
+
+    Records are one person when they share an email, directly or through others; blank emails
+    link nobody. The smallest id of a person is kept.
+    """
+    links = email_links(customers, landed).withColumn("key", F.nullif("key", F.lit("")))
+    return connected_groups(links).select("customer_id", F.col("group_id").alias("kept_id"))
+
+
+def move_lines(lines: DataFrame, people: DataFrame) -> DataFrame:
+    """``lines`` under the kept customer ids; all else stays, lines of unknown customers too."""
+    moved = people.where("customer_id <> kept_id")
+    return spread_join(distinct_lines(lines), moved, "customer_id", how="left").withColumn(
+        "customer_id", F.coalesce("kept_id", "customer_id")).select(*lines.columns)
+
+
+def people_with_orders(customers: DataFrame, people: DataFrame, moved_lines: DataFrame) -> DataFrame:
+    """The kept record of every person, the number of records merged into it, its orders and revenue.
+
+    Lines are first added up per order, so a customer with very many lines is spread over tasks.
+    """
+    records = people.groupBy(F.col("kept_id").alias("customer_id")).agg(F.count("*").alias("records"))
+    revenue = F.sum(F.col("quantity") * F.col("unit_price_at_order"))
+    totals = moved_lines.groupBy("customer_id", "order_id").agg(revenue.alias("revenue")).groupBy("customer_id").agg(
+        F.count("order_id").alias("total_orders"), F.sum("revenue").alias("total_revenue"))
+    return customers.join(records, "customer_id").join(totals, "customer_id", "left").select(
+        *customers.columns, "records", F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce("total_revenue", F.lit(0)).cast("decimal(31,2)").alias("total_revenue"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_label
 from shoplens.operators.rows import distinct_lines, with_missing_flag
-from shoplens.plans.quality import any_null_sql, over_length
+from shoplens.plans.quality import any_null_sql, email_match_key, over_length
 from shoplens.schema import MAX_LENGTHS, PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
 from shoplens.sources.catalog import (
     create_namespace,
@@ -73,6 +75,59 @@ def reload_shop_tables(spark: SparkSession, namespace: str, tables: dict[str, Da
     )
 
 
+def _checked(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with ``reason``: 'null', else 'length' where a text is too long, else null."""
+    reason = F.when(F.exists(F.array(*[F.col(c).isNull() for c in rows.columns]), lambda x: x), "null")
+    for column, longest in MAX_LENGTHS.get(name, {}).items():
+        reason = reason.when(F.char_length(column) > longest, "length")
+    return rows.withColumn("reason", reason)
+
+
+def _checked_customers(customers: DataFrame) -> DataFrame:
+    """Also 'email' where a sound customer with a smaller id has the same email.
+
+    Customers meet only the ids of first holders, so a popular email is never gathered in one task.
+    """
+    checked = _checked(customers, "customers")
+    holders = checked.where("reason is null").groupBy(email_match_key(F.col("email"))).agg(
+        F.min("customer_id").alias("customer_id")).select("customer_id", F.lit(True).alias("__first"))
+    taken = F.when(F.col("reason").isNull() & F.col("__first").isNull(), "email").otherwise(F.col("reason"))
+    return checked.join(holders, "customer_id", "left").withColumn("reason", taken).select(*checked.columns)
+
+
+def _checked_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Also 'customer' or 'product' where a line's key names no row of the loaded tables."""
+    checked = with_missing_flag(_checked(lines, "order_lines"), customers, "customer_id", "customer_id", "__c")
+    checked = with_missing_flag(checked, products, "product_id", "product_id", "__p")
+    reason = F.coalesce("reason", F.when(F.col("__c"), "customer").when(F.col("__p"), "product"))
+    return checked.withColumn("reason", reason).drop("__c", "__p")
+
+
+def load_valid_shop_rows(spark: SparkSession, namespace: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Load the rows that meet all constraints; (table_name, row_id, reason) of the others.
+
+    The first reason that holds counts: 'null', 'length', 'email' (taken by a smaller customer
+    id), then for order lines 'customer' and 'product', which must themselves have been loaded.
+    Rejected rows go to ``<table>_rejected`` with their reason. Both replace earlier contents, so
+    a repeated run leaves the same tables.
+    """
+    rejected = []
+    for name in SHOP_TABLES:  # order lines last: they are checked against the loaded dimensions
+        rows = tables[name].distinct()
+        if name == "customers":
+            checked = _checked_customers(rows)
+        elif name == "products":
+            checked = _checked(rows, name)
+        else:
+            checked = _checked_lines(rows, *(spark.table(f"`{namespace}`.`{t}`") for t in SHOP_TABLES[:2]))
+        checked = checked.checkpoint()
+        replace_table_contents(spark, namespace, name, checked.where("reason is null"))
+        replace_table_contents(spark, namespace, f"{name}_rejected", checked.where("reason is not null"))
+        rejected.append(spark.table(f"`{namespace}`.`{name}_rejected`").select(
+            F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_id"), "reason"))
+    return reduce(DataFrame.unionByName, rejected)
+
+
 def export_tables_csv(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each table's distinct rows as a headed CSV folder; count the rows read back."""
     spark = next(iter(tables.values())).sparkSession
@@ -153,3 +208,26 @@ def _reload_sql() -> str:
 
 
 RELOAD_SHOP_TABLES_SQL = _reload_sql()
+
+
+def _too_long_sql(table: str) -> str:
+    return " OR ".join(f"length({c}) > {n}" for c, n in MAX_LENGTHS[table].items())
+
+
+LOAD_VALID_SHOP_ROWS_SQL = f"""
+WITH c AS (SELECT *, CASE WHEN {any_null_sql('customers')} THEN 'null'
+                          WHEN {_too_long_sql('customers')} THEN 'length' END AS fault
+           FROM (SELECT DISTINCT * FROM customers)),
+     c2 AS (SELECT customer_id, coalesce(fault, CASE WHEN customer_id > min(customer_id) FILTER (WHERE fault IS NULL)
+                     OVER (PARTITION BY strip_accents(lower(email))) THEN 'email' END) AS reason FROM c),
+     p AS (SELECT product_id, CASE WHEN {any_null_sql('products')} THEN 'null'
+                                   WHEN {_too_long_sql('products')} THEN 'length' END AS reason
+           FROM (SELECT DISTINCT * FROM products)),
+     l AS (SELECT order_item_id, CASE WHEN {any_null_sql('order_lines')} THEN 'null'
+             WHEN customer_id NOT IN (SELECT customer_id FROM c2 WHERE reason IS NULL) THEN 'customer'
+             WHEN product_id NOT IN (SELECT product_id FROM p WHERE reason IS NULL) THEN 'product' END AS reason
+           FROM (SELECT DISTINCT * FROM order_lines))
+SELECT 'customers' AS table_name, customer_id AS row_id, reason FROM c2 WHERE reason IS NOT NULL
+UNION ALL SELECT 'products', product_id, reason FROM p WHERE reason IS NOT NULL
+UNION ALL SELECT 'order_lines', order_item_id, reason FROM l WHERE reason IS NOT NULL
+"""

@@ -34,10 +34,12 @@ def namespace_location(spark: SparkSession, db: str) -> str:
     return spark.catalog.getDatabase(db).locationUri.rstrip("/")
 
 
-def _point_table(spark: SparkSession, db: str, table: str, folder: str) -> None:
+def _point_table(
+    spark: SparkSession, db: str, table: str, folder: str, schema: T.StructType | None = None
+) -> None:
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
     spark.sql(
-        f"CREATE TABLE `{db}`.`{table}` ({_ddl_columns(SCHEMAS[table])}) USING parquet "
+        f"CREATE TABLE `{db}`.`{table}` ({_ddl_columns(schema or SCHEMAS[table])}) USING parquet "
         f"LOCATION '{folder}'"
     )
 
@@ -69,7 +71,11 @@ def describe_tables(spark: SparkSession, db: str) -> DataFrame:
 
 
 def replace_table_contents(spark: SparkSession, db: str, table: str, df: DataFrame) -> None:
-    """Make ``db.table`` hold exactly ``df``: write it to a new folder, then repoint the table."""
+    """Make ``db.table`` hold exactly ``df``: write it to a new folder, then repoint the table.
+
+    Shop tables keep their declared columns, other tables get those of ``df``.
+    """
     folder = f"{namespace_location(spark, db)}/{table}/{new_attempt()}"
-    df.select(*[f.name for f in SCHEMAS[table].fields]).write.mode("errorifexists").parquet(folder)
-    _point_table(spark, db, table, folder)
+    schema = SCHEMAS.get(table, df.schema)
+    df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(folder)
+    _point_table(spark, db, table, folder, schema)
