@@ -34,21 +34,45 @@ DIGITS = {name: str(n) for n, name in enumerate(
     "zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 
 _ONE_DIGIT = "(?:" + "|".join(DIGITS) + ")"
-_SPELLED = re.compile(rf"\b{_ONE_DIGIT}(?:[ ,-]+{_ONE_DIGIT}){{3,}}\b", re.I)
-_DIGIT_NAME = re.compile(_ONE_DIGIT, re.I)
-_AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
-_DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
-#: A plain "at" before a price or a time is no disguise.
-_PLAIN_AT = r"\s+at\s+(?!\d+\.\d)"
+_SPELLED = re.compile(rf"\b(?:plus[ ,-]+)?{_ONE_DIGIT}(?:[ ,-]+{_ONE_DIGIT}){{3,}}\b", re.I)
+_DIGIT_NAME = re.compile(f"plus|{_ONE_DIGIT}", re.I)
+_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 _ADDRESS = re.compile(
-    rf"[\w.%+-]{{1,64}}(?:@|{_AT}|{_PLAIN_AT})[\w-]{{1,63}}(?:(?:\.|{_DOT}|\s+dot\s+)[\w-]{{1,63}}){{1,8}}", re.I)
-_AT_OR_DOT = re.compile(rf"(?P<at>{_AT}|\s+at\s+)|(?P<dot>{_DOT}|\s+dot\s+)", re.I)
+    rf"(?P<name>[\w.%+-]{{1,64}})(?:@|{_AT}|(?P<plain>\s+at\s+))"
+    rf"(?P<domain>[\w-]{{1,63}}(?:(?:\.|{_DOT})[\w-]{{1,63}}){{1,8}})", re.I)
+_QUAD = re.compile(rf"(?<![\w.])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?!\w)", re.I)
+_AT_OR_DOT = re.compile(rf"(?P<at>{_AT}|\s+at\s+)|(?P<dot>{_DOT})", re.I)
 _ODD = re.compile("[" + re.escape("".join(LOOK_ALIKES) + INVISIBLE) + "]")
-#: Passes every text that ``_SPELLED`` or a disguised ``_ADDRESS`` can match.
+#: Passes every text that ``_SPELLED`` or a disguised ``_ADDRESS`` or ``_QUAD`` can match.
 _WORDY = re.compile(
-    rf"{_ONE_DIGIT}[ ,-]+{_ONE_DIGIT}|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|{_PLAIN_AT}[\w-]+\.[\w-]",
+    rf"{_ONE_DIGIT}[ ,-]+{_ONE_DIGIT}|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|\sat\s+[\w-]+\.[\w-]",
     re.I)
 
+#: Words before a plain "at" that are people or things spoken of, not the name of a mailbox.
+_NO_NAME = re.compile("us|me|him|her|them|you|it|this|that|one|someone|everyone", re.I)
+_NO_DOMAIN = re.compile(r"(?:the|an?|this|that|each|every)\b", re.I)
+_ASKS_TO_WRITE = re.compile(r"\b(?:to|e-?mail|mail|contact|reach|address)\s*:?\s+$", re.I)
+_LAST_LABEL = re.compile(r"\.(?:[a-z]{2,}|[A-Z]{2,})$")
+
+
+def _is_address(found: re.Match) -> bool:
+    """Is this an address, or prose with an "at" in it?
+
+    A bracketed "at" always makes one, a plain "at" only with more to go by: a spelled "dot", a
+    name with a digit or a sign in it, or a word before it that asks to write to somebody.
+    """
+    if not found["plain"]:
+        return True
+    name, domain = found["name"], found["domain"]
+    if _NO_NAME.fullmatch(name) or _NO_DOMAIN.match(domain):
+        return False
+    if re.search(_DOT, domain, re.I):
+        return True
+    signs = re.search(r"\w[._%+-]\w|[a-z][0-9]", name, re.I)
+    before = found.string[max(0, found.start() - 16):found.start()]
+    return bool(_LAST_LABEL.search(domain) and (signs or _ASKS_TO_WRITE.search(before)))
+
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     end, at = 0, text.find("@")
@@ -119,14 +143,15 @@ def _undisguised(text: str) -> Traced:
     for run in _SPELLED.finditer(traced.text):
         names = list(_DIGIT_NAME.finditer(traced.text, run.start(), run.end()))
         for name, following in zip(names, [*names[1:], None]):
-            edits.append((name.start(), name.end(), DIGITS[name[0].lower()]))
+            edits.append((name.start(), name.end(), DIGITS.get(name[0].lower(), "+")))
             if following:
                 edits.append((name.end(), following.start(), ""))
     traced.rewrite(edits)
-    traced.rewrite([
-        (m.start(), m.end(), "@" if m["at"] else ".")
-        for address in _ADDRESS.finditer(traced.text)
-        for m in _AT_OR_DOT.finditer(traced.text, address.start(), address.end())])
+    for pattern, meant in ((_ADDRESS, _is_address), (_QUAD, bool)):
+        traced.rewrite([
+            (m.start(), m.end(), "@" if m["at"] else ".")
+            for found in pattern.finditer(traced.text) if meant(found)
+            for m in _AT_OR_DOT.finditer(traced.text, found.start(), found.end())])
     return traced
 
 

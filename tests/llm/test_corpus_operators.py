@@ -178,14 +178,46 @@ def test_passages_are_cut_whoever_quotes_them(spark):
     ("write to ann at mail.example.org now", "email", "ann at mail.example.org"),
     ("mail аnn@example.org", "email", "аnn@example.org"),
     ("card four one one one 1111 1111 1111 ok", "card", "four one one one 1111 1111 1111"),
+    ("ann[at]mail[.]example[.]com", "email", "ann[at]mail[.]example[.]com"),
+    ("ann (@) example.com", "email", "ann (@) example.com"),
+    ("ask ann.lee at example.com", "email", "ann.lee at example.com"),
+    ("ann at example dot com", "email", "ann at example dot com"),
+    ("host 10[.]0[.]0[.]1 is up", "ip", "10[.]0[.]0[.]1"),
+    ("host 10 dot 0 dot 0 dot 1.", "ip", "10 dot 0 dot 0 dot 1"),
+    ("call plus four four two zero seven nine four six zero nine now", "phone",
+     "plus four four two zero seven nine four six zero nine"),
 ])
 def test_disguised_data_maps_back_to_the_source(text, kind, span):
     found = [s for s in personal_data.all_spans(text) if s["disguised"] and s["kind"] == kind]
     assert [text[s["start"]:s["end"]] for s in found] == [span]
 
 
-def test_prices_and_times_are_no_addresses():
-    assert personal_data.all_spans("sold at 9.99 each, open at 3.30pm [at] the gate") == []
+@pytest.mark.parametrize("text", [
+    "sold at 9.99 each, open at 3.30pm [at] the gate", "looked at U.S", "arrived at home.Then",
+    "write to us at example.com", "look at the dot com years", "hosted at example.com", "talk to Lee at home.Then",
+    "10 dot 0 dot 0 dot 999", None, ""])
+def test_prose_holds_no_addresses(text):
+    assert personal_data.all_spans(text) == []
+
+
+def test_plain_finds_equal_the_patterns():
+    def luhn(digits):
+        places = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(p - 9 if p > 9 else p for p in places) % 10 == 0
+
+    patterns = {
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(d := re.sub("[ -]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    draw = random.Random(8)
+    seen = set()
+    for _ in range(6000):
+        text = "".join(draw.choices("0123456789. -+(x", [4] * 10 + [9, 3, 2, 2, 1, 1], k=40))
+        wanted = {(k, m.start(), m.end()) for k, (pattern, sound) in patterns.items()
+                  for m in re.finditer(pattern, text) if sound(m[0])}
+        assert {(k, s, e) for s, k, e in personal_data.plain_spans(text)} == wanted
+        seen |= {k for k, _, _ in wanted}
+    assert seen == set(patterns)
 
 
 def test_plain_emails_equal_the_pattern():
