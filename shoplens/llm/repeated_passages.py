@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import Workspace
 
 #: Lines looked at first for a window; only short lines need more.
-NEAR_LINES = 16
+NEAR_LINES = 8
 #: Lines with more words count as this many.
 _MOST_WORDS = 4095
 
