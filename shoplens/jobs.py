@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.segments import CHURNED, Thresholds
 from shoplens.plans import (
     campaigns as campaign_plans,
+    clusters,
     forecasts,
     history,
     identity,
@@ -33,8 +34,8 @@ from shoplens.plans import (
     stand_in,
     storage,
 )
-from shoplens.streaming import landing
-from shoplens.sources.csv import export_result
+from shoplens.streaming import arrivals, landing
+from shoplens.sources.csv import export_result, write_csv
 from shoplens.sources.catalog import create_missing_tables, create_namespace
 from shoplens.sources.tables import lasting_folder, read_shop, read_table, run_folder
 
@@ -545,3 +546,54 @@ def product_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Units of every product in the four weeks after the forecast date, and the stock to hold."""
     shop = read_shop(spark, tables_dir)
     return forecasts.product_demand_forecast(shop.products, shop.order_lines, FORECAST_DATE)
+
+
+def repair_quarantined_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows that were only spelled differently; the merged lines and the rest are stored."""
+    folder = run_folder(spark, "repair_quarantined_lines")
+    repaired, merged, quarantine = imports.repair_quarantined_lines(
+        read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "line_imports"))
+    _store(merged, f"{folder}/order_lines")
+    _store(quarantine, f"{folder}/quarantine")
+    return _store(repaired, f"{folder}/repaired")
+
+
+def campaign_contact_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom each campaign contacts; their names and emails are exported as CSV."""
+    folder, shop = run_folder(spark, "campaign_contact_plan"), read_shop(spark, tables_dir)
+    plan = _store(campaign_plans.campaign_contact_plan(
+        read_table(spark, tables_dir, "campaigns"), shop.customers, shop.order_lines), f"{folder}/plan")
+    write_csv(campaign_plans.mailing_lists(plan, shop.customers).orderBy("campaign_id", "customer_id"),
+              f"{folder}/mailing_lists")
+    return plan
+
+
+def customer_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five groups of buyers by recency, frequency and spend at the reporting date."""
+    folder, shop = run_folder(spark, "customer_clusters"), read_shop(spark, tables_dir)
+    return _store(clusters.customer_clusters(shop.customers, shop.order_lines, REPORT_DATE), folder)
+
+
+def stream_held_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream both landings; lines of known customers are released to a stored table."""
+    lines = _line_landing(spark, tables_dir)
+    people = landing.LandingStream(
+        source=f"{tables_dir.rstrip('/')}/[c]ustomer_imports.parquet",
+        output=lasting_folder(spark, "landed_customers", tables_dir, growing=["customer_imports"]),
+        table="customer_imports")
+    landing.run_landing_stream(spark, lines)
+    landing.run_landing_stream(spark, people)
+    found = arrivals.held_lines(
+        read_table(spark, tables_dir, "customers"), landing.parsed_rows(spark, lines), landing.parsed_rows(spark, people))
+    _store(found.where("released_at is not null").select(*imports.POSITION, *imports.LINE_COLUMNS),
+           run_folder(spark, "released_lines"))
+    return found.select("file_name", "row_no", "received_at", "order_item_id", "customer_id", "released_at")
+
+
+def stream_new_vips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed lines and report every customer once when they first become a VIP."""
+    stream = _line_landing(spark, tables_dir)
+    landing.run_landing_stream(spark, stream)
+    found = arrivals.new_vips(read_table(spark, tables_dir, "order_lines"), landing.parsed_rows(spark, stream))
+    return arrivals.report_once(spark, found, lasting_folder(
+        spark, "new_vips", tables_dir, growing=["line_imports"], fixed=["order_lines"]))

@@ -1,8 +1,8 @@
-"""How campaigns went: who of the targeted customers ordered again, and what they spent."""
+"""Whom campaigns contact, and how they went: who ordered again, and what they spent."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import line_revenue
@@ -44,6 +44,45 @@ def campaign_results(campaigns: DataFrame, customers: DataFrame, lines: DataFram
         F.coalesce("after", zero).cast(REVENUE).alias("revenue_after"))
 
 
+def campaign_contact_plan(
+    campaigns: DataFrame, customers: DataFrame, lines: DataFrame, gap_days: int = 30
+) -> DataFrame:
+    """(campaign_id, customer_id, contacted, blocked_by) for every member of every campaign.
+
+    Campaigns take turns by date, then id. A member is contacted unless an earlier turn contacted
+    the same customer less than ``gap_days`` before; ``blocked_by`` names that campaign. Who was
+    held back holds back nobody. A customer's turns form one short array, at most one entry per
+    campaign, so one pass over it decides.
+    """
+    requests = distinct_by_key(campaigns, "campaign_id").select("campaign_id", "as_of")
+    turns = campaign_members(campaigns, customers, lines).select("campaign_id", "customer_id").join(
+        F.broadcast(requests), "campaign_id").groupBy("customer_id").agg(
+        F.array_sort(F.collect_list(F.struct("as_of", "campaign_id"))).alias("turns"))
+    none = F.lit(None)
+    start = F.struct(
+        none.cast("date").alias("day"), none.cast("bigint").alias("id"),
+        F.array().cast("array<struct<campaign_id:bigint,blocked_by:bigint>>").alias("plan"))
+
+    def decide(last: Column, turn: Column) -> Column:
+        held = F.coalesce(F.datediff(turn["as_of"], last["day"]) < gap_days, F.lit(False))
+        entry = F.struct(turn["campaign_id"].alias("campaign_id"), F.when(held, last["id"]).alias("blocked_by"))
+        return F.struct(
+            F.when(held, last["day"]).otherwise(turn["as_of"]).alias("day"),
+            F.when(held, last["id"]).otherwise(turn["campaign_id"]).alias("id"),
+            F.concat(last["plan"], F.array(entry)).alias("plan"))
+
+    plan = F.aggregate("turns", start, decide, lambda last: last["plan"])
+    return turns.select("customer_id", F.inline(plan)).select(
+        "campaign_id", "customer_id", F.col("blocked_by").isNull().alias("contacted"), "blocked_by")
+
+
+def mailing_lists(plan: DataFrame, customers: DataFrame) -> DataFrame:
+    """Name and email of everybody whom ``plan`` contacts, by campaign."""
+    people = distinct_by_key(customers, "customer_id").select("customer_id", "first_name", "last_name", "email")
+    return plan.where("contacted").select("campaign_id", "customer_id").join(people, "customer_id").select(
+        "campaign_id", "customer_id", "first_name", "last_name", "email")
+
+
 CAMPAIGN_RESULTS_SQL = f"""
 WITH m AS (SELECT campaign_id, customer_id, as_of FROM ({CAMPAIGN_MEMBERS_SQL}) JOIN campaigns USING (campaign_id)),
      l AS (SELECT DISTINCT * FROM order_lines),

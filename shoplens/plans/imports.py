@@ -146,6 +146,46 @@ def upsert_customers(customers: DataFrame, landed: DataFrame) -> tuple[DataFrame
     return merge_latest(customers, valid, "customer_id", CUSTOMER_COLUMNS), quarantine
 
 
+#: Other spellings of a value, as (pattern, meaning); they match no text that is valid already.
+SPELLINGS = {
+    "quantity": [(r"^(-?[0-9]+)\.0+$", "$1")],
+    "unit_price_at_order": [
+        (r"^\$(-?[0-9])", "$1"),
+        (r"^(-?[0-9]{1,3}),([0-9]{3})(\.[0-9]+)?$", "$1$2$3"),
+        (r"^(-?[0-9]{1,3}),([0-9]{3}),([0-9]{3})(\.[0-9]+)?$", "$1$2$3$4")],
+    "order_date": [
+        (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", "$1-$2-$3"),
+        (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1"),
+        (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", "$1")],
+}
+
+
+def respelled(landed: DataFrame) -> DataFrame:
+    """Landed line rows with '2.0', '$1,299.00', '14/07/2025' and the like in their plain form.
+
+    ``respelled`` tells which rows changed; those were invalid as they landed. Texts that fit
+    none of the known spellings stay, so nothing is guessed.
+    """
+    plain = {}
+    for column, spellings in SPELLINGS.items():
+        plain[column] = strip_space(F.col(column))
+        for pattern, meaning in spellings:
+            plain[column] = F.regexp_replace(plain[column], pattern, meaning)
+    changed = F.array(*[~text.eqNullSafe(strip_space(F.col(c))) for c, text in plain.items()])
+    return landed.withColumn("respelled", F.array_contains(changed, True)).withColumns(plain)
+
+
+def repair_quarantined_lines(lines: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(repaired rows, merged order lines, rows still in quarantine).
+
+    The merged lines are those that would stand had the repaired rows been valid on arrival.
+    """
+    plain = respelled(landed)
+    repaired, _ = import_line_files(plain.where("respelled"))
+    merged, quarantine = upsert_order_lines(lines, plain)
+    return repaired, merged, quarantine
+
+
 def _trimmed_sql(col: str) -> str:
     return rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
 
@@ -224,3 +264,19 @@ UNION ALL
 SELECT * FROM (SELECT DISTINCT * FROM customers)
 WHERE customer_id NOT IN (SELECT customer_id FROM landed)
 """
+
+
+def _respelled_sql() -> str:
+    texts = {c: _trimmed_sql(c) for c in SPELLINGS}
+    for column, spellings in SPELLINGS.items():
+        for pattern, meaning in spellings:
+            texts[column] = f"regexp_replace({texts[column]}, '{pattern}', '{meaning.replace('$', chr(92))}')"
+    return "(SELECT * REPLACE (" + ", ".join(f"{text} AS {c}" for c, text in texts.items()) + ") FROM line_imports)"
+
+
+REPAIR_QUARANTINED_LINES_SQL = f"""
+SELECT * FROM ({_valid_lines_sql(_respelled_sql())})
+WHERE order_item_id + order_id + customer_id + product_id + quantity + unit_price_at_order IS NOT NULL
+  AND order_date IS NOT NULL
+EXCEPT {IMPORT_LINE_FILES_SQL}
+"""

@@ -30,9 +30,9 @@ from pyspark.sql import types as T
 
 from shoplens.functions.columns import line_revenue
 from shoplens.plans import imports as _imports
-from shoplens.plans.imports import LINE_COLUMNS, parse_line_rows
+from shoplens.plans.imports import LINE_COLUMNS, import_customer_files, parse_line_rows
 from shoplens.plans.sales import monthly_revenue
-from shoplens.schema import LINE_IMPORTS, ORDER_LINES
+from shoplens.schema import ORDER_LINES, SCHEMAS
 from shoplens.sources.versions import commit_attempt, new_attempt, read_committed, write_attempt
 
 
@@ -45,6 +45,7 @@ class LandingStream:
     file_filter: str | None = None
     file_format: str = "parquet"
     max_files_per_trigger: int | None = None
+    table: str = "line_imports"
 
     @property
     def checkpoint(self) -> str:
@@ -52,7 +53,7 @@ class LandingStream:
 
 
 def _read_landing(spark: SparkSession, stream: LandingStream) -> DataFrame:
-    reader = spark.readStream.schema(LINE_IMPORTS).format(stream.file_format)
+    reader = spark.readStream.schema(SCHEMAS[stream.table]).format(stream.file_format)
     if stream.file_format == "csv":
         reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
     if stream.file_filter:
@@ -78,9 +79,13 @@ def _handle_batch(stream: LandingStream):
         def put(df: DataFrame, part: str) -> None:
             write_attempt(df, f"{stream.output}/{part}", "batch", batch_id, commit=False, attempt=attempt)
 
-        valid, quarantine = parse_line_rows(batch)
+        lines = stream.table == "line_imports"
+        valid, quarantine = parse_line_rows(batch) if lines else import_customer_files(batch)
         put(quarantine, "quarantine")
         put(valid, "parsed")
+        if not lines:
+            commit_attempt(spark, stream.output, "batch", batch_id, attempt)
+            return
         # parse once: the line output reads the stored parse of this attempt
         parsed = spark.read.parquet(f"{stream.output}/parsed/batch={batch_id}/attempt={attempt}")
         put(_latest_in_batch(parsed), "lines")
@@ -118,6 +123,15 @@ def _read_part(spark: SparkSession, stream: LandingStream, part: str) -> DataFra
     return read_committed(spark, f"{stream.output}/{part}", "batch", commits_root=stream.output)
 
 
+def parsed_rows(spark: SparkSession, stream: LandingStream) -> DataFrame:
+    """Every valid landed row so far with its position, each once."""
+    parsed = _read_part(spark, stream, "parsed")
+    if parsed is None:
+        landed = spark.createDataFrame([], SCHEMAS[stream.table])
+        return (parse_line_rows if stream.table == "line_imports" else import_customer_files)(landed)[0]
+    return parsed.drop("batch").dropDuplicates(["file_name", "row_no"])
+
+
 def current_lines(spark: SparkSession, stream: LandingStream) -> DataFrame:
     """The typed line table: latest valid version per order_item_id, with its received_at."""
     columns = [f.name for f in ORDER_LINES.fields]

@@ -76,6 +76,7 @@ CASES = {
     "export_tables_csv": (jobs.export_tables_csv_job, storage.EXPORT_TABLES_CSV_SQL),
     "write_lines_by_month": (jobs.write_lines_by_month_job, storage.WRITE_LINES_BY_MONTH_SQL),
     "load_valid_shop_rows": (jobs.load_valid_shop_rows_job, storage.LOAD_VALID_SHOP_ROWS_SQL),
+    "repair_quarantined_lines": (jobs.repair_quarantined_lines_job, imports.REPAIR_QUARANTINED_LINES_SQL),
     "reload_shop_tables": (jobs.reload_shop_tables_job, storage.RELOAD_SHOP_TABLES_SQL),
     "category_segment_mix": (jobs.category_segment_mix_job, retention.CATEGORY_SEGMENT_MIX_SQL),
     "stream_late_lines": (jobs.stream_late_lines_job, landing.STREAM_LATE_LINES_SQL),
