@@ -9,7 +9,8 @@ its label. Each round's labels are checkpointed (lineage stays one round
 long), and the loop stops when no label changes: labels only ever decrease
 to another node id, so it always ends, and no round limit can cut a long chain
 of shared emails short. A popular email is a hot key only for a ``min``
-aggregate, which Spark combines map-side.
+aggregate, which Spark combines map-side. Emails of a single record link nothing
+and take no part in the rounds.
 """
 
 from __future__ import annotations
@@ -35,33 +36,41 @@ def email_links(customers: DataFrame, landed: DataFrame) -> DataFrame:
 
 def connected_groups(links: DataFrame, node: str = "customer_id", key: str = "key") -> DataFrame:
     """Per node: ``group_id``, the smallest node of its component, and ``group_size``."""
-    nodes = links.select(node).distinct()
-    edges = links.where(F.col(key).isNotNull()).select(node, key).distinct().checkpoint()
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
+    links = links.where(F.col(node).isNotNull()).select(node, key).distinct().checkpoint()
+    # A key held by one node links nothing; any other is named by its smallest node from here on.
+    hubs = links.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(node).alias("hub"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    edges = _large_join(links, hubs, key).select(node, "hub").distinct().checkpoint()
+    labels = edges.groupBy(node).agg(F.min("hub").alias("label")).checkpoint()
     while True:
-        key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_min, key).groupBy(node).agg(F.min("kl").alias("cand"))
-        step = labels.join(via_keys, node, "left").select(
-            node, F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
+        hub_min = _large_join(edges, labels, node).groupBy("hub").agg(F.min("label").alias("low"))
+        near = _large_join(edges, hub_min, "hub").groupBy(node).agg(F.min("low").alias("near"))
+        step = _large_join(labels, near, node).select(
+            node, F.col("label").alias("old"), F.least("label", "near").alias("label"))
         # pointer jumping: adopt the label of the current label
         parent = step.select(F.col(node).alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            node, F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), node).where(
-            F.col("n.label") != F.col("o.label")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = _large_join(step, parent, "label").select(
+            node, "old", F.least("label", "grand").alias("label")).checkpoint()
+        labels = jumped.select(node, "label")
+        if jumped.where("old <> label").isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col(node).cast("bigint").alias(node), F.col("label").cast("bigint").alias("group_id"),
-        F.col("group_size").cast("bigint"),
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    grouped = _large_join(labels, sizes, "label")
+    return _large_join(links.select(node).distinct(), grouped, node, "left").select(
+        F.col(node).cast("bigint").alias(node), F.coalesce("label", node).cast("bigint").alias("group_id"),
+        F.coalesce("size", F.lit(1)).cast("bigint").alias("group_size"),
     )
 
 
+def _large_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the customers.
+
+    Their few narrow columns look small by file size, so Spark would send millions of rows
+    through the driver to broadcast them; a merge join keeps them on the executors.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def customer_identity_groups(customers: DataFrame, landed: DataFrame) -> DataFrame:
     """One row per customer record (stored or validly landed) with its identity group."""
     return connected_groups(email_links(customers, landed))

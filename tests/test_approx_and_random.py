@@ -225,6 +225,13 @@ def test_identity_groups_long_chain(spark):
     assert got == {(1, n)}
 
 
+def test_identity_groups_are_not_broadcast(spark):
+    # both sides of every join grow with the customers, however small their files look
+    links = spark.range(100).selectExpr("id as customer_id", "string(id div 2) as key")
+    plan = identity.connected_groups(links)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_repeat_purchase_gap_rank_error(spark, tables):
     shop = read_shop(spark, tables)
     got = {r.customer_segment: r for r in retention.repeat_purchase_gap(shop.customers, shop.order_lines, AS_OF).collect()}
