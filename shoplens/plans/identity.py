@@ -102,6 +102,7 @@ def people_with_orders(customers: DataFrame, people: DataFrame, moved_lines: Dat
     revenue = F.sum(F.col("quantity") * F.col("unit_price_at_order"))
     totals = moved_lines.groupBy("customer_id", "order_id").agg(revenue.alias("revenue")).groupBy("customer_id").agg(
         F.count("order_id").alias("total_orders"), F.sum("revenue").alias("total_revenue"))
-    return customers.join(records, "customer_id").join(totals, "customer_id", "left").select(
+    people_records = _large_join(customers, records, "customer_id")
+    return _large_join(people_records, totals, "customer_id", "left").select(
         *customers.columns, "records", F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce("total_revenue", F.lit(0)).cast("decimal(31,2)").alias("total_revenue"))

@@ -85,6 +85,13 @@ def test_people_are_linked_by_email_but_not_by_blank_ones(spark):
         (1, 3, 1, D("6.00")), (2, 1, 0, D("0.00")), (3, 1, 0, D("0.00"))]
 
 
+def test_merged_people_are_not_broadcast(spark):
+    customers, _, lines = shop.frames(spark)
+    people = customers.selectExpr("customer_id", "customer_id as kept_id")
+    found = identity.people_with_orders(customers, people, lines)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_demand_forecast_beats_repeating_the_last_period(spark, data_root):
     tables, as_of = read_shop(spark, str(data_root / "sf0.1")), dt.date(2025, 4, 1)
     found = forecasts.product_demand_forecast(tables.products, tables.order_lines, as_of).cache()
