@@ -44,24 +44,25 @@ def product_recommendations(customers: DataFrame, products: DataFrame, lines: Da
     ``because_of`` is the bought product with the highest affinity to the recommended one, ties
     to the smaller id. Lines of unknown customers or products are left out; buyers without any
     candidate are absent. A popular product's buyers spread over tasks when they meet its list.
+    Whole lists move to the customer, where they unfold into candidates: those are never shuffled.
     """
     valid = filter_valid_references(customers, products, lines)
     bought = valid.select("customer_id", "product_id").distinct()
     lists = related_products(valid).groupBy("product_id").agg(
         F.collect_list(F.struct("related", "affinity")).alias("list"))
-    candidates = spread_join(bought, lists, "product_id", row_id="customer_id").select(
-        "customer_id", F.col("product_id").alias("because_of"), F.explode("list").alias("found"))
+    baskets = spread_join(bought, lists, "product_id", row_id="customer_id", how="left").repartition("customer_id")
     # A bought product outranks every candidate of the same id and is dropped with it.
-    reason = F.struct("owned", "affinity", (-F.col("because_of")).alias("reason"))
-    offers = candidates.select(
-        "customer_id", F.col("found.related").alias("product_id"), F.lit(False).alias("owned"),
-        F.col("found.affinity").alias("affinity"), "because_of",
-    ).unionByName(bought.select(
-        "customer_id", "product_id", F.lit(True).alias("owned"), F.lit(0.0).alias("affinity"),
-        F.col("product_id").alias("because_of")))
+    own = F.array(F.struct(F.col("product_id").alias("related"), F.lit(None).cast("double").alias("affinity")))
+    offers = baskets.select(
+        "customer_id", F.col("product_id").alias("because_of"),
+        F.explode(F.concat(own, F.coalesce("list", F.array()))).alias("found"))
+    reason = F.struct(
+        F.col("found.affinity").isNull().alias("owned"), F.col("found.affinity").alias("affinity"),
+        (-F.col("because_of")).alias("reason"))
     first = Window.partitionBy("customer_id").orderBy(F.desc("affinity"), "product_id")
     return (
-        offers.groupBy("customer_id", "product_id").agg(F.max(reason).alias("best")).where("not best.owned")
+        offers.groupBy("customer_id", F.col("found.related").alias("product_id"))
+        .agg(F.max(reason).alias("best")).where("not best.owned")
         .select("customer_id", "product_id", (-F.col("best.reason")).alias("because_of"), "best.affinity")
         .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= n)
         .select("customer_id", "rank", "product_id", "because_of", "affinity")

@@ -43,6 +43,13 @@ def line(number, order, customer, product, date="2024-01-01", quantity=1, price=
     return (number, order, customer, product, quantity, price and D(price), shop.d(date))
 
 
+def test_candidates_are_not_shuffled(spark):
+    customers, products, lines = shop.frames(spark)
+    found = recommendations.product_recommendations(customers, products, lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")  # the last steps come first in a plan
+
+
 def test_recommendations_by_hand(spark):
     # Five orders hold 1 with 2 and five 1 with 3; product 4 shares only four orders with 1.
     baskets = [(1, 2)] * 5 + [(1, 3)] * 5 + [(1, 4)] * 4
