@@ -449,7 +449,7 @@ def stream_late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_rfm_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer summary kept current by merging one landing day at a time."""
+    """Customer summary kept current by merging each landing day into stored state."""
     return incremental.incremental_rfm_state(
         read_table(spark, tables_dir, "order_lines"),
         read_table(spark, tables_dir, "line_imports"),

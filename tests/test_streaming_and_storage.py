@@ -84,6 +84,17 @@ def test_incremental_state_goes_on_where_it_stopped(spark, data_root, tmp_path):
     assert commits.count() == commits.select("step").distinct().count() == 3
 
 
+def test_incremental_state_merges_waiting_days_in_one_step(spark, data_root, tmp_path):
+    tables = str(data_root / "sf0.001")
+    landed = read_table(spark, tables, "line_imports")
+    days = incremental.landing_days(landed)[:3]
+    landed = landed.where(F.to_date("received_at") <= F.lit(days[2]))
+    lines = read_table(spark, tables, "order_lines")
+    incremental.incremental_rfm_state(lines, landed, str(tmp_path / "state"))
+    log = spark.read.parquet(str(tmp_path / "state" / "lines")).where("step > 0")
+    assert sorted(map(tuple, log.select("step", "day").distinct().collect())) == [(1, day) for day in days]
+
+
 def test_incremental_state_takes_late_rows_of_merged_days(spark, data_root, tmp_path):
     tables = str(data_root / "sf0.001")
     lines = read_table(spark, tables, "order_lines")
