@@ -3,7 +3,9 @@
 A Bradley-Terry model: every document has a score, and a labelled good document is
 preferred to a labelled bad one with the logistic of their difference. The score is
 linear in a few properties of the text, so learning is logistic regression on
-differences of features. The cut between good and bad is a quantile of the scores.
+differences of features, over every pair of a good and a bad labelled document. Pairs are
+never listed: documents of about the same score are added up, and the sums are paired.
+The cut between good and bad is a quantile of the scores.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import WHITESPACE_WORDS, word_hashes
 
-#: Most labelled documents that are used for learning.
-LABELLED_ROWS = 20_000
-PAIRS_PER_DOCUMENT = 8
+FEATURES = 12
+#: Scores are added up in steps of this width, up to this many steps from their mean.
+STEP = 0.125
+STEPS = 160
 
 _KINDS = np.zeros(256, dtype=np.int64)
 _KINDS[[*range(97, 123)]] = 1
@@ -32,7 +35,7 @@ _KINDS[[*b".,;:'\"()-?"]] = 6
 
 def text_features(texts: list[str | None]) -> np.ndarray:
     """One row of numbers per text; a null or empty text gives zeros."""
-    rows = np.zeros((len(texts), 12))
+    rows = np.zeros((len(texts), FEATURES))
     for row, (text, words) in enumerate(zip(texts, word_hashes(texts, WHITESPACE_WORDS))):
         data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
         if not len(data):
@@ -62,68 +65,93 @@ class QualityRanker:
         return 1 / (1 + np.exp(-ranks))
 
 
-def learn_from_pairs(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> QualityRanker:
-    """Fit the scores to pairs of one good and one bad row, drawn evenly over both.
+def _sums(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> dict[bool, np.ndarray]:
+    """For good and bad rows: count, sum and sum of products of the scaled features by step of their score."""
 
-    Without both kinds there is nothing to prefer: every text then scores 0.5 or more.
+    def add_up(batches):
+        sums = np.zeros((2, 2 * STEPS + 1, 1 + FEATURES + FEATURES**2))
+        for batch in batches:
+            x = (np.stack(batch.column("features").to_numpy(zero_copy_only=False)) - mean) / scale
+            good = batch.column("good").to_numpy(zero_copy_only=False).astype(int)
+            step = np.clip(np.rint(x @ weights / STEP), -STEPS, STEPS).astype(int) + STEPS
+            for kind, at in set(zip(good.tolist(), step.tolist())):
+                own = x[(good == kind) & (step == at)]
+                sums[kind, at] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place])], ["place", "part"])
+
+    found = rows.mapInArrow(add_up, "place long, part double").groupBy("place").agg(F.sum("part").alias("part")).toPandas()
+    sums = np.zeros(2 * (2 * STEPS + 1) * (1 + FEATURES + FEATURES**2))
+    sums[found["place"].to_numpy(int)] = found["part"]
+    bad, good = sums.reshape(2, 2 * STEPS + 1, -1)
+    return {True: good[good[:, 0] > 0], False: bad[bad[:, 0] > 0]}
+
+
+def learn_from_pairs(rows: DataFrame, penalty: float = 1e-3) -> QualityRanker:
+    """Fit the scores to all pairs of one good and one bad row of ``rows`` (features, good).
+
+    Without both kinds there is nothing to prefer: every text then scores 0.5 or more,
+    or less if all rows are bad.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return QualityRanker(np.zeros(features.shape[1]), -1.0 if len(better) or not len(worse) else 1.0)
-    spread = features.std(axis=0)
-    scale = np.where(spread > 1e-9, spread, 1.0)
-    n = PAIRS_PER_DOCUMENT * max(len(better), len(worse))
-    draw = np.random.Generator(np.random.PCG64(5))
-    wins = np.resize(draw.permutation(better), n)
-    losses = draw.permutation(np.resize(worse, n))
-    differences = (features[wins] - features[losses]) / scale
-    weights = np.zeros(features.shape[1])
+    weights, mean, scale = np.zeros(FEATURES), np.zeros(FEATURES), np.ones(FEATURES)
+    sums = _sums(rows, mean, scale, weights)
+    if not len(sums[True]) or not len(sums[False]):
+        return QualityRanker(weights, 1.0 if len(sums[False]) else -1.0)
+    total = sums[True].sum(axis=0) + sums[False].sum(axis=0)
+    n, n_bad = total[0], sums[False][:, 0].sum()
+    mean = total[1 : 1 + FEATURES] / n
+    spread = np.sqrt(np.maximum(total[1 + FEATURES :: FEATURES + 1] / n - mean**2, 0))
+    scale = np.where(spread > 1e-6, spread, 1.0)
+    pairs = n_bad * (n - n_bad)
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(differences @ weights, -30, 30)))
-        slope = differences.T @ (1 - chance) / n - penalty * weights
-        curve = (differences * (chance * (1 - chance))[:, None]).T @ differences / n
-        step = np.linalg.solve(curve + penalty * np.eye(len(weights)), slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        sums = _sums(rows, mean, scale, weights)
+        (n_a, x_a, xx_a), (n_b, x_b, xx_b) = (
+            (s[:, 0], s[:, 1 : 1 + FEATURES], s[:, 1 + FEATURES :]) for s in (sums[True], sums[False]))
+        lead = (x_a @ weights / n_a)[:, None] - x_b @ weights / n_b
+        chance = 1 / (1 + np.exp(-np.clip(lead, -30, 30)))
+        slope = ((1 - chance) @ n_b) @ x_a - (n_a @ (1 - chance)) @ x_b
+        curved = chance * (1 - chance)
+        cross = x_a.T @ curved @ x_b
+        curve = ((curved @ n_b) @ xx_a + (n_a @ curved) @ xx_b).reshape(FEATURES, FEATURES) - cross - cross.T
+        step = np.linalg.solve(curve / pairs + penalty * np.eye(FEATURES), slope / pairs - penalty * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
             break
-    weights /= scale
-    scores = np.sort(features @ weights)
-    last_bad = len(worse)
-    return QualityRanker(weights, float(scores[last_bad - 1 : last_bad + 1].mean()))
+    # Rounded, so that the order in which tasks are added up does not show.
+    weights = np.round(weights / scale, 6)
+
+    def rank(batches):
+        for batch in batches:
+            scores = np.stack(batch.column("features").to_numpy(zero_copy_only=False)) @ weights
+            yield pa.RecordBatch.from_arrays([pa.array(scores)], ["score"])
+
+    around = [float((n_bad - 0.5) / n), float((n_bad + 0.5) / n)]
+    low, high = rows.mapInArrow(rank, "score double").agg(F.percentile_approx("score", around, 100_000)).first()[0]
+    return QualityRanker(weights, (low + high) / 2)
 
 
-def fit_quality_ranker(
-    docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
-) -> QualityRanker:
-    """Learn from at most ``labelled_rows`` rows of ``labels`` (doc_id, quality 0 or 1).
+def fit_quality_ranker(docs: DataFrame, labels: DataFrame) -> QualityRanker:
+    """Learn from all rows of ``labels`` (doc_id, quality 0 or 1).
 
-    The rows are a repeatable random sample. Rows with a null id or label, or without
-    a document, are not used. The cut is the quantile of the scores that leaves as many
-    documents below it as the sample has bad ones.
+    Rows with a null id or label, or without a document, are not used. The cut is the quantile
+    of the scores that leaves as many labelled documents below it as there are bad ones.
     """
-    chosen = (
-        labels.where("doc_id is not null and quality is not null")
-        .select("doc_id", (F.col("quality") > 0).alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "good")
-        .limit(labelled_rows)
-    )
+    known = labels.where("doc_id is not null and quality is not null").select(
+        "doc_id", (F.col("quality") > 0).alias("good"))
 
     def measure(batches):
         for batch in batches:
             features = text_features(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(features), type=pa.list_(pa.float64())), batch.column("good")],
-                ["features", "good"])
-
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .select("text", "good").mapInArrow(measure, "features array<double>, good boolean")
-        .toPandas()
-    )
-    if rows.empty:
-        return learn_from_pairs(np.zeros((0, 12)), np.zeros(0, dtype=bool))
-    order = np.lexsort([*np.stack(rows["features"]).T, rows["good"]])
-    return learn_from_pairs(np.stack(rows["features"])[order], rows["good"].to_numpy(bool)[order])
+                [batch.column("doc_id"), pa.array(list(features), type=pa.list_(pa.float64()))],
+                ["doc_id", "features"])
+
+    # Texts are measured where they are stored: only the few numbers meet the labels.
+    measured = docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, features array<double>")
+    rows = measured.join(known, "doc_id").select("features", "good").persist()
+    ranker = learn_from_pairs(rows)
+    rows.unpersist()
+    return ranker
 
 
 def quality_score(text: Column, ranker: QualityRanker) -> Column:

@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,19 @@ def test_quality_ranks_unseen_documents(spark):
     assert quality_ranking.keep_good_documents(table, nothing).count() == len(rows)
 
 
+def test_quality_learns_from_every_pair(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(90, quality_ranking.FEATURES))
+    good = x[:, 0] + draw.normal(size=90) > 0.5
+    rows = spark.createDataFrame(list(zip(x.tolist(), good.tolist())), "features array<double>, good boolean")
+    ranker = quality_ranking.learn_from_pairs(rows)
+    weights = ranker.weights * x.std(axis=0)
+    pairs = ((x[good][:, None] - x[~good][None]) / x.std(axis=0)).reshape(-1, x.shape[1])
+    slope = (pairs / (1 + np.exp(pairs @ weights))[:, None]).mean(axis=0) - 1e-3 * weights
+    assert np.abs(slope).max() < 1e-3  # no better weights for all pairs
+    assert (x @ ranker.weights < ranker.cut).sum() == (~good).sum()
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, ("red green blue " if i % 4 else "uno dos tres ") * 10, "b" if i % 4 else "a") for i in range(80)]
     table = spark.createDataFrame(rows + [(99, None, None)], "doc_id long, text string, domain string")
