@@ -182,8 +182,20 @@ FROM {t} WHERE length({c}) > {n}"""
 
 
 def check_order_consistency(lines: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on customer or date, or repeat a product (advisory)."""
-    per_order = distinct_lines(lines).groupBy("order_id").agg(
+    """Orders whose lines disagree on customer or date, or repeat a product (advisory).
+
+    Distinct values are counted for suspect orders only: counting several kinds of them at
+    once copies every line once per kind.
+    """
+    lines = distinct_lines(lines)
+    baskets = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("customer_id").alias("c0"), F.max("customer_id").alias("c1"),
+        F.min("order_date").alias("d0"), F.max("order_date").alias("d1"))
+    suspects = baskets.groupBy("order_id").agg(
+        F.sum("n").alias("n"), F.count("product_id").alias("products"), F.min("c0").alias("c0"),
+        F.max("c1").alias("c1"), F.min("d0").alias("d0"), F.max("d1").alias("d1"),
+    ).where("products < n or c0 < c1 or d0 < d1").select(F.col("order_id").alias("suspect"))
+    per_order = lines.join(suspects, F.col("order_id").eqNullSafe(F.col("suspect")), "left_semi").groupBy("order_id").agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_distinct("order_date").alias("date_count"),
         F.count(F.lit(1)).alias("line_count"),

@@ -92,6 +92,12 @@ def test_merged_people_are_not_broadcast(spark):
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_suspect_orders_are_counted_by_kind(spark):
+    _, _, lines = shop.frames(spark)
+    plan = quality.check_order_consistency(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Expand") < plan.index("LeftSemi")  # the last steps come first in a plan
+
+
 def test_demand_forecast_beats_repeating_the_last_period(spark, data_root):
     tables, as_of = read_shop(spark, str(data_root / "sf0.1")), dt.date(2025, 4, 1)
     found = forecasts.product_demand_forecast(tables.products, tables.order_lines, as_of).cache()
