@@ -10,6 +10,7 @@ partial rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["order_id", "order_item_id"])
 
 
+#: Rows that one task holds when a table is dealt out by its size.
+TASK_ROWS = 500_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Over how many tasks to deal the rows of ``tables``, so that no task's share grows with them.
+
+    Small tables still use every core. Tables are counted at once, so pass them as stored:
+    Parquet keeps the count in its footers.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(table.count() for table in tables) / TASK_ROWS))
+
+
 def keep_first(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

@@ -34,7 +34,7 @@ from shoplens.functions.segments import (
     segment_label,
     thresholds_from_struct,
 )
-from shoplens.operators.rows import distinct_by_key, distinct_lines, spread_join
+from shoplens.operators.rows import distinct_by_key, distinct_lines, spread_join, tasks_for
 from shoplens.plans.imports import UPSERT_CUSTOMERS_SQL, UPSERT_ORDER_LINES_SQL
 
 MONEY_SUM = "decimal(31,2)"
@@ -331,7 +331,7 @@ def _date_to_snapshot(dates: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def rfm_at_snapshots(
-    customers: DataFrame, lines: DataFrame, snapshots: DataFrame
+    customers: DataFrame, lines: DataFrame, snapshots: DataFrame, around: int | None = None
 ) -> DataFrame:
     """RFM metrics of every known buyer at every snapshot date (column ``as_of``).
 
@@ -339,47 +339,78 @@ def rfm_at_snapshots(
     (customer, snapshot) from the customer's first line on: ``as_of``,
     ``snap``, ``customer_id``, ``recency_days``, ``order_frequency``,
     ``total_monetary_value``.
+
+    With ``around`` there are also ``revenue_before`` of the ``around`` days up to D,
+    ``revenue_after`` of as many days after it, and ``orders_after``, the orders of those
+    days. A line enters and leaves these periods on fixed dates, so they are running totals too.
+
+    Lines are dealt by order, then by customer, over tasks that grow in number with the
+    table, not in size.
     """
     index = _snapshot_index(snapshots)
     n_snaps = index.select(F.count(F.lit(1))).scalar()
     known = distinct_by_key(customers, "customer_id").select("customer_id")
-    valid = distinct_lines(lines)
+    tasks = tasks_for(lines)
+    valid = distinct_lines(lines.repartition(tasks, "order_id"))
     # an order counts from the date of its first line; spend and recency per line date
     per_order_day = valid.groupBy("customer_id", "order_id", "order_date").agg(
         F.sum(line_revenue()).alias("rev")
     )
-    with_first = per_order_day.withColumn(
-        "first_day", F.min("order_date").over(Window.partitionBy("customer_id", "order_id"))
-    )
-    days = _date_to_snapshot(valid.select("order_date").distinct(), index)
-    tagged = spread_join(with_first, days, "order_date", row_id="order_id")
-    activity = tagged.groupBy("customer_id", "snap").agg(
-        F.count_if(F.col("order_date") == F.col("first_day")).alias("new_orders"),
-        F.sum("rev").alias("rev"),
-        F.max("order_date").alias("last_day"),
-    ).join(known, "customer_id", "left_semi")
+    first_day = F.min("order_date").over(Window.partitionBy("customer_id", "order_id"))
+    changes = per_order_day.select(
+        "customer_id", "order_date", "rev", (F.col("order_date") == first_day).cast("int").alias("new_orders"))
+    dates = lines.select("order_date").distinct()
+    totals = {"new_orders": "order_frequency", "rev": "total_monetary_value"}
+    if around is None:
+        changes = changes.withColumn("last_day", F.col("order_date"))
+    else:
+        changes = changes.select("customer_id", F.inline(_changes_around(around)))
+        dates = dates.select(F.explode(F.array(
+            *[F.date_add("order_date", n) for n in (-around, 0, around)])).alias("order_date")).distinct()
+        totals |= {"before": "revenue_before", "after": "revenue_after", "later": "orders_after"}
+    # one row per calendar day, so every task can have them all
+    tagged = changes.join(F.broadcast(_date_to_snapshot(dates, index)), "order_date")
+    activity = tagged.repartition(tasks, "customer_id", "snap").groupBy("customer_id", "snap").agg(
+        F.max("last_day").alias("last_day"), *[F.sum(c).alias(c) for c in totals]
+    ).repartition(tasks, "customer_id").join(known, "customer_id", "left_semi")
     own = Window.partitionBy("customer_id").orderBy("snap")
     upto = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = activity.select(
         "customer_id",
         "snap",
-        F.sum("new_orders").over(upto).alias("order_frequency"),
-        F.sum("rev").over(upto).cast(MONEY_SUM).alias("total_monetary_value"),
+        *[F.sum(c).over(upto).alias(name) for c, name in totals.items()],
         F.max("last_day").over(upto).alias("last_order_date"),
         F.coalesce(F.lead("snap").over(own), n_snaps).alias("next_snap"),
-    )
+    ).where(F.col("last_order_date").isNotNull())
     # the state after an active snapshot holds until the customer's next active one
     held = running.withColumn("snap", F.explode(F.sequence("snap", F.col("next_snap") - 1)))
-    return held.join(index, "snap").select(
+    return held.join(F.broadcast(index), "snap").select(
         "as_of",
         "snap",
         "customer_id",
         days_between("as_of", "last_order_date").cast("int").alias("recency_days"),
         F.col("order_frequency").cast("bigint").alias("order_frequency"),
-        "total_monetary_value",
+        F.col("total_monetary_value").cast(MONEY_SUM).alias("total_monetary_value"),
+        *[F.col(name) for name in list(totals.values())[2:]],
     )
 
 
+def _changes_around(days: int) -> Column:
+    """What the lines of an order day change, and from which date on, in the totals around a snapshot."""
+
+    def change(date: Column, **values: Column) -> Column:
+        kinds = {"new_orders": "int", "rev": MONEY_SUM, "last_day": "date", "before": MONEY_SUM,
+                 "after": MONEY_SUM, "later": "int"}
+        return F.struct(date.alias("order_date"), *[
+            values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+
+    day, rev = F.col("order_date"), F.col("rev")
+    return F.array(
+        change(F.date_add(day, -days), after=rev, later=F.lit(1)),
+        change(day, new_orders=F.col("new_orders"), rev=rev, last_day=day, before=rev, after=-rev, later=F.lit(-1)),
+        change(F.date_add(day, days), before=-rev))
+
+
 def monthly_segment_snapshots(
     customers: DataFrame, lines: DataFrame, thresholds: Thresholds = STANDARD
 ) -> DataFrame:
@@ -396,11 +427,11 @@ def monthly_segment_snapshots(
         segment_label(F.col("recency_days"), F.col("order_frequency"),
                       F.col("total_monetary_value"), thresholds),
     )
-    return labelled.groupBy(
-        month_label("as_of").alias("snapshot_month"), "customer_segment"
-    ).agg(
+    return labelled.groupBy("as_of", "customer_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_monetary_value").cast(MONEY_SUM).alias("total_monetary_value"),
+    ).select(
+        month_label("as_of").alias("snapshot_month"), "customer_segment", "customers", "total_monetary_value",
     ).orderBy("snapshot_month", "customer_segment")
 
 
@@ -448,11 +479,11 @@ GROUP BY 1, 2
 """
 
 
-def campaign_members(
+def members_at_campaigns(
     campaigns: DataFrame, customers: DataFrame, lines: DataFrame,
-    default: Thresholds = STANDARD,
+    default: Thresholds = STANDARD, around: int | None = None,
 ) -> DataFrame:
-    """For each campaign: the customers in its target segments at its date and thresholds.
+    """Every campaign's ``as_of`` and members with all columns of ``rfm_at_snapshots``.
 
     All campaign dates are evaluated in one pass over the lines; each
     campaign's thresholds come from its own struct (null fields take the
@@ -462,14 +493,22 @@ def campaign_members(
         "campaign_id", "as_of", "thresholds",
         F.array_distinct("target_segments").alias("targets"),
     )
-    state = rfm_at_snapshots(customers, lines, requests.select("as_of"))
+    state = rfm_at_snapshots(customers, lines, requests.select("as_of"), around)
     t = thresholds_from_struct(F.col("thresholds"), default)
-    joined = state.join(requests, "as_of").withColumn(
+    joined = state.join(F.broadcast(requests), "as_of").withColumn(
         "customer_segment",
         segment_label(F.col("recency_days"), F.col("order_frequency"),
                       F.col("total_monetary_value"), t),
     )
-    return joined.where(F.array_contains("targets", F.col("customer_segment"))).select(
+    return joined.where(F.array_contains("targets", F.col("customer_segment"))).drop("thresholds", "targets", "snap")
+
+
+def campaign_members(
+    campaigns: DataFrame, customers: DataFrame, lines: DataFrame,
+    default: Thresholds = STANDARD,
+) -> DataFrame:
+    """For each campaign: the customers in its target segments at its date and thresholds."""
+    return members_at_campaigns(campaigns, customers, lines, default).select(
         "campaign_id", "customer_id", "customer_segment", "recency_days", "order_frequency",
         "total_monetary_value",
     )

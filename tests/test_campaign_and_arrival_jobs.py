@@ -12,6 +12,7 @@ import pytest
 
 import shop
 from shoplens import jobs
+from shoplens.operators import rows
 from shoplens.plans import campaigns, clusters, imports, retention
 from shoplens.schema import SCHEMAS
 from shoplens.sources.tables import read_shop, read_table
@@ -33,6 +34,31 @@ def test_contacts_keep_their_distance(spark):
     assert campaigns.campaign_contact_plan(requests.limit(0), customers, lines).isEmpty()
 
 
+def test_more_rows_mean_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rows, "TASK_ROWS", 4)
+    customers, _, lines = shop.frames(spark, lines=shop.LINE_ROWS * 20)
+    dates = spark.createDataFrame([(shop.AS_OF,)], "as_of date")
+    state = retention.rfm_at_snapshots(customers, lines, dates)
+    assert state.rdd.getNumPartitions() == max(60, spark.sparkContext.defaultParallelism)
+    assert {r.customer_id: r.order_frequency for r in state.collect()} == {1: 5, 2: 3, 3: 1, 4: 1, 5: 1}
+
+
+def test_totals_around_a_snapshot(spark):
+    customers, _, lines = shop.frames(spark)
+    days = [shop.d("2023-12-01") + dt.timedelta(n) for n in range(0, 240, 7)] + [shop.d("2024-01-15")]
+    found = retention.rfm_at_snapshots(
+        customers, lines, spark.createDataFrame([(day,) for day in days], "as_of date"), around=30)
+    wanted = {}
+    for day in days:
+        for customer in {r[2] for r in shop.LINE_ROWS if r[6] <= day}:
+            own = [((r[6] - day).days, r[1], r[4] * r[5]) for r in shop.LINE_ROWS if r[2] == customer]
+            wanted[day, customer] = (
+                sum(x for n, _, x in own if -30 < n <= 0), sum(x for n, _, x in own if 0 < n <= 30),
+                len({order for n, order, _ in own if 0 < n <= 30}))
+    assert {(r.as_of, r.customer_id): (r.revenue_before or 0, r.revenue_after or 0, r.orders_after or 0)
+            for r in found.collect()} == wanted
+
+
 def spread(rows, groups):
     """Sum of squared distances between the points and the mean of their group."""
     members = defaultdict(list)
