@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import line_revenue
-from shoplens.operators.rows import distinct_by_key, distinct_lines
-from shoplens.plans.retention import CAMPAIGN_MEMBERS_SQL, campaign_members
+from shoplens.operators.rows import distinct_by_key
+from shoplens.plans.retention import CAMPAIGN_MEMBERS_SQL, campaign_members, members_at_campaigns
 
 REVENUE = "decimal(31,2)"
 
@@ -16,25 +15,14 @@ def campaign_results(campaigns: DataFrame, customers: DataFrame, lines: DataFram
     """Members, responders and revenue of every campaign in the ``days`` days before and after its date.
 
     A responder has a line after the campaign's date, up to ``days`` days later. The date itself
-    belongs to the period before. Lines shrink to one row per customer and day before they meet
-    the members, so no line is copied per campaign and a hot buyer stays small. Campaigns without
-    members have no response rate and no revenue.
+    belongs to the period before. Both periods are running totals of the customer, like the spend
+    that makes them a member, so members never meet the lines again. Campaigns without members
+    have no response rate and no revenue.
     """
-    requests = distinct_by_key(campaigns, "campaign_id").select("campaign_id", "as_of")
-    members = campaign_members(campaigns, customers, lines).select("campaign_id", "customer_id").join(
-        F.broadcast(requests), "campaign_id")
-    daily = distinct_lines(lines).groupBy("customer_id", "order_date").agg(
-        F.sum(line_revenue()).cast(REVENUE).alias("revenue"))
-    offset = F.datediff("order_date", "as_of")
-    near = members.join(daily, "customer_id", "left").withColumn("offset", offset)
-    later = (F.col("offset") > 0) & (F.col("offset") <= days)
-    earlier = (F.col("offset") <= 0) & (F.col("offset") > -days)
-    each = near.groupBy("campaign_id", "customer_id").agg(
-        F.coalesce(F.max(later), F.lit(False)).alias("responded"),
-        F.sum(F.when(earlier, F.col("revenue"))).alias("before"), F.sum(F.when(later, F.col("revenue"))).alias("after"))
-    totals = each.groupBy("campaign_id").agg(
-        F.count("*").alias("members"), F.count_if("responded").alias("responders"),
-        F.sum("before").alias("before"), F.sum("after").alias("after"))
+    totals = members_at_campaigns(campaigns, customers, lines, around=days).groupBy("campaign_id").agg(
+        F.count("*").alias("members"), F.count_if(F.col("orders_after") > 0).alias("responders"),
+        F.sum("revenue_before").alias("before"), F.sum("revenue_after").alias("after"))
+    requests = distinct_by_key(campaigns, "campaign_id").select("campaign_id")
     zero = F.lit(0)
     return requests.join(totals, "campaign_id", "left").select(
         "campaign_id", F.coalesce("members", zero).cast("long").alias("members"),
