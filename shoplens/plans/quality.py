@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import clip_text
-from shoplens.operators.rows import distinct_by_key, distinct_lines, keep_first, with_missing_flag
+from shoplens.operators.rows import distinct_by_key, distinct_lines, keep_first, tasks_for, with_missing_flag
 from shoplens.schema import MAX_LENGTHS, PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
 
 ShopTables = dict[str, DataFrame]
@@ -181,6 +181,17 @@ FROM {t} WHERE length({c}) > {n}"""
 )
 
 
+def _inconsistent_orders(lines: DataFrame) -> DataFrame:
+    """The orders of ``check_order_consistency``, found without counting distinct values; no line may repeat."""
+    baskets = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("customer_id").alias("c0"), F.max("customer_id").alias("c1"),
+        F.min("order_date").alias("d0"), F.max("order_date").alias("d1"))
+    return baskets.groupBy("order_id").agg(
+        F.sum("n").alias("n"), F.count("product_id").alias("products"), F.min("c0").alias("c0"),
+        F.max("c1").alias("c1"), F.min("d0").alias("d0"), F.max("d1").alias("d1"),
+    ).where("products < n or c0 < c1 or d0 < d1").select("order_id")
+
+
 def check_order_consistency(lines: DataFrame) -> DataFrame:
     """Orders whose lines disagree on customer or date, or repeat a product (advisory).
 
@@ -188,13 +199,7 @@ def check_order_consistency(lines: DataFrame) -> DataFrame:
     once copies every line once per kind.
     """
     lines = distinct_lines(lines)
-    baskets = lines.groupBy("order_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("customer_id").alias("c0"), F.max("customer_id").alias("c1"),
-        F.min("order_date").alias("d0"), F.max("order_date").alias("d1"))
-    suspects = baskets.groupBy("order_id").agg(
-        F.sum("n").alias("n"), F.count("product_id").alias("products"), F.min("c0").alias("c0"),
-        F.max("c1").alias("c1"), F.min("d0").alias("d0"), F.max("d1").alias("d1"),
-    ).where("products < n or c0 < c1 or d0 < d1").select(F.col("order_id").alias("suspect"))
+    suspects = _inconsistent_orders(lines).select(F.col("order_id").alias("suspect"))
     per_order = lines.join(suspects, F.col("order_id").eqNullSafe(F.col("suspect")), "left_semi").groupBy("order_id").agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_distinct("order_date").alias("date_count"),
@@ -302,15 +307,24 @@ def _row_profile(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
 
 
+def _absent(lines: DataFrame, parent: DataFrame, key: str, check: str) -> DataFrame:
+    """How many ``lines`` have a null ``key`` or one that ``parent`` lacks; lines are counted per key first."""
+    used = lines.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    absent = used.join(parent.select(key).distinct(), key, "left_anti")
+    return absent.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
+        F.lit("order_lines").alias("table_name"), F.lit(check).alias("check_name"), "violations")
+
+
 def data_quality_report(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Violation counts per shop table and check, zeros included, as one load report.
 
     Each table is grouped once into its distinct rows with copy counts; null
     rows, repeated rows, conflicting keys (and repeated product names) are all
-    read off that profile, whose shuffle Spark reuses. Nothing is counted on
-    the driver: the report is one lazy plan.
+    read off that profile. Order lines are dealt by order once, whole, so that
+    Spark reuses this shuffle for every check on them.
     """
-    tables = {"customers": customers, "products": products, "order_lines": lines}
+    tasks = tasks_for(lines)
+    tables = {"customers": customers, "products": products, "order_lines": lines.repartition(tasks, "order_id")}
     parts = []
     for name in SHOP_TABLES:
         df = tables[name]
@@ -323,7 +337,10 @@ def data_quality_report(customers: DataFrame, products: DataFrame, lines: DataFr
         ).select(F.lit(name).alias("table_name"), "null_rows", "repeated_rows")
         parts.append(stats.unpivot("table_name", ["null_rows", "repeated_rows"], "check_name", "violations"))
         keys = [key] if isinstance(key, str) else list(key)
-        conflicts = profile.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        ids = profile.select(*keys)
+        if name == "order_lines":
+            ids = ids.repartition(tasks, *keys)
+        conflicts = ids.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         parts.append(_count(conflicts, name, "conflicting_keys"))
         if name == "products":
             # dedupe_products keeps one distinct row per exact (category, product_name)
@@ -342,14 +359,11 @@ def data_quality_report(customers: DataFrame, products: DataFrame, lines: DataFr
                             name, "over_length"))
     parts.append(_count(check_signup_before_order(customers, lines), "customers",
                         "signup_after_first_order"))
-    fk = check_foreign_keys(customers, products, lines)
-    parts.append(_count(fk.where(F.col("missing").isin("customer", "both")), "order_lines",
-                        "missing_customer"))
-    parts.append(_count(fk.where(F.col("missing").isin("product", "both")), "order_lines",
-                        "missing_product"))
-    parts.append(_count(check_order_consistency(lines), "order_lines", "inconsistent_orders"))
-    parts.append(_count(distinct_lines(lines).where(F.col("quantity") < 0), "order_lines",
-                        "negative_quantity"))
+    once = distinct_lines(_row_profile(tables["order_lines"]))
+    parts.append(_absent(once, customers, "customer_id", "missing_customer"))
+    parts.append(_absent(once, products, "product_id", "missing_product"))
+    parts.append(_count(_inconsistent_orders(once), "order_lines", "inconsistent_orders"))
+    parts.append(_count(once.where(F.col("quantity") < 0), "order_lines", "negative_quantity"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -165,3 +165,12 @@ def test_emails_ignore_case_and_accents_only(spark):
     keys = [r[0] for r in rows.orderBy("id").select(quality.email_match_key("email")).collect()]
     assert keys[0] == keys[1] == keys[2]
     assert len(set(keys[2:])) == 6
+
+
+def test_report_shuffles_the_lines_once(spark):
+    report = quality.data_quality_report(*frames(spark))
+    assert report.count() == 18
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
