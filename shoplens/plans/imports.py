@@ -6,7 +6,7 @@ a bad value yields null instead of failing the job); a row is valid only when
 every field parses. Invalid rows go to quarantine with the names of the
 fields that failed. Merges keep, per key, the latest landed version by
 (received_at, file_name, row_no), as one aggregate over the union of stored
-and landed rows: a single shuffle on the key, combined map-side.
+and landed rows: a single shuffle on the key, over tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.rows import distinct_by_key
+from shoplens.operators.rows import distinct_by_key, tasks_for
 from shoplens.schema import CUSTOMERS, MAX_LENGTHS, MONEY, ORDER_LINES
 
 POSITION = ["file_name", "row_no", "received_at"]
@@ -110,16 +110,17 @@ def import_customer_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         **{c: parse_text(t[c], limits[c]) for c in ("first_name", "last_name", "email", "country")},
         "signup_date": parse_date(t["signup_date"]),
     }
-    rows = distinct_by_key(landed, ["file_name", "row_no"])
-    return _split(_checked(rows, parsed), CUSTOMER_COLUMNS)
+    return _split(_checked(distinct_by_key(landed, ["file_name", "row_no"]), parsed), CUSTOMER_COLUMNS)
 
 
-def merge_latest(stored: DataFrame, valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def merge_latest(stored: DataFrame, valid: DataFrame, key: str, columns: list[str], tasks: int) -> DataFrame:
     """Stored rows replaced or extended by the latest valid landed row per key.
 
     Stored rows rank below any landed row; among landed rows the latest wins.
     One aggregate over the union: copies of stored rows collapse, and
-    repeating the merge with the same landings gives the same table.
+    repeating the merge with the same landings gives the same table. Rows
+    are sorted to be compared, so they are dealt over ``tasks`` before, not
+    sorted by file.
     """
     never = F.lit(None).cast("timestamp")
     ranked_stored = stored.select(
@@ -127,7 +128,7 @@ def merge_latest(stored: DataFrame, valid: DataFrame, key: str, columns: list[st
         F.lit(None).cast("int").alias("row_no"), *columns,
     )
     ranked_landed = valid.select(F.lit(1).alias("__src"), "received_at", "file_name", "row_no", *columns)
-    both = ranked_stored.unionByName(ranked_landed)
+    both = ranked_stored.unionByName(ranked_landed).repartition(tasks, key)
     packed = F.struct("__src", "received_at", "file_name", "row_no",
                       *[F.col(c) for c in columns if c != key])
     merged = both.groupBy(key).agg(F.max(packed).alias("__v"))
@@ -137,13 +138,13 @@ def merge_latest(stored: DataFrame, valid: DataFrame, key: str, columns: list[st
 def upsert_order_lines(lines: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged order lines, quarantined landed rows)."""
     valid, quarantine = import_line_files(landed)
-    return merge_latest(lines, valid, "order_item_id", LINE_COLUMNS), quarantine
+    return merge_latest(lines, valid, "order_item_id", LINE_COLUMNS, tasks_for(lines, landed)), quarantine
 
 
 def upsert_customers(customers: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged customers, quarantined landed rows); unchanged customers stay as stored."""
     valid, quarantine = import_customer_files(landed)
-    return merge_latest(customers, valid, "customer_id", CUSTOMER_COLUMNS), quarantine
+    return merge_latest(customers, valid, "customer_id", CUSTOMER_COLUMNS, tasks_for(customers, landed)), quarantine
 
 
 #: Other spellings of a value, as (pattern, meaning); they match no text that is valid already.

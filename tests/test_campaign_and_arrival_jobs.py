@@ -43,6 +43,15 @@ def test_more_rows_mean_more_tasks(spark, monkeypatch):
     assert {r.customer_id: r.order_frequency for r in state.collect()} == {1: 5, 2: 3, 3: 1, 4: 1, 5: 1}
 
 
+def test_merges_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(rows, "TASK_ROWS", 4)
+    lines = shop.frames(spark, lines=shop.LINE_ROWS * 20)[2]
+    landed = spark.createDataFrame([], SCHEMAS["line_imports"])
+    merged, _ = imports.upsert_order_lines(lines, landed)
+    assert merged.rdd.getNumPartitions() == max(60, spark.sparkContext.defaultParallelism)
+    assert merged.count() == len(shop.LINE_ROWS)
+
+
 def test_totals_around_a_snapshot(spark):
     customers, _, lines = shop.frames(spark)
     days = [shop.d("2023-12-01") + dt.timedelta(n) for n in range(0, 240, 7)] + [shop.d("2024-01-15")]
