@@ -93,12 +93,18 @@ def parse_line_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(_checked(landed, parsed), LINE_COLUMNS)
 
 
+def _landed_once(landed: DataFrame) -> DataFrame:
+    """Landed rows without repeats. Dealt out first: rows of text are sorted where they are compared."""
+    position = ["file_name", "row_no"]
+    return distinct_by_key(landed.repartition(tasks_for(landed), *position), position)
+
+
 def import_line_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse landed order-line rows: (valid typed rows, quarantined rows with failing fields).
 
     Repeated landing rows (same file and row number) give one row.
     """
-    return parse_line_rows(distinct_by_key(landed, ["file_name", "row_no"]))
+    return parse_line_rows(_landed_once(landed))
 
 
 def import_customer_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,7 +116,7 @@ def import_customer_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         **{c: parse_text(t[c], limits[c]) for c in ("first_name", "last_name", "email", "country")},
         "signup_date": parse_date(t["signup_date"]),
     }
-    return _split(_checked(distinct_by_key(landed, ["file_name", "row_no"]), parsed), CUSTOMER_COLUMNS)
+    return _split(_checked(_landed_once(landed), parsed), CUSTOMER_COLUMNS)
 
 
 def merge_latest(stored: DataFrame, valid: DataFrame, key: str, columns: list[str], tasks: int) -> DataFrame:
