@@ -359,7 +359,8 @@ def data_quality_report(customers: DataFrame, products: DataFrame, lines: DataFr
                             name, "over_length"))
     parts.append(_count(check_signup_before_order(customers, lines), "customers",
                         "signup_after_first_order"))
-    once = distinct_lines(_row_profile(tables["order_lines"]))
+    # The counts keep Spark from reading fewer columns for one check, and so shuffling anew for it.
+    once = distinct_lines(_row_profile(tables["order_lines"]).where("__copies > 0"))
     parts.append(_absent(once, customers, "customer_id", "missing_customer"))
     parts.append(_absent(once, products, "product_id", "missing_product"))
     parts.append(_count(_inconsistent_orders(once), "order_lines", "inconsistent_orders"))
