@@ -162,6 +162,15 @@ def test_later_passages_are_cut(spark):
     assert found == {i: t for i, t, _ in rows} | {2: "Other words. Last one.", 6: "Between. "}
 
 
+def test_passages_of_short_and_blank_lines_are_cut(spark):
+    # Made-up lists of one word a line; every other line holds only a space, so 50 words take 99 lines.
+    shared = "".join(f"word{i}\n \n" for i in range(50))
+    rows = [(1, "First.\n" + shared, "x"), (2, shared + "Last.", "x"), (3, shared.replace("word25\n", "other\n"), "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(table).collect()}
+    assert found == {1: rows[0][1], 2: "Last.", 3: rows[2][1]}
+
+
 def test_passages_are_cut_whoever_quotes_them(spark):
     """Against brute force: an earlier document may hold only a part of what two later ones share."""
     draw = random.Random(8)
