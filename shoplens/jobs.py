@@ -563,8 +563,7 @@ def campaign_contact_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame
     folder, shop = run_folder(spark, "campaign_contact_plan"), read_shop(spark, tables_dir)
     plan = _store(campaign_plans.campaign_contact_plan(
         read_table(spark, tables_dir, "campaigns"), shop.customers, shop.order_lines), f"{folder}/plan")
-    write_csv(campaign_plans.mailing_lists(plan, shop.customers).orderBy("campaign_id", "customer_id"),
-              f"{folder}/mailing_lists")
+    write_csv(campaign_plans.mailing_lists(plan, shop.customers), f"{folder}/mailing_lists")
     return plan
 
 

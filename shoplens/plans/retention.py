@@ -331,7 +331,7 @@ def _date_to_snapshot(dates: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def rfm_at_snapshots(
-    customers: DataFrame, lines: DataFrame, snapshots: DataFrame, around: int | None = None
+    customers: DataFrame, lines: DataFrame, snapshots: DataFrame, around: int | None = None, tasks: int = 1
 ) -> DataFrame:
     """RFM metrics of every known buyer at every snapshot date (column ``as_of``).
 
@@ -345,13 +345,14 @@ def rfm_at_snapshots(
     days. A line enters and leaves these periods on fixed dates, so they are running totals too.
 
     Lines are dealt by order, then by customer, over tasks that grow in number with the
-    table, not in size.
+    table, not in size. Customers go to at least ``tasks`` tasks, for callers that hold many
+    rows of each.
     """
     index = _snapshot_index(snapshots)
     n_snaps = index.select(F.count(F.lit(1))).scalar()
-    known = distinct_by_key(customers, "customer_id").select("customer_id")
-    tasks = tasks_for(lines)
-    valid = distinct_lines(lines.repartition(tasks, "order_id"))
+    line_tasks = tasks_for(lines)
+    tasks = max(tasks, line_tasks)
+    valid = distinct_lines(lines.repartition(line_tasks, "order_id"))
     # an order counts from the date of its first line; spend and recency per line date
     per_order_day = valid.groupBy("customer_id", "order_id", "order_date").agg(
         F.sum(line_revenue()).alias("rev")
@@ -370,9 +371,12 @@ def rfm_at_snapshots(
         totals |= {"before": "revenue_before", "after": "revenue_after", "later": "orders_after"}
     # one row per calendar day, so every task can have them all
     tagged = changes.join(F.broadcast(_date_to_snapshot(dates, index)), "order_date")
-    activity = tagged.repartition(tasks, "customer_id", "snap").groupBy("customer_id", "snap").agg(
+    found = tagged.repartition(line_tasks, "customer_id", "snap").groupBy("customer_id", "snap").agg(
         F.max("last_day").alias("last_day"), *[F.sum(c).alias(c) for c in totals]
-    ).repartition(tasks, "customer_id").join(known, "customer_id", "left_semi")
+    )
+    # an inner join stays behind the dealing; Spark would move a semi join before it, into few large tasks
+    known = distinct_by_key(customers.select("customer_id").repartition(tasks, "customer_id"), "customer_id")
+    activity = found.repartition(tasks, "customer_id").join(known, "customer_id")
     own = Window.partitionBy("customer_id").orderBy("snap")
     upto = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = activity.select(
@@ -481,7 +485,7 @@ GROUP BY 1, 2
 
 def members_at_campaigns(
     campaigns: DataFrame, customers: DataFrame, lines: DataFrame,
-    default: Thresholds = STANDARD, around: int | None = None,
+    default: Thresholds = STANDARD, around: int | None = None, tasks: int = 1,
 ) -> DataFrame:
     """Every campaign's ``as_of`` and members with all columns of ``rfm_at_snapshots``.
 
@@ -493,7 +497,7 @@ def members_at_campaigns(
         "campaign_id", "as_of", "thresholds",
         F.array_distinct("target_segments").alias("targets"),
     )
-    state = rfm_at_snapshots(customers, lines, requests.select("as_of"), around)
+    state = rfm_at_snapshots(customers, lines, requests.select("as_of"), around, tasks)
     t = thresholds_from_struct(F.col("thresholds"), default)
     joined = state.join(F.broadcast(requests), "as_of").withColumn(
         "customer_segment",
@@ -505,10 +509,13 @@ def members_at_campaigns(
 
 def campaign_members(
     campaigns: DataFrame, customers: DataFrame, lines: DataFrame,
-    default: Thresholds = STANDARD,
+    default: Thresholds = STANDARD, tasks: int = 1,
 ) -> DataFrame:
-    """For each campaign: the customers in its target segments at its date and thresholds."""
-    return members_at_campaigns(campaigns, customers, lines, default).select(
+    """For each campaign: the customers in its target segments at its date and thresholds.
+
+    Customers are dealt over at least ``tasks`` tasks.
+    """
+    return members_at_campaigns(campaigns, customers, lines, default, tasks=tasks).select(
         "campaign_id", "customer_id", "customer_segment", "recency_days", "order_frequency",
         "total_monetary_value",
     )

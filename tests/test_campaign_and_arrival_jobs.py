@@ -34,6 +34,32 @@ def test_contacts_keep_their_distance(spark):
     assert campaigns.campaign_contact_plan(requests.limit(0), customers, lines).isEmpty()
 
 
+@pytest.mark.parametrize("gap", [0, 1, 30, 400])
+def test_more_campaigns_mean_more_tasks(spark, monkeypatch, gap):
+    monkeypatch.setattr(rows, "TASK_ROWS", 4)
+    monkeypatch.setattr(campaigns, "TASK_TURNS", 4)
+    everyone = ["VIP", "Loyal", "Churned", "At Risk", "New / Low Engagement"]
+    days = {i: shop.d("2024-07-01") + dt.timedelta(i * 37 % 100) for i in range(120)}
+    requests = spark.createDataFrame(
+        [(i, "mail", "mail", day, everyone, None) for i, day in days.items()], SCHEMAS["campaigns"])
+    customers, _, lines = shop.frames(spark)
+    wanted, last = {}, None
+    for i, day in sorted(days.items(), key=lambda turn: turn[::-1]):
+        held = last is not None and (day - days[last]).days < gap
+        wanted[i] = last if held else None
+        last = last if held else i
+    plan = campaigns.campaign_contact_plan(requests, customers, lines, gap)
+    assert plan.rdd.getNumPartitions() >= customers.count() * len(days) / 4
+    plan = plan.localCheckpoint()
+    assert plan.count() == 5 * len(days)
+    assert {r.campaign_id: r.blocked_by for r in plan.where("customer_id = 1").collect()} == wanted
+    assert plan.where("contacted != (blocked_by is null)").isEmpty()
+    mailed = campaigns.mailing_lists(plan, customers)
+    found = [(r.campaign_id, r.customer_id) for r in mailed.collect()]
+    assert found == sorted((i, person) for i in wanted if wanted[i] is None for person in range(1, 6))
+    assert mailed.rdd.getNumPartitions() >= min(len(found) / 4, 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_more_rows_mean_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(rows, "TASK_ROWS", 4)
     customers, _, lines = shop.frames(spark, lines=shop.LINE_ROWS * 20)
